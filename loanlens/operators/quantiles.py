@@ -76,17 +76,21 @@ def _bracket_histogram(df: DataFrame, cols: Sequence[str], brackets: dict[str, t
             .groupBy("c", "v").agg(F.count(F.lit(1)).alias("cnt")))
 
 
-def order_statistics(df: DataFrame, cols: Sequence[str], p: float, *, accuracy: int = DEFAULT_ACCURACY,
-                     small_limit: int = SMALL_LIMIT) -> dict[str, OrderStats]:
-    """x_k and x_{k+1} with k = floor(p (n - 1)) for every column, exactly."""
+def order_statistics(df: DataFrame, cols: Sequence[str], p: float | dict[str, float], *,
+                     accuracy: int = DEFAULT_ACCURACY, small_limit: int = SMALL_LIMIT) -> dict[str, OrderStats]:
+    """x_k and x_{k+1} with k = floor(p (n - 1)) for every column, exactly.
+
+    ``p`` is one probability for all columns or one per column.
+    """
     cols = list(cols)
     if not cols:
         return {}
+    probs = p if isinstance(p, dict) else {c: p for c in cols}
     margin = 3.0 / accuracy
-    p_lo, p_hi = max(0.0, p - margin), min(1.0, p + margin)
     aggs = []
     for i, c in enumerate(cols):
         v = F.col(c).cast("double")
+        p_lo, p_hi = max(0.0, probs[c] - margin), min(1.0, probs[c] + margin)
         aggs.append(F.count(v).alias(f"n{i}"))
         aggs.append(F.percentile_approx(v, [p_lo, p_hi], accuracy).alias(f"q{i}"))
     first = df.agg(*aggs).first()
@@ -112,7 +116,7 @@ def order_statistics(df: DataFrame, cols: Sequence[str], p: float, *, accuracy:
             n = counts[c]
             if n == 0:
                 continue
-            k = math.floor(p * (n - 1))
+            k = math.floor(probs[c] * (n - 1))
             needed[c] = (k, min(k + 1, n - 1))
         if not needed:
             return {c: OrderStats(0, 0.0, None, None) for c in cols}
@@ -144,7 +148,7 @@ def order_statistics(df: DataFrame, cols: Sequence[str], p: float, *, accuracy:
                     out[c] = OrderStats(0, 0.0, None, None)
                     continue
                 k, k1 = needed[c]
-                out[c] = OrderStats(n, p * (n - 1), found[c][k], found[c][k1])
+                out[c] = OrderStats(n, probs[c] * (n - 1), found[c][k], found[c][k1])
             return out
         for c in missing:
             brackets[c] = (-math.inf, math.inf)
