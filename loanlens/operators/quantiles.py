@@ -173,3 +173,48 @@ def sketch_quantiles(df: DataFrame, cols: Sequence[str], p: float, accuracy: int
     row = df.agg(*[F.percentile_approx(F.col(c).cast("double"), p, accuracy).alias(f"q{i}")
                    for i, c in enumerate(cols)]).first()
     return {c: (None if row[f"q{i}"] is None else float(row[f"q{i}"])) for i, c in enumerate(cols)}
+
+
+def values_at_ranks(df: DataFrame, col: str, ranks: Sequence[int], *, accuracy: int = DEFAULT_ACCURACY,
+                    small_limit: int = SMALL_LIMIT) -> dict[int, object]:
+    """The values at the given 0-based ranks of one column in ascending
+    order, exactly, in the column's own type (64-bit keys stay exact).
+
+    Same method as ``order_statistics``: a sketch bracket around the ranks,
+    an exact count below it, and a running count over the bounded histogram
+    of the values inside it.
+    """
+    c = F.col(col)
+    ranks = sorted(set(int(r) for r in ranks))
+    n = df.agg(F.count(c).alias("n")).first()["n"]
+    if not ranks:
+        return {}
+    if ranks[0] < 0 or ranks[-1] >= n:
+        raise ValueError(f"ranks {ranks[0]}..{ranks[-1]} outside 0..{n - 1}")
+    bracket = None
+    if n > small_limit:
+        margin = 3.0 / accuracy
+        p_lo, p_hi = max(0.0, ranks[0] / n - margin), min(1.0, (ranks[-1] + 1) / n + margin)
+        q = df.agg(F.percentile_approx(c, [p_lo, p_hi], accuracy).alias("q")).first()["q"]
+        bracket = (q[0], q[1])
+    for _attempt in range(2):
+        inside = c.isNotNull()
+        below = 0
+        if bracket is not None:
+            inside = inside & (c >= F.lit(bracket[0])) & (c <= F.lit(bracket[1]))
+            below = df.where(c < F.lit(bracket[0])).count()
+        hist = df.where(inside).groupBy(c.alias("v")).agg(F.count(F.lit(1)).alias("cnt"))
+        w = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        scan = hist.withColumn("end", F.sum("cnt").over(w) + F.lit(below)).withColumn("start", F.col("end") - F.col("cnt"))
+        cond = F.lit(False)
+        for r in ranks:
+            cond = cond | ((F.col("start") <= F.lit(r)) & (F.lit(r) < F.col("end")))
+        found = {}
+        for row in scan.where(cond).collect():
+            for r in ranks:
+                if row["start"] <= r < row["end"]:
+                    found[r] = row["v"]
+        if len(found) == len(ranks):
+            return found
+        bracket = None
+    raise RuntimeError("rank bracket did not converge")
