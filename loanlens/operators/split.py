@@ -22,7 +22,7 @@ SEED = 42
 POSITIVE_WEIGHT = 11.38
 
 
-def test_quotas(class_counts: dict[int, int], test_fraction: float = TEST_FRACTION) -> dict[int, int]:
+def holdout_quotas(class_counts: dict[int, int], test_fraction: float = TEST_FRACTION) -> dict[int, int]:
     """Test rows per class: ceil(f n) in total, floor shares first, then one
     each to the largest remainders (a tie goes to the smaller class label)."""
     n = sum(class_counts.values())
@@ -46,7 +46,7 @@ def stratified_split(df: DataFrame, label: str = "TARGET", key: str = "SK_ID_CUR
     """(key, label, is_test) with exact per-class test quotas."""
     base = df.select(key, label, rank_key(seed, key).alias("_h")).persist()
     counts = {r[label]: r["count"] for r in base.groupBy(label).count().collect()}
-    quotas = test_quotas(counts, test_fraction)
+    quotas = holdout_quotas(counts, test_fraction)
     cond = F.lit(False)
     for cls, q in quotas.items():
         if q <= 0:
