@@ -95,15 +95,17 @@ def modes_and_levels(df: DataFrame, cols: Sequence[str], level_cols: Sequence[st
     if not cols:
         return {}, {}
     counts = value_counts(df, cols).persist()
-    best = counts.groupBy("c").agg(F.min(F.struct((-F.col("cnt")).alias("neg"), F.col("v").alias("v"))).alias("m"))
-    modes = {cols[r["c"]]: r["m"]["v"] for r in best.collect()}
+    # One pass gives each column's mode and its number of levels.
+    best = counts.groupBy("c").agg(
+        F.min(F.struct((-F.col("cnt")).alias("neg"), F.col("v").alias("v"))).alias("m"),
+        F.count(F.lit(1)).alias("levels")).collect()
+    modes = {cols[r["c"]]: r["m"]["v"] for r in best}
     wanted = [i for i, c in enumerate(cols) if c in set(level_cols)]
     levels: dict[str, list[str]] = {c: [] for c in level_cols if c in cols}
     if wanted:
-        n_levels = counts.where(F.col("c").isin(wanted)).groupBy("c").count().collect()
-        for r in n_levels:
-            if r["count"] > MAX_INLINE_LEVELS:
-                raise ValueError(f"{cols[r['c']]} has {r['count']} levels; too many to encode as categories")
+        for r in best:
+            if r["c"] in wanted and r["levels"] > MAX_INLINE_LEVELS:
+                raise ValueError(f"{cols[r['c']]} has {r['levels']} levels; too many to encode as categories")
         for r in counts.where(F.col("c").isin(wanted)).select("c", "v").collect():
             levels[cols[r["c"]]].append(r["v"])
     counts.unpersist()
