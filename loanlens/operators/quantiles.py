@@ -13,9 +13,9 @@ amounts. ``exact_quantiles`` instead:
    bounded histogram and picks the two order statistics around the rank.
 
 Only two numbers per column reach the driver. A bracket that misses the rank
-(possible only for small columns) is widened to the whole column, which is
-then small. Columns of at most ``small_limit`` present values skip the sketch
-bracket altogether.
+is widened: to the whole column when the column is small, else to a wider
+sketch band. Columns of at most ``small_limit`` present values skip the
+sketch bracket altogether.
 """
 
 from __future__ import annotations
@@ -104,7 +104,7 @@ def order_statistics(df: DataFrame, cols: Sequence[str], p: float | dict[str, fl
         else:
             brackets[c] = (float(sketch[c][0]), float(sketch[c][1]))
 
-    for _attempt in range(2):
+    for _attempt in range(3):
         bounded = [c for c in cols if counts[c] > 0 and brackets[c][0] != -math.inf]
         below = {c: 0 for c in cols}
         if bounded:
@@ -150,8 +150,19 @@ def order_statistics(df: DataFrame, cols: Sequence[str], p: float | dict[str, fl
                 k, k1 = needed[c]
                 out[c] = OrderStats(n, probs[c] * (n - 1), found[c][k], found[c][k1])
             return out
+        # A missed bracket is widened: a small column to all its values, a
+        # large one to a ten times wider sketch band, so no pass ever
+        # histograms an unbounded share of a large column.
+        wide = [c for c in missing if counts[c] > small_limit]
         for c in missing:
             brackets[c] = (-math.inf, math.inf)
+        if wide:
+            band = 30.0 / accuracy
+            row = df.agg(*[F.percentile_approx(F.col(c).cast("double"),
+                                               [max(0.0, probs[c] - band), min(1.0, probs[c] + band)],
+                                               accuracy).alias(f"w{i}") for i, c in enumerate(wide)]).first()
+            for i, c in enumerate(wide):
+                brackets[c] = (float(row[f"w{i}"][0]), float(row[f"w{i}"][1]))
     raise RuntimeError("quantile bracket did not converge")
 
 
@@ -191,13 +202,13 @@ def values_at_ranks(df: DataFrame, col: str, ranks: Sequence[int], *, accuracy:
         return {}
     if ranks[0] < 0 or ranks[-1] >= n:
         raise ValueError(f"ranks {ranks[0]}..{ranks[-1]} outside 0..{n - 1}")
-    bracket = None
-    if n > small_limit:
-        margin = 3.0 / accuracy
+    def sketch_bracket(margin: float) -> tuple:
         p_lo, p_hi = max(0.0, ranks[0] / n - margin), min(1.0, (ranks[-1] + 1) / n + margin)
         q = df.agg(F.percentile_approx(c, [p_lo, p_hi], accuracy).alias("q")).first()["q"]
-        bracket = (q[0], q[1])
-    for _attempt in range(2):
+        return q[0], q[1]
+
+    bracket = sketch_bracket(3.0 / accuracy) if n > small_limit else None
+    for attempt in range(3):
         inside = c.isNotNull()
         below = 0
         if bracket is not None:
@@ -216,5 +227,9 @@ def values_at_ranks(df: DataFrame, col: str, ranks: Sequence[int], *, accuracy:
                     found[r] = row["v"]
         if len(found) == len(ranks):
             return found
-        bracket = None
+        # Widen a missed bracket: a small column to all values, a large one to
+        # a wider sketch band.
+        bracket = sketch_bracket(30.0 / accuracy) if n > small_limit and attempt == 0 else None
+        if bracket is None and n > small_limit and attempt > 0:
+            raise RuntimeError("rank bracket did not converge")
     raise RuntimeError("rank bracket did not converge")

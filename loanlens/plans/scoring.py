@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from loanlens.operators import attribution as A
 from loanlens.operators import requests as R
 from loanlens.operators.importance import reasons_array
-from loanlens.plans.training import DEFAULT_SETTINGS, saved_scoring_model, tables_for
+from loanlens.plans.training import DEFAULT_SETTINGS, TreeSettings, saved_scoring_model, tables_for
 from loanlens.sources.tables import read_table
 from loanlens.storage import new_run_dir
 
@@ -33,13 +33,13 @@ class ScoringModel:
     tables: A.LeafTables
 
 
-def load_scoring_model(spark: SparkSession, tables_dir: str) -> ScoringModel:
+def load_scoring_model(spark: SparkSession, tables_dir: str, settings: TreeSettings = DEFAULT_SETTINGS) -> ScoringModel:
     """The saved final model of these inputs with its manifest and leaf tables."""
-    saved = saved_scoring_model(spark, tables_dir)
+    saved = saved_scoring_model(spark, tables_dir, settings)
     path = f"{saved['run']}/model"
     names = saved["features"]
     return ScoringModel(GBTClassificationModel.load(path), names,
-                        tables_for(spark, path, len(names), DEFAULT_SETTINGS.max_depth))
+                        tables_for(spark, path, len(names), settings.max_depth))
 
 
 def score_requests(valid: DataFrame, scoring: ScoringModel) -> DataFrame:

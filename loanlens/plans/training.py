@@ -133,16 +133,16 @@ def base_model(spark: SparkSession, tables_dir: str, settings: TreeSettings = DE
     return data, model, path
 
 
-def train_boosted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
+def train_boosted_trees(spark: SparkSession, tables_dir: str, settings: TreeSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Fit (or reuse) the default model; one row per tree: (tree, depth, leaves)."""
-    _, model, _ = base_model(spark, tables_dir)
+    _, model, _ = base_model(spark, tables_dir, settings)
     rows = [(i, t.depth, (t.numNodes + 1) // 2) for i, t in enumerate(model.trees)]
     return spark.createDataFrame(rows, "tree bigint, depth bigint, leaves bigint")
 
 
-def predict_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
+def predict_probability(spark: SparkSession, tables_dir: str, settings: TreeSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Default probability of every test applicant from the default model."""
-    data, model, _ = base_model(spark, tables_dir)
+    data, model, _ = base_model(spark, tables_dir, settings)
     return scored(model, data.test)
 
 
@@ -158,10 +158,10 @@ def attributions_long(arrays: DataFrame, names: list[str], base: float) -> DataF
                     F.lit(base).alias("base_value")))
 
 
-def tree_attributions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def tree_attributions(spark: SparkSession, tables_dir: str, settings: TreeSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Shapley attribution of every applicant and feature of the default model, in log-odds."""
-    data, model, path = base_model(spark, tables_dir)
-    tables = tables_for(spark, path, len(data.names), DEFAULT_SETTINGS.max_depth)
+    data, model, path = base_model(spark, tables_dir, settings)
+    tables = tables_for(spark, path, len(data.names), settings.max_depth)
     rows = assembled(data.table.rows)
     return attributions_long(A.attribution_arrays(rows, tables), data.names, tables.base)
 
@@ -210,18 +210,18 @@ def saved_scoring_model(spark: SparkSession, tables_dir: str, settings: TreeSett
     return read_marker(spark, marker)
 
 
-def prune_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+def prune_features(spark: SparkSession, tables_dir: str, settings: TreeSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The manifest without the weak features, renumbered from 0; the same
     features are dropped from training and test rows."""
-    saved = saved_scoring_model(spark, tables_dir)
+    saved = saved_scoring_model(spark, tables_dir, settings)
     names = saved["features"]
     return spark.createDataFrame(list(enumerate(names)), "position bigint, feature string")
 
 
-def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+def model_roundtrip(spark: SparkSession, tables_dir: str, settings: TreeSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Save the default model with its statistics and manifest, reload it in a
     fresh session and score every applicant with both."""
-    data, model, _ = base_model(spark, tables_dir)
+    data, model, _ = base_model(spark, tables_dir, settings)
     run = new_run_dir(spark, "roundtrip")
     model.write().save(f"{run}/model")
     write_manifest(spark, data.names, f"{run}/manifest")
@@ -235,9 +235,9 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return before.join(after, KEY)
 
 
-def logistic_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+def logistic_baseline(spark: SparkSession, tables_dir: str, settings: TreeSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Test AUC of a class-weighted logistic regression beside that of the boosted trees."""
-    data, trees, _ = base_model(spark, tables_dir)
+    data, trees, _ = base_model(spark, tables_dir, settings)
     from pyspark.ml.feature import StandardScaler
 
     train = _vectors(data.train)
