@@ -1,13 +1,20 @@
+import datetime as dt
 import math
 
 
+def _naive(v):
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return v
+
+
 def _key(row):
     return tuple((v is None, str(round(v, 6)) if isinstance(v, float) else str(v)) for v in row)
 
 
 def assert_same_rows(actual, expected, rel=1e-9):
-    a = sorted([tuple(r) for r in actual], key=_key)
-    e = sorted([tuple(r) for r in expected], key=_key)
+    a = sorted([tuple(_naive(v) for v in r) for r in actual], key=_key)
+    e = sorted([tuple(_naive(v) for v in r) for r in expected], key=_key)
     assert len(a) == len(e), f"row counts differ: {len(a)} vs {len(e)}"
     for x, y in zip(a, e):
         for u, v in zip(x, y):
