@@ -27,6 +27,7 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -156,15 +157,19 @@ def saved_tree_nodes(spark: SparkSession, model_path: str) -> tuple[list, list[f
     return [tuple(r) for r in nodes], weights
 
 
-def attribution_arrays(df: DataFrame, tables: LeafTables, key: str | list[str] = "SK_ID_CURR",
+def share(spark: SparkSession, tables: LeafTables) -> Broadcast:
+    """Broadcast leaf tables once, for reuse by every job that explains rows with them."""
+    return spark.sparkContext.broadcast(tables)
+
+
+def attribution_arrays(df: DataFrame, tables: LeafTables | Broadcast, key: str | list[str] = "SK_ID_CURR",
                        features: str = "features") -> DataFrame:
     """The ``key`` columns and ``attributions`` (array<double>) for every row
     of ``df``, computed batch-wise in Arrow with the broadcast leaf tables;
     the key columns pass through unchanged, so no join is needed afterwards."""
     keep = [key] if isinstance(key, str) else list(key)
-    spark = df.sparkSession
-    shared = spark.sparkContext.broadcast(tables)
-    n_feat = tables.n_features
+    shared = tables if isinstance(tables, Broadcast) else share(df.sparkSession, tables)
+    n_feat = shared.value.n_features
 
     def run(batches):
         import pyarrow as pa

@@ -188,10 +188,12 @@ def accepted_applicants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fit_applicant_cleaning(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, C.CleaningStats]:
     """Accepted applicants and the cleaning statistics fitted on all of them."""
-    df = accepted_applicants(spark, tables_dir).persist()
     from loanlens.sources.ingest import accepted_applicants as accept
+    from loanlens.sources.missing import normalize_missing
 
-    raw = accept(read_raw(spark, tables_dir, "applicants"))
+    # Accept once on the stored values; the typed frame is a projection of it.
+    raw = accept(read_raw(spark, tables_dir, "applicants")).persist()
+    df = normalize_missing(raw)
     return df, C.fit_cleaning(df, raw=raw)
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.broadcast import Broadcast
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +29,11 @@ SCORED_COLUMNS = ["request_id", "received_at", "probability", "risk_label", "mes
 
 @dataclass
 class ScoringModel:
+    """A loaded model with its manifest and its leaf tables, broadcast once."""
+
     model: GBTClassificationModel
     names: list[str]
-    tables: A.LeafTables
+    tables: Broadcast
 
 
 def load_scoring_model(spark: SparkSession, tables_dir: str, settings: TreeSettings = DEFAULT_SETTINGS) -> ScoringModel:
@@ -39,7 +42,7 @@ def load_scoring_model(spark: SparkSession, tables_dir: str, settings: TreeSetti
     path = f"{saved['run']}/model"
     names = saved["features"]
     return ScoringModel(GBTClassificationModel.load(path), names,
-                        tables_for(spark, path, len(names), settings.max_depth))
+                        A.share(spark, tables_for(spark, path, len(names), settings.max_depth)))
 
 
 def score_requests(valid: DataFrame, scoring: ScoringModel) -> DataFrame:

@@ -17,6 +17,10 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Raised whenever the meaning of stored feature tables or models changes, so
+# results stored by earlier code are not reused.
+STORE_FORMAT = 2
+
 
 def storage_root(spark: SparkSession) -> str:
     """The shared folder for job outputs: ``spark.checkpoint.dir`` of the session."""
@@ -85,7 +89,7 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     so stored results can be matched to the inputs they came from."""
     import hashlib
 
-    h = hashlib.sha1()
+    h = hashlib.sha1(f"store-format-{STORE_FORMAT}".encode())
     for p in sorted(paths):
         fs, jpath = _fs(spark, p)
         if not fs.exists(jpath):
