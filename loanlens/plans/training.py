@@ -210,12 +210,20 @@ def saved_scoring_model(spark: SparkSession, tables_dir: str, settings: TreeSett
     return read_marker(spark, marker)
 
 
-def prune_features(spark: SparkSession, tables_dir: str, settings: TreeSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """The manifest without the weak features, renumbered from 0; the same
-    features are dropped from training and test rows."""
-    saved = saved_scoring_model(spark, tables_dir, settings)
-    names = saved["features"]
-    return spark.createDataFrame(list(enumerate(names)), "position bigint, feature string")
+def prune_features(spark: SparkSession, tables_dir: str, weak: list[str]) -> DataFrame:
+    """The manifest without the listed weak features, renumbered from 0.
+
+    Names are matched exactly; listed names absent from the manifest are
+    ignored. The same features are dropped from the training and test rows,
+    which are written beside the pruned manifest in a fresh run folder.
+    """
+    data = training_data(spark, tables_dir)
+    keep = pruned_manifest(data.names, weak)
+    run = new_run_dir(spark, "pruned")
+    select_features(data.train, data.names, keep).write.parquet(f"{run}/train")
+    select_features(data.test, data.names, keep).write.parquet(f"{run}/test")
+    write_manifest(spark, keep, f"{run}/manifest")
+    return spark.createDataFrame(list(enumerate(keep)), "position bigint, feature string")
 
 
 def model_roundtrip(spark: SparkSession, tables_dir: str, settings: TreeSettings = DEFAULT_SETTINGS) -> DataFrame:
