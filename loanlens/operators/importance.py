@@ -34,14 +34,15 @@ def top_features(importance: DataFrame, k: int = TOP_FEATURES) -> DataFrame:
     return importance.where(F.col("rank") <= k).select("rank", "feature", "importance")
 
 
-def attribution_spread(values: DataFrame, attributions: DataFrame, top: DataFrame) -> DataFrame:
+def attribution_spread(long: DataFrame, top: DataFrame) -> DataFrame:
     """Each row's value beside its attribution for the top features.
 
-    ``top`` has at most k rows, a bound fixed by k, so it is broadcast.
+    ``long`` holds (SK_ID_CURR, feature, value, attribution) side by side, so
+    no large join is needed; ``top`` has at most k rows, a bound fixed by k,
+    so it is broadcast for the semi-join.
     """
     chosen = F.broadcast(top.select("feature"))
-    a = attributions.join(chosen, "feature")
-    return a.join(values, ["SK_ID_CURR", "feature"]).select("SK_ID_CURR", "feature", "value", "attribution")
+    return long.join(chosen, "feature", "left_semi").select("SK_ID_CURR", "feature", "value", "attribution")
 
 
 def _by_strength(x: Column, y: Column) -> Column:

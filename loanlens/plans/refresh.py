@@ -6,8 +6,8 @@ State lives under one folder:
   history source, bucketed by a hash of SK_ID_CURR;
 * ``features/v<n>/bucket=<b>``: the attached history features per applicant;
 * ``_versions/<n>``: a marker per committed version naming, for every
-  bucket, the version folder that holds it, the bureau caps and the batch ids
-  merged so far.
+  bucket, the version folder that holds it, the bureau caps, the batch ids
+  merged so far and the bucket count, fixed when the state is created.
 
 Merging a batch reduces its rows to partials (one shuffle of the batch),
 rewrites only the buckets the batch touches into a new version folder, and
@@ -28,11 +28,19 @@ from loanlens.operators import profiles as P
 from loanlens.storage import list_names, path_exists, read_marker, write_marker
 
 KEY = P.KEY
-BUCKETS = 64
+# Applicants per bucket aimed at when a state is created, and the bucket-count bounds.
+APPLICANTS_PER_BUCKET = 250_000
+MIN_BUCKETS = 4
+MAX_BUCKETS = 4096
 
 
-def bucket_of() -> F.Column:
-    return F.pmod(F.xxhash64(F.col(KEY)), F.lit(BUCKETS)).cast("int")
+def bucket_count(n_applicants: int) -> int:
+    """Buckets for a new state: enough that a bucket stays small, fixed for the state's life."""
+    return max(MIN_BUCKETS, min(MAX_BUCKETS, -(-n_applicants // APPLICANTS_PER_BUCKET)))
+
+
+def bucket_of(buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(KEY)), F.lit(buckets)).cast("int")
 
 
 def _versions(spark: SparkSession, state_dir: str) -> list[int]:
@@ -61,8 +69,8 @@ def _written_buckets(spark: SparkSession, folder: str) -> list[int]:
 
 
 def _features_for(spark: SparkSession, state_dir: str, applicant_keys: DataFrame, parts: dict,
-                  caps: dict, buckets: set[int] | None) -> DataFrame:
-    keys = applicant_keys.select(KEY).withColumn("bucket", bucket_of())
+                  caps: dict, buckets: set[int] | None, n_buckets: int) -> DataFrame:
+    keys = applicant_keys.select(KEY).withColumn("bucket", bucket_of(n_buckets))
     if buckets is not None:
         keys = keys.where(F.col("bucket").isin(sorted(buckets)))
     profiles = []
@@ -96,19 +104,21 @@ def merge_batch(spark: SparkSession, state_dir: str, batch_id: str, applicant_ke
     """
     current = current_version(spark, state_dir) or {
         "version": -1, "merged": [], "parts": {s: {} for s in PT.SOURCES}, "features": {},
-        "caps": {"TOTAL_DAYS_OVERDUE": None, "MAX_DAYS_OVERDUE": None}}
+        "caps": {"TOTAL_DAYS_OVERDUE": None, "MAX_DAYS_OVERDUE": None},
+        "buckets": bucket_count(applicant_keys.count())}
     if batch_id in current["merged"]:
         return current
+    n_buckets = current["buckets"]
     version = current["version"] + 1
     parts = {s: dict(current["parts"][s]) for s in PT.SOURCES}
     touched: set[int] = set()
     for source, batch in rows.items():
-        new = PT.partials(source, batch).withColumn("bucket", bucket_of()).persist()
+        new = PT.partials(source, batch).withColumn("bucket", bucket_of(n_buckets)).persist()
         hit = {r["bucket"] for r in new.select("bucket").distinct().collect()}
         if not hit:
             continue
         old = _read(spark, _paths(state_dir, f"partials/{source}", parts[source], hit))
-        combined = new if old is None else new.unionByName(old.withColumn("bucket", bucket_of()))
+        combined = new if old is None else new.unionByName(old.withColumn("bucket", bucket_of(n_buckets)))
         folder = f"{state_dir}/partials/{source}/v{version}"
         PT.merge(source, combined, ("bucket",)).write.partitionBy("bucket").parquet(folder)
         for b in _written_buckets(spark, folder):
@@ -119,20 +129,20 @@ def merge_batch(spark: SparkSession, state_dir: str, batch_id: str, applicant_ke
     stored_keys = _read(spark, _paths(state_dir, "features", current["features"]))
     if stored_keys is not None:
         fresh = applicant_keys.join(stored_keys.select(KEY), KEY, "left_anti")
-        touched |= {r["bucket"] for r in fresh.select(bucket_of().alias("bucket")).distinct().collect()}
+        touched |= {r["bucket"] for r in fresh.select(bucket_of(n_buckets).alias("bucket")).distinct().collect()}
     rebuild_all = stored_keys is None or caps != current["caps"]
     features = dict(current["features"])
     folder = f"{state_dir}/features/v{version}"
-    table = _features_for(spark, state_dir, applicant_keys, parts, caps, None if rebuild_all else touched)
-    table.withColumn("bucket", bucket_of()).write.partitionBy("bucket").parquet(folder)
+    table = _features_for(spark, state_dir, applicant_keys, parts, caps, None if rebuild_all else touched, n_buckets)
+    table.withColumn("bucket", bucket_of(n_buckets)).write.partitionBy("bucket").parquet(folder)
     if rebuild_all:
         features = {}
-    for b in (range(BUCKETS) if rebuild_all else touched):
+    for b in (range(n_buckets) if rebuild_all else touched):
         features.pop(str(b), None)
     for b in _written_buckets(spark, folder):
         features[str(b)] = version
     payload = {"version": version, "merged": current["merged"] + [batch_id], "parts": parts,
-               "features": features, "caps": caps}
+               "features": features, "caps": caps, "buckets": n_buckets}
     if not _commit(spark, state_dir, version, payload):
         return current_version(spark, state_dir)
     return payload

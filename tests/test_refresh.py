@@ -12,7 +12,7 @@ from loanlens.plans import refresh as RF
 
 
 def test_refresh_equals_full_attach(spark, data_root, monkeypatch):
-    monkeypatch.setattr(RF, "BUCKETS", 4)
+    monkeypatch.setattr(RF, "MIN_BUCKETS", 3)
     tables_dir = os.path.join(data_root, "odd")
     frames = {"bureau": H.bureau_frame, "previous": H.previous_frame, "installments": H.installment_frame,
               "pos_cash": H.pos_cash_frame, "card": H.card_frame}
