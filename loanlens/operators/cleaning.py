@@ -73,8 +73,8 @@ def sparse_columns(profile_rows: list, threshold: float = MISSING_THRESHOLD) ->
     return [r["column"] for r in profile_rows if r["null_fraction"] > threshold]
 
 
-def exact_median_values(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
-    return {c: s.midpoint() for c, s in order_statistics(df, cols, 0.5).items()}
+def exact_median_values(df: DataFrame, cols: Sequence[str], known_rows: int | None = None) -> dict[str, float | None]:
+    return {c: s.midpoint() for c, s in order_statistics(df, cols, 0.5, known_rows=known_rows).items()}
 
 
 def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -179,7 +179,7 @@ class CleaningStats:
 
 
 def fit_cleaning(df: DataFrame, threshold: float = MISSING_THRESHOLD, cap_percentile: float = CAP_PERCENTILE,
-                 raw: DataFrame | None = None) -> CleaningStats:
+                 raw: DataFrame | None = None, known_rows: int | None = None) -> CleaningStats:
     """Learn the cleaning statistics from an applicant table whose missing
     markers are already NULL (``raw``, if given, is the same table before
     normalisation and is used for the missing fractions)."""
@@ -188,7 +188,7 @@ def fit_cleaning(df: DataFrame, threshold: float = MISSING_THRESHOLD, cap_percen
     kept = df.drop(*dropped)
     numeric = numeric_columns(kept)
     strings = [c for c in string_columns(kept) if c not in (KEY, LABEL)]
-    medians = exact_median_values(kept, numeric)
+    medians = exact_median_values(kept, numeric, known_rows)
     modes, levels = modes_and_levels(kept, strings, [c for c in LABEL_ENCODED + ONE_HOT if c in strings])
     filled = kept.select(*[_fill(c, medians, modes, numeric, strings) for c in kept.columns])
     caps_cols = [c for c in CAPPED_COLUMNS if c in numeric]
@@ -197,7 +197,7 @@ def fit_cleaning(df: DataFrame, threshold: float = MISSING_THRESHOLD, cap_percen
         F.when(F.col("DAYS_EMPLOYED") != EMPLOYMENT_SENTINEL, F.col("DAYS_EMPLOYED")).alias("_employed")]))
     if "DAYS_EMPLOYED" in numeric:
         targets["_employed"] = 0.5
-    stats = order_statistics(frame, list(targets), targets)
+    stats = order_statistics(frame, list(targets), targets, known_rows=known_rows)
     caps = {c: stats[c].linear() for c in caps_cols}
     employment_median = stats["_employed"].midpoint() if "_employed" in stats else None
     # Filling adds no new level (a mode is a present value), so the levels of the

@@ -142,7 +142,7 @@ def bureau_profile(bureau: DataFrame, **kw) -> DataFrame:
     result both read them.
     """
     totals = bureau_totals(bureau).persist()
-    caps = overdue_caps(totals, **kw)
+    caps = overdue_caps(totals, known_rows=totals.count(), **kw)
     return finish_bureau_profile(totals, caps)
 
 

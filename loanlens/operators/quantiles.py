@@ -76,16 +76,54 @@ def _bracket_histogram(df: DataFrame, cols: Sequence[str], brackets: dict[str, t
             .groupBy("c", "v").agg(F.count(F.lit(1)).alias("cnt")))
 
 
+def _small_order_statistics(df: DataFrame, cols: list[str], probs: dict[str, float]) -> dict[str, OrderStats]:
+    """One job for a table known to be small: histogram every column, count
+    each column's values and pick the ranks with running counts."""
+    hist = _bracket_histogram(df, cols, {c: (-math.inf, math.inf) for c in cols})
+    prob = F.create_map(*[x for i, c in enumerate(cols) for x in (F.lit(i), F.lit(float(probs[c])))])
+    running = Window.partitionBy("c").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy("c")
+    scan = (hist.withColumn("end", F.sum("cnt").over(running)).withColumn("n", F.sum("cnt").over(whole))
+            .withColumn("start", F.col("end") - F.col("cnt"))
+            .withColumn("k", F.floor(prob[F.col("c")] * (F.col("n") - 1)))
+            .withColumn("k1", F.least(F.col("k") + 1, F.col("n") - 1)))
+    inside = ((F.col("k") >= F.col("start")) & (F.col("k") < F.col("end"))) | (
+        (F.col("k1") >= F.col("start")) & (F.col("k1") < F.col("end")))
+    found: dict[str, dict] = {}
+    for r in scan.where(inside).select("c", "v", "start", "end", "n").collect():
+        c = cols[r["c"]]
+        entry = found.setdefault(c, {"n": r["n"], "at": {}})
+        n = r["n"]
+        k = math.floor(probs[c] * (n - 1))
+        for rank in (k, min(k + 1, n - 1)):
+            if r["start"] <= rank < r["end"]:
+                entry["at"][rank] = r["v"]
+    out = {}
+    for c in cols:
+        if c not in found:
+            out[c] = OrderStats(0, 0.0, None, None)
+            continue
+        n = found[c]["n"]
+        k = math.floor(probs[c] * (n - 1))
+        out[c] = OrderStats(n, probs[c] * (n - 1), found[c]["at"][k], found[c]["at"][min(k + 1, n - 1)])
+    return out
+
+
 def order_statistics(df: DataFrame, cols: Sequence[str], p: float | dict[str, float], *,
-                     accuracy: int = DEFAULT_ACCURACY, small_limit: int = SMALL_LIMIT) -> dict[str, OrderStats]:
+                     accuracy: int = DEFAULT_ACCURACY, small_limit: int = SMALL_LIMIT,
+                     known_rows: int | None = None) -> dict[str, OrderStats]:
     """x_k and x_{k+1} with k = floor(p (n - 1)) for every column, exactly.
 
-    ``p`` is one probability for all columns or one per column.
+    ``p`` is one probability for all columns or one per column. ``known_rows``
+    (the frame's row count, if already known) lets a small frame skip the
+    sketch pass.
     """
     cols = list(cols)
     if not cols:
         return {}
     probs = p if isinstance(p, dict) else {c: p for c in cols}
+    if known_rows is not None and known_rows <= small_limit:
+        return _small_order_statistics(df, cols, probs)
     margin = 3.0 / accuracy
     aggs = []
     for i, c in enumerate(cols):

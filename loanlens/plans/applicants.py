@@ -65,7 +65,7 @@ def impute_median(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Numeric applicant columns as DOUBLE with gaps filled by the column's exact median."""
     df = _applicants(spark, tables_dir)
     targets = _numeric_targets(df)
-    return _with_numeric_fill(df, C.exact_median_values(df, targets))
+    return _with_numeric_fill(df, C.exact_median_values(df, targets, known_rows=df.count()))
 
 
 def impute_median_sketch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def impute_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cap_percentile(spark: SparkSession, tables_dir: str, p: float = C.CAP_PERCENTILE) -> DataFrame:
     """Income, credit and annuity with values above their exact p-quantile lowered to it."""
     df = read_table(spark, tables_dir, "applicants", [KEY, *C.CAPPED_COLUMNS])
-    stats = order_statistics(df, C.CAPPED_COLUMNS, p)
+    stats = order_statistics(df, C.CAPPED_COLUMNS, p, known_rows=df.count())
     return df.select(KEY, *[C.capped(F.col(c), stats[c].linear()).alias(c) for c in C.CAPPED_COLUMNS])
 
 
@@ -104,7 +104,7 @@ def cap_percentile_sketch(spark: SparkSession, tables_dir: str, p: float = C.CAP
 
 def _employment_median(df: DataFrame) -> float | None:
     frame = df.select(F.when(F.col("DAYS_EMPLOYED") != C.EMPLOYMENT_SENTINEL, F.col("DAYS_EMPLOYED")).alias("d"))
-    return order_statistics(frame, ["d"], 0.5)["d"].midpoint()
+    return order_statistics(frame, ["d"], 0.5, known_rows=frame.count())["d"].midpoint()
 
 
 def _repaired_days(median: float | None):
@@ -193,8 +193,9 @@ def fit_applicant_cleaning(spark: SparkSession, tables_dir: str) -> tuple[DataFr
 
     # Accept once on the stored values; the typed frame is a projection of it.
     raw = accept(read_raw(spark, tables_dir, "applicants")).persist()
+    rows = raw.count()
     df = normalize_missing(raw)
-    return df, C.fit_cleaning(df, raw=raw)
+    return df, C.fit_cleaning(df, raw=raw, known_rows=rows)
 
 
 def preprocess_applicants(spark: SparkSession, tables_dir: str) -> DataFrame:

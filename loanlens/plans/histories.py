@@ -74,7 +74,7 @@ def bureau_overdue_cap(spark: SparkSession, tables_dir: str) -> DataFrame:
     0.99 quantile over all bureau applicants."""
     totals = P.bureau_totals(bureau_frame(spark, tables_dir)).select(
         P.KEY, "RAW_TOTAL_DAYS_OVERDUE", "RAW_MAX_DAYS_OVERDUE").persist()
-    cols = P.overdue_columns(P.overdue_caps(totals))
+    cols = P.overdue_columns(P.overdue_caps(totals, known_rows=totals.count()))
     return totals.select(P.KEY, *[cols[c].alias(c) for c in ("TOTAL_DAYS_OVERDUE", "MAX_DAYS_OVERDUE")])
 
 

@@ -189,3 +189,13 @@ def test_request_validation_names_failing_inputs(spark):
     df = spark.createDataFrame([tuple(base), tuple(bad)], SCORE_REQUESTS)
     got = {r.request_id: (r.valid, r.reason) for r in R.validated(df).collect()}
     assert got == {1: (True, None), 2: (False, "age,refused_apps")}
+
+
+def test_small_path_matches_general_path(spark):
+    df = spark.range(0, 3001).select(((F.col("id") * 7919) % 3011).cast("double").alias("x"),
+                                     F.when(F.col("id") % 3 == 0, F.col("id")).cast("double").alias("y"))
+    for p in (0.0, 0.37, 0.5, 0.99, 1.0):
+        general = order_statistics(df, ["x", "y"], p)
+        small = order_statistics(df, ["x", "y"], p, known_rows=3001)
+        for c in ("x", "y"):
+            assert (general[c].n, general[c].lower, general[c].upper) == (small[c].n, small[c].lower, small[c].upper)
