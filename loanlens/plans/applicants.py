@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from loanlens.functions.columns import ratio_or_null, years_from_days
 from loanlens.operators import cleaning as C
 from loanlens.operators.quantiles import order_statistics, sketch_quantiles
-from loanlens.sources.schemas import SCHEMAS
 from loanlens.sources.tables import read_raw, read_table
 from loanlens.storage import new_run_dir
 

@@ -7,7 +7,6 @@ Each job takes the folder holding the tables and returns a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loanlens.functions.columns import amt_payment_diff, credit_app_ratio, days_payment_diff, utilization_ratio
 from loanlens.operators import profiles as P
