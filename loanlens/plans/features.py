@@ -24,7 +24,7 @@ from loanlens.operators import profiles as P
 from loanlens.plans import histories as H
 from loanlens.plans.applicants import RATIO_FEATURES, fit_applicant_cleaning
 from loanlens.sources.schemas import HISTORY_TABLES
-from loanlens.sources.tables import table_path
+from loanlens.sources.tables import csv_path, table_path
 from loanlens.storage import fingerprint, new_run_dir, path_exists, read_marker, storage_root, write_marker
 
 KEY = C.KEY
@@ -91,7 +91,8 @@ def load_feature_table(spark: SparkSession, folder: str) -> FeatureTable:
 
 
 def input_fingerprint(spark: SparkSession, tables_dir: str) -> str:
-    return fingerprint(spark, [table_path(tables_dir, t) for t in ("applicants", *HISTORY_TABLES)])
+    names = ("applicants", *HISTORY_TABLES)
+    return fingerprint(spark, [table_path(tables_dir, t) for t in names] + [csv_path(tables_dir, t) for t in names])
 
 
 def stored_features(spark: SparkSession, tables_dir: str) -> FeatureTable:

@@ -1,8 +1,14 @@
 """Readers for the lending tables.
 
-A table lives at ``<tables_dir>/<name>.parquet``. Readers apply the declared
+A table lives at ``<tables_dir>/<name>.parquet`` or, failing that,
+``<tables_dir>/<name>.csv`` (with a header row). Readers apply the declared
 schema, prune to the requested columns before anything else (so the Parquet
 scan's ``ReadSchema`` holds only those), and normalise missing markers.
+
+CSV columns are bound by header name, never by position, and read as text:
+one stray token such as ``NA`` would otherwise turn a numeric column into
+text. Each column is then converted with ``try_cast`` to its declared type,
+so an unreadable number becomes NULL instead of failing the job.
 """
 
 from __future__ import annotations
@@ -10,6 +16,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loanlens.sources.missing import normalize_missing
 from loanlens.sources.schemas import SCHEMAS
@@ -19,9 +27,29 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def csv_path(tables_dir: str, name: str) -> str:
+    return f"{tables_dir.rstrip('/')}/{name}.csv"
+
+
+def read_csv(spark: SparkSession, path: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """A CSV table with a header row, bound by column name and converted to the declared types."""
+    schema = SCHEMAS[name]
+    wanted = list(columns) if columns else schema.fieldNames()
+    text = (spark.read.option("header", True).option("inferSchema", False).option("mode", "PERMISSIVE")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    types = {f.name: f.dataType for f in schema.fields}
+    return text.select(*[F.col(c).try_cast(types[c]).alias(c) if not isinstance(types[c], T.StringType)
+                         else F.col(c) for c in wanted])
+
+
 def read_raw(spark: SparkSession, tables_dir: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
     """The table as stored, under its declared schema, missing markers untouched."""
-    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    from loanlens.storage import path_exists
+
+    parquet = table_path(tables_dir, name)
+    if not path_exists(spark, parquet) and path_exists(spark, csv_path(tables_dir, name)):
+        return read_csv(spark, csv_path(tables_dir, name), name, columns)
+    df = spark.read.schema(SCHEMAS[name]).parquet(parquet)
     return df.select(*columns) if columns else df
 
 
