@@ -228,7 +228,9 @@ def cleaning_expressions(df: DataFrame, stats: CleaningStats) -> tuple[DataFrame
     Names are kept apart from the frame: dummy names may differ only in case,
     which Spark column names cannot.
     """
-    kept = [c for c in df.columns if c not in stats.dropped]
+    # Only the applicant columns seen when fitting are cleaned; any other
+    # columns of the frame (such as attached history features) pass through.
+    kept = [c for c in stats.input_columns if c not in stats.dropped and c in df.columns]
     filled = df.select(*[_fill(c, stats.medians, stats.modes, stats.numeric, stats.strings) if c in kept
                          else F.col(c) for c in df.columns])
     cols: dict[str, Column] = {}

@@ -63,6 +63,8 @@ def feature_rows(applicants: DataFrame, stats: C.CleaningStats, profiles: list[D
     ]
     history = [F.col(c).cast("double") for c in P.HISTORY_FEATURES]
     names = [n for n, _ in exprs] + RATIO_FEATURES + P.HISTORY_FEATURES
+    if len(set(names)) != len(names):
+        raise ValueError("feature names are not unique")
     vector = F.array(*[e for _, e in exprs], *ratios, *history)
     return filled.select(KEY, LABEL, vector.alias("features")), names
 

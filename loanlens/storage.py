@@ -19,7 +19,7 @@ from pyspark.sql import SparkSession
 
 # Raised whenever the meaning of stored feature tables or models changes, so
 # results stored by earlier code are not reused.
-STORE_FORMAT = 2
+STORE_FORMAT = 3
 
 
 def storage_root(spark: SparkSession) -> str:
