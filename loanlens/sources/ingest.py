@@ -17,6 +17,8 @@ from loanlens.sources.tables import read_raw, read_table
 from loanlens.storage import new_run_dir
 
 KEY = "SK_ID_CURR"
+# Key sets up to this many rows are broadcast to the join instead of shuffled.
+BROADCAST_KEYS = 2_000_000
 
 
 def applicant_rejection_reason(df: DataFrame) -> DataFrame:
@@ -28,7 +30,11 @@ def applicant_rejection_reason(df: DataFrame) -> DataFrame:
     execution broadcasts it once its size is measured.
     """
     repeated = (df.where(F.col(KEY).isNotNull()).groupBy(KEY).count()
-                .where(F.col("count") > 1).select(KEY, F.lit(True).alias("_repeated")))
+                .where(F.col("count") > 1).select(KEY, F.lit(True).alias("_repeated"))).persist()
+    # A repeated key may hold many rows; broadcasting the (measured, bounded)
+    # repeated-key set keeps such a key from landing in one join task.
+    if repeated.count() <= BROADCAST_KEYS:
+        repeated = F.broadcast(repeated)
     flagged = df.join(repeated, on=KEY, how="left")
     reason = (F.when(F.col(KEY).isNull(), F.lit("null SK_ID_CURR"))
               .when(F.col("_repeated"), F.lit("repeated SK_ID_CURR"))
@@ -47,22 +53,24 @@ def history_report(df: DataFrame, applicant_keys: DataFrame, source: str) -> Dat
     total_rows, null_key_rows, orphan_rows (non-null keys unknown to the
     applicants), repeated_rows (rows minus distinct rows; null equals null and
     NaN equals NaN, as in Spark grouping) and the number of applicants with and
-    without rows in the source. The table is first reduced to its distinct rows
-    with their multiplicities (map-side combined), so repeated rows of a hot
-    key never travel more than once per map task.
+    without rows in the source. The table is reduced to its distinct rows with
+    their multiplicities and then to one row per key (both map-side combined)
+    before the join with the applicant keys, so a hot key never skews a task.
     """
     n_applicants = applicant_keys.where(F.col(KEY).isNotNull()).select(KEY).distinct().count()
     keys = applicant_keys.where(F.col(KEY).isNotNull()).select(
         F.col(KEY).alias("_k"), F.lit(True).alias("_known")).distinct()
     grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    joined = grouped.join(keys, grouped[KEY] == keys["_k"], "left")
+    # One row per key before the join, so a key holding many rows costs one row.
+    per_key = grouped.groupBy(KEY).agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct"))
+    joined = per_key.join(keys, per_key[KEY] == keys["_k"], "left")
     known = F.col("_known").isNotNull()
     out = joined.agg(
-        F.sum("_n").alias("total_rows"),
-        F.count(F.lit(1)).alias("distinct_rows"),
-        F.sum(F.when(F.col(KEY).isNull(), F.col("_n")).otherwise(0)).alias("null_key_rows"),
-        F.sum(F.when(F.col(KEY).isNotNull() & ~known, F.col("_n")).otherwise(0)).alias("orphan_rows"),
-        F.count_distinct(F.when(known, F.col(KEY))).alias("applicants_covered"),
+        F.sum("_rows").alias("total_rows"),
+        F.sum("_distinct").alias("distinct_rows"),
+        F.sum(F.when(F.col(KEY).isNull(), F.col("_rows")).otherwise(0)).alias("null_key_rows"),
+        F.sum(F.when(F.col(KEY).isNotNull() & ~known, F.col("_rows")).otherwise(0)).alias("orphan_rows"),
+        F.count_if(known).alias("applicants_covered"),
     )
     return out.select(F.lit(source).alias("source"),
                       F.coalesce(F.col("total_rows"), F.lit(0)).cast("bigint").alias("total_rows"),
