@@ -199,3 +199,28 @@ def test_small_path_matches_general_path(spark):
         small = order_statistics(df, ["x", "y"], p, known_rows=3001)
         for c in ("x", "y"):
             assert (general[c].n, general[c].lower, general[c].upper) == (small[c].n, small[c].lower, small[c].upper)
+
+
+def test_hot_key_rollup_matches_brute_force(spark):
+    import pandas as pd
+
+    rng = np.random.default_rng(7)
+    n = 3000
+    keys = np.where(np.arange(n) < n // 3, 1, rng.integers(2, 200, n))  # one key holds a third of the rows
+    due = rng.integers(-900, -10, n).astype(float)
+    paid = np.where(rng.random(n) < 0.05, np.nan, due + rng.integers(-20, 30, n))
+    amt = rng.integers(0, 5000, n).astype(float)
+    pay = np.where(np.isnan(paid), np.nan, amt - rng.integers(-100, 300, n))
+    pdf = pd.DataFrame({"SK_ID_CURR": keys, "NUM_INSTALMENT_NUMBER": np.arange(n), "DAYS_INSTALMENT": due,
+                        "DAYS_ENTRY_PAYMENT": paid, "AMT_INSTALMENT": amt, "AMT_PAYMENT": pay})
+    df = spark.createDataFrame(pdf.astype(object).where(pdf.notna(), None)).repartition(8)
+    got = {r.SK_ID_CURR: r for r in P.installment_profile(df).collect()}
+    pdf["dd"] = pdf.DAYS_ENTRY_PAYMENT - pdf.DAYS_INSTALMENT
+    pdf["ad"] = pdf.AMT_INSTALMENT - pdf.AMT_PAYMENT
+    for key, g in pdf.groupby("SK_ID_CURR"):
+        r = got[key]
+        late = int((g.dd > 0).sum())
+        assert r.LATE_PAYMENTS == late and r.TOTAL_INSTALLMENTS == len(g)
+        assert math.isclose(r.MEAN_DAYS_PAYMENT_DIFF, g.dd.mean() if g.dd.notna().any() else 0.0, rel_tol=1e-9)
+        assert math.isclose(r.MAX_AMT_PAYMENT_DIFF, g.ad.max() if g.ad.notna().any() else 0.0, rel_tol=1e-9)
+        assert math.isclose(r.LATE_PAYMENT_RATIO, late / len(g), rel_tol=1e-12)
