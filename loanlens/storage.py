@@ -2,8 +2,9 @@
 
 Everything a job stores (typed tables, quarantines, models, manifests,
 streaming checkpoints) goes under one shared root: the checkpoint directory
-the cluster names in ``spark.checkpoint.dir``. That folder is visible to every
-executor and outlives an executor loss, unlike a machine-local temp folder.
+the cluster names in ``spark.checkpoint.dir`` (or, when none is named, a
+folder in the warehouse directory). That folder is visible to every executor
+and outlives an executor loss, unlike a machine-local temp folder.
 
 Jobs never overwrite or delete what they find: each run writes into a fresh
 folder of its own, and small marker files record which results are complete.
@@ -23,12 +24,12 @@ STORE_FORMAT = 3
 
 
 def storage_root(spark: SparkSession) -> str:
-    """The shared folder for job outputs: ``spark.checkpoint.dir`` of the session."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder for job outputs: ``spark.checkpoint.dir`` of the session,
+    else the session's checkpoint directory, else a folder in the warehouse
+    directory (where Spark keeps managed tables, shared storage on a cluster)."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
+        return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/loanlens-store"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
