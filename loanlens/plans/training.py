@@ -29,6 +29,8 @@ from loanlens.storage import new_run_dir, path_exists, read_marker, storage_root
 KEY = "SK_ID_CURR"
 # Applicant rows per partition of the persisted training set.
 ROWS_PER_PARTITION = 1_000_000
+# Independent model fits run at once by the ablation and the parameter search.
+MAX_CONCURRENT_FITS = 6
 
 
 @dataclass(frozen=True)
@@ -263,6 +265,16 @@ def logistic_baseline(spark: SparkSession, tables_dir: str, settings: TreeSettin
 ABLATION_STAGES = ["applicant", "bureau", "previous", "installments", "pos_cash", "card"]
 
 
+def _parallel(spark: SparkSession, tasks: list, fn) -> list:
+    """Run independent fits from a few threads at once; Spark schedules their
+    jobs side by side, so fits too small to fill the cluster overlap."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    workers = max(1, min(len(tasks), spark.sparkContext.defaultParallelism, MAX_CONCURRENT_FITS))
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return list(pool.map(fn, tasks))
+
+
 def source_ablation(spark: SparkSession, tables_dir: str, settings: TreeSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Test AUC as each history source is added to the applicant features."""
     from loanlens.operators.profiles import SOURCE_FEATURES
@@ -270,15 +282,20 @@ def source_ablation(spark: SparkSession, tables_dir: str, settings: TreeSettings
     data = training_data(spark, tables_dir, settings.positive_weight)
     history = {n for feats in SOURCE_FEATURES.values() for n in feats}
     current = [n for n in data.names if n not in history]
-    out = []
+    stages = []
     for stage, source in enumerate(ABLATION_STAGES, start=1):
         if source != "applicant":
             current = current + SOURCE_FEATURES[source]
-        keep = [n for n in data.names if n in set(current)]
+        stages.append((stage, source, [n for n in data.names if n in set(current)]))
+
+    def run(task):
+        stage, source, keep = task
         model, _ = stored_model(spark, data, keep, settings)
         test = select_features(data.test, data.names, keep)
         auc = M.roc_auc(scored(model, test).select("label", F.col("probability").alias("score"))).first()["auc"]
-        out.append((stage, source, len(keep), float(auc)))
+        return stage, source, len(keep), float(auc)
+
+    out = _parallel(spark, stages, run)
     return spark.createDataFrame(out, "stage bigint, source string, features bigint, auc double")
 
 
@@ -319,13 +336,15 @@ def tune_parameters(spark: SparkSession, tables_dir: str) -> DataFrame:
     parts = data.train.join(split.select(KEY, "is_test"), KEY).persist()
     fit_rows = parts.where(~F.col("is_test")).drop("is_test")
     valid_rows = parts.where(F.col("is_test")).drop("is_test")
-    results = []
-    for trial in range(TRIALS):
+
+    def run(trial: int):
         s = trial_settings(trial)
         model = fit_trees(fit_rows, s)
         auc = M.roc_auc(scored(model, valid_rows).select("label", F.col("probability").alias("score"))).first()["auc"]
         params = {k: getattr(s, k) for k in SEARCH_SPACE}
-        results.append((trial, json.dumps(params, sort_keys=True), float(auc)))
+        return trial, json.dumps(params, sort_keys=True), float(auc)
+
+    results = _parallel(spark, list(range(TRIALS)), run)
     best = max(results, key=lambda r: (r[2], -r[0]))[0]
     write_marker(spark, f"{new_run_dir(spark, 'tuning')}/best.json", json.loads(results[best][1]))
     rows = [(t, p, a, t == best) for t, p, a in results]
