@@ -24,15 +24,15 @@ WITH r AS (
                      OR NOT (credit_utilization BETWEEN 0 AND 1) THEN 'credit_utilization' END) AS failing
   FROM score_requests),
 v AS (SELECT * FROM r WHERE failing = '')
-SELECT request_id, received_at, 'AMT_INCOME_TOTAL' AS feature, amt_income AS value FROM v
-UNION ALL SELECT request_id, received_at, 'AMT_CREDIT' AS feature, amt_credit AS value FROM v
-UNION ALL SELECT request_id, received_at, 'AMT_ANNUITY' AS feature, amt_annuity AS value FROM v
-UNION ALL SELECT request_id, received_at, 'age' AS feature, age AS value FROM v
-UNION ALL SELECT request_id, received_at, 'EMPLOYED_YEARS' AS feature, employed_years AS value FROM v
-UNION ALL SELECT request_id, received_at, 'EXT_SOURCE_1' AS feature, ext_source_1 AS value FROM v
-UNION ALL SELECT request_id, received_at, 'EXT_SOURCE_2' AS feature, ext_source_2 AS value FROM v
-UNION ALL SELECT request_id, received_at, 'EXT_SOURCE_3' AS feature, ext_source_3 AS value FROM v
-UNION ALL SELECT request_id, received_at, 'LATE_PAYMENT_RATIO' AS feature, late_payment_ratio AS value FROM v
-UNION ALL SELECT request_id, received_at, 'DEBT_TO_CREDIT_RATIO' AS feature, debt_to_credit_ratio AS value FROM v
-UNION ALL SELECT request_id, received_at, 'REFUSED_APPS' AS feature, refused_apps AS value FROM v
-UNION ALL SELECT request_id, received_at, 'MEAN_UTILIZATION_RATIO' AS feature, credit_utilization AS value FROM v
+SELECT request_id, timezone('UTC', received_at) AS received_at, 'AMT_INCOME_TOTAL' AS feature, amt_income AS value FROM v
+UNION ALL SELECT request_id, timezone('UTC', received_at) AS received_at, 'AMT_CREDIT' AS feature, amt_credit AS value FROM v
+UNION ALL SELECT request_id, timezone('UTC', received_at) AS received_at, 'AMT_ANNUITY' AS feature, amt_annuity AS value FROM v
+UNION ALL SELECT request_id, timezone('UTC', received_at) AS received_at, 'age' AS feature, age AS value FROM v
+UNION ALL SELECT request_id, timezone('UTC', received_at) AS received_at, 'EMPLOYED_YEARS' AS feature, employed_years AS value FROM v
+UNION ALL SELECT request_id, timezone('UTC', received_at) AS received_at, 'EXT_SOURCE_1' AS feature, ext_source_1 AS value FROM v
+UNION ALL SELECT request_id, timezone('UTC', received_at) AS received_at, 'EXT_SOURCE_2' AS feature, ext_source_2 AS value FROM v
+UNION ALL SELECT request_id, timezone('UTC', received_at) AS received_at, 'EXT_SOURCE_3' AS feature, ext_source_3 AS value FROM v
+UNION ALL SELECT request_id, timezone('UTC', received_at) AS received_at, 'LATE_PAYMENT_RATIO' AS feature, late_payment_ratio AS value FROM v
+UNION ALL SELECT request_id, timezone('UTC', received_at) AS received_at, 'DEBT_TO_CREDIT_RATIO' AS feature, debt_to_credit_ratio AS value FROM v
+UNION ALL SELECT request_id, timezone('UTC', received_at) AS received_at, 'REFUSED_APPS' AS feature, refused_apps AS value FROM v
+UNION ALL SELECT request_id, timezone('UTC', received_at) AS received_at, 'MEAN_UTILIZATION_RATIO' AS feature, credit_utilization AS value FROM v
