@@ -29,10 +29,6 @@ def _when(cond: Column, col: str) -> Column:
 
 def part_specs() -> dict[str, list[tuple[str, str, Column]]]:
     """Per source: the prepared rows' partials as (name, how they merge, aggregate)."""
-    return _specs()
-
-
-def _specs() -> dict[str, list[tuple[str, str, Column]]]:
     return {
         "bureau": [
             ("n_credits", "sum", F.count("SK_ID_BUREAU")),
