@@ -224,3 +224,33 @@ def test_hot_key_rollup_matches_brute_force(spark):
         assert math.isclose(r.MEAN_DAYS_PAYMENT_DIFF, g.dd.mean() if g.dd.notna().any() else 0.0, rel_tol=1e-9)
         assert math.isclose(r.MAX_AMT_PAYMENT_DIFF, g.ad.max() if g.ad.notna().any() else 0.0, rel_tol=1e-9)
         assert math.isclose(r.LATE_PAYMENT_RATIO, late / len(g), rel_tol=1e-12)
+
+
+def test_bracket_path_exact_on_a_large_column(spark):
+    n = 300_000
+    df = spark.range(0, n).select(
+        # heavy ties at 0 plus a long tail, and a column with nulls
+        F.when(F.col("id") % 3 == 0, F.lit(0.0)).otherwise(F.exp(F.sin(F.col("id")) * 4)).alias("a"),
+        F.when(F.col("id") % 7 == 0, F.lit(None)).otherwise((F.col("id") * 2654435761) % 1000003).cast("double")
+        .alias("b"))
+    local = df.toPandas()
+    for p in (0.5, 0.99):
+        got = order_statistics(df, ["a", "b"], p)
+        for c in ("a", "b"):
+            values = np.sort(local[c].dropna().to_numpy())
+            k = math.floor(p * (len(values) - 1))
+            assert got[c].n == len(values)
+            assert (got[c].lower, got[c].upper) == (values[k], values[min(k + 1, len(values) - 1)])
+
+
+def test_split_quotas_on_a_large_table(spark):
+    n = 250_000
+    df = spark.range(0, n).select((F.col("id") * 7 + 3).alias("SK_ID_CURR"),
+                                  (F.col("id") % 13 == 0).cast("bigint").alias("TARGET"))
+    counts = {r.TARGET: r["count"] for r in df.groupBy("TARGET").count().collect()}
+    quotas = holdout_quotas(counts)
+    split = stratified_split(df).persist()
+    got = {r.TARGET: r["count"] for r in split.where("is_test").groupBy("TARGET").count().collect()}
+    assert got == quotas and sum(got.values()) == math.ceil(0.2 * n)
+    again = stratified_split(df.repartition(5)).where("is_test").select("SK_ID_CURR")
+    assert again.exceptAll(split.where("is_test").select("SK_ID_CURR")).count() == 0
