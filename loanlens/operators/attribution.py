@@ -125,19 +125,28 @@ def leaf_tables(nodes: list, tree_weights: list[float], n_features: int, depth:
     return LeafTables(feat, lo, hi, phi, base, n_features)
 
 
-def attribute(x: np.ndarray, t: LeafTables, chunk: int = 64) -> np.ndarray:
-    """[rows, features] attributions of a batch of feature rows."""
+def attribute(x: np.ndarray, t: LeafTables, chunk: int = 32) -> np.ndarray:
+    """[rows, features] attributions of a batch of feature rows.
+
+    Per chunk of rows: gather each leaf's path features, test them against the
+    leaf's intervals, pack the bits into the leaf's pattern number, look the
+    pattern's attributions up in the flattened table and sum them per feature.
+    """
     rows, n_feat = x.shape[0], t.n_features
     out = np.zeros((rows, n_feat))
     n_leaves, depth = t.feat.shape
-    powers = 1 << np.arange(depth)
-    leaf_idx = np.arange(n_leaves)[None, :]
+    table = t.phi.reshape(n_leaves << depth, depth)
+    leaf_base = (np.arange(n_leaves) << depth)[None, :]
+    feat_flat = t.feat.ravel()
     for s in range(0, rows, chunk):
-        xs = x[s:s + chunk][:, t.feat]  # [r, L, D]
-        bits = (xs > t.lo) & (xs <= t.hi)
-        pattern = (bits * powers).sum(-1)  # [r, L]
-        contrib = t.phi[leaf_idx, pattern]  # [r, L, D]
-        r = xs.shape[0]
+        xc = x[s:s + chunk]
+        r = xc.shape[0]
+        xs = xc.take(feat_flat, axis=1).reshape(r, n_leaves, depth)
+        inside = (xs > t.lo) & (xs <= t.hi)
+        pattern = inside[..., 0].astype(np.int64)
+        for j in range(1, depth):
+            pattern |= inside[..., j].astype(np.int64) << j
+        contrib = table[leaf_base + pattern]  # [r, L, D]
         flat = (np.arange(r)[:, None, None] * n_feat + t.feat[None, :, :]).ravel()
         out[s:s + r] = np.bincount(flat, weights=contrib.ravel(), minlength=r * n_feat).reshape(r, n_feat)
     return out
