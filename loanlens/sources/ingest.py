@@ -47,7 +47,8 @@ def accepted_applicants(df: DataFrame) -> DataFrame:
     return applicant_rejection_reason(df).where(F.col("reason").isNull()).drop("reason")
 
 
-def history_report(df: DataFrame, applicant_keys: DataFrame, source: str) -> DataFrame:
+def history_report(df: DataFrame, applicant_keys: DataFrame, source: str,
+                   n_applicants: int | None = None) -> DataFrame:
     """One row of key and repeat counts for a history table.
 
     total_rows, null_key_rows, orphan_rows (non-null keys unknown to the
@@ -57,7 +58,8 @@ def history_report(df: DataFrame, applicant_keys: DataFrame, source: str) -> Dat
     their multiplicities and then to one row per key (both map-side combined)
     before the join with the applicant keys, so a hot key never skews a task.
     """
-    n_applicants = applicant_keys.where(F.col(KEY).isNotNull()).select(KEY).distinct().count()
+    if n_applicants is None:
+        n_applicants = applicant_keys.where(F.col(KEY).isNotNull()).select(KEY).distinct().count()
     keys = applicant_keys.where(F.col(KEY).isNotNull()).select(
         F.col(KEY).alias("_k"), F.lit(True).alias("_known")).distinct()
     grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
@@ -88,9 +90,10 @@ def history_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     Repeats are judged on the stored values, where NaN and NULL differ.
     """
     keys = read_table(spark, tables_dir, "applicants", [KEY])
+    n_applicants = keys.where(F.col(KEY).isNotNull()).select(KEY).distinct().count()
     out = None
     for name in HISTORY_TABLES:
-        rep = history_report(read_raw(spark, tables_dir, name), keys, name)
+        rep = history_report(read_raw(spark, tables_dir, name), keys, name, n_applicants)
         out = rep if out is None else out.unionByName(rep)
     return out
 
