@@ -168,60 +168,6 @@ def previous_profile(previous: DataFrame) -> DataFrame:
     )
 
 
-def installment_partials(installments: DataFrame) -> DataFrame:
-    """Mergeable per-applicant partial aggregates of instalment rows (sums,
-    counts and maxima), from which ``finish_installment_profile`` derives the
-    features. Partials of disjoint row sets combine by adding sums and counts
-    and taking the larger maximum."""
-    i = (_keyed(installments)
-         .withColumn("DAYS_PAYMENT_DIFF", days_payment_diff())
-         .withColumn("AMT_PAYMENT_DIFF", amt_payment_diff()))
-    return i.groupBy(KEY).agg(*installment_partial_aggs())
-
-
-def installment_partial_aggs() -> list[Column]:
-    return [
-        F.sum("DAYS_PAYMENT_DIFF").alias("SUM_DAYS_DIFF"), F.count("DAYS_PAYMENT_DIFF").alias("N_DAYS_DIFF"),
-        F.max("DAYS_PAYMENT_DIFF").alias("MAX_DAYS_DIFF"),
-        F.count_if(F.col("DAYS_PAYMENT_DIFF") > 0).alias("N_LATE"),
-        F.sum("AMT_PAYMENT_DIFF").alias("SUM_AMT_DIFF"), F.count("AMT_PAYMENT_DIFF").alias("N_AMT_DIFF"),
-        F.max("AMT_PAYMENT_DIFF").alias("MAX_AMT_DIFF"),
-        F.count("NUM_INSTALMENT_NUMBER").alias("N_INSTALMENTS"),
-        F.sum("AMT_INSTALMENT").alias("SUM_INSTALMENT"), F.count("AMT_INSTALMENT").alias("N_INSTALMENT"),
-        F.sum("AMT_PAYMENT").alias("SUM_PAYMENT"), F.count("AMT_PAYMENT").alias("N_PAYMENT"),
-    ]
-
-
-def merge_installment_partials(partials: DataFrame) -> DataFrame:
-    """Combine several partial rows of the same applicant into one."""
-    sums = ["SUM_DAYS_DIFF", "N_DAYS_DIFF", "N_LATE", "SUM_AMT_DIFF", "N_AMT_DIFF", "N_INSTALMENTS",
-            "SUM_INSTALMENT", "N_INSTALMENT", "SUM_PAYMENT", "N_PAYMENT"]
-    return partials.groupBy(KEY).agg(*[F.sum(c).alias(c) for c in sums],
-                                     F.max("MAX_DAYS_DIFF").alias("MAX_DAYS_DIFF"),
-                                     F.max("MAX_AMT_DIFF").alias("MAX_AMT_DIFF"))
-
-
-def _mean(total: str, count: str) -> Column:
-    return F.when(F.col(count) > 0, F.col(total) / F.col(count))
-
-
-def finish_installment_profile(partials: DataFrame) -> DataFrame:
-    late = F.coalesce(F.col("N_LATE"), F.lit(0)).cast("bigint")
-    total = F.coalesce(F.col("N_INSTALMENTS"), F.lit(0)).cast("bigint")
-    return partials.select(
-        KEY,
-        _z(_mean("SUM_DAYS_DIFF", "N_DAYS_DIFF"), "MEAN_DAYS_PAYMENT_DIFF", "double"),
-        _z(F.col("MAX_DAYS_DIFF"), "MAX_DAYS_PAYMENT_DIFF", "double"),
-        late.alias("LATE_PAYMENTS"),
-        _z(_mean("SUM_AMT_DIFF", "N_AMT_DIFF"), "MEAN_AMT_PAYMENT_DIFF", "double"),
-        _z(F.col("MAX_AMT_DIFF"), "MAX_AMT_PAYMENT_DIFF", "double"),
-        total.alias("TOTAL_INSTALLMENTS"),
-        _z(_mean("SUM_INSTALMENT", "N_INSTALMENT"), "MEAN_AMT_INSTALMENT", "double"),
-        _z(_mean("SUM_PAYMENT", "N_PAYMENT"), "MEAN_AMT_PAYMENT", "double"),
-        F.when(total == 0, F.lit(0.0)).otherwise(late / total).alias("LATE_PAYMENT_RATIO"),
-    )
-
-
 def installment_profile(installments: DataFrame) -> DataFrame:
     """Lateness and underpayment of instalments per applicant."""
     i = (_keyed(installments)

@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loanlens.functions.columns import amt_payment_diff, days_payment_diff
-from loanlens.operators import profiles as P
+from loanlens.operators import partials as PT
 from loanlens.sources.missing import normalize_missing
 from loanlens.sources.schemas import INSTALLMENT_PAYMENTS
 from loanlens.streaming.sink import commit_batch, committed
@@ -29,9 +28,7 @@ def start_installment_profile_stream(spark: SparkSession, source_dir: str, outpu
     """Start the stream over Parquet files of instalment rows in ``source_dir``."""
     rows = (spark.readStream.schema(INSTALLMENT_PAYMENTS).option("maxFilesPerTrigger", files_per_batch)
             .parquet(source_dir))
-    rows = normalize_missing(rows).where(F.col(KEY).isNotNull())
-    rows = rows.withColumn("DAYS_PAYMENT_DIFF", days_payment_diff()).withColumn("AMT_PAYMENT_DIFF", amt_payment_diff())
-    partials = rows.groupBy(KEY).agg(*P.installment_partial_aggs())
+    partials = PT.partials("installments", normalize_missing(rows))
     writer = (partials.writeStream.outputMode("update")
               .foreachBatch(lambda df, batch_id: commit_batch(df, batch_id, output_dir, "partials"))
               .option("checkpointLocation", checkpoint_dir))
@@ -42,11 +39,10 @@ def start_installment_profile_stream(spark: SparkSession, source_dir: str, outpu
 def installment_profile_table(spark: SparkSession, output_dir: str) -> DataFrame:
     """The current profile: each applicant's latest committed partials, finished."""
     log = committed(spark, output_dir, "partials")
+    names = [name for name, _, _ in PT.part_specs()["installments"]]
     if log is None:
-        return P.finish_installment_profile(
-            spark.createDataFrame([], f"{KEY} bigint").select(KEY, *[F.lit(None).cast("double").alias(c) for c in (
-                "SUM_DAYS_DIFF", "N_DAYS_DIFF", "MAX_DAYS_DIFF", "N_LATE", "SUM_AMT_DIFF", "N_AMT_DIFF",
-                "MAX_AMT_DIFF", "N_INSTALMENTS", "SUM_INSTALMENT", "N_INSTALMENT", "SUM_PAYMENT", "N_PAYMENT")]))
-    cols = [c for c in log.columns if c not in (KEY, "batch_id")]
-    latest = log.groupBy(KEY).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("p")).select(KEY, "p.*")
-    return P.finish_installment_profile(latest)
+        empty = spark.range(0).select(F.lit(None).cast("bigint").alias(KEY),
+                                      *[F.lit(None).cast("double").alias(n) for n in names])
+        return PT.finish("installments", empty)
+    latest = log.groupBy(KEY).agg(F.max_by(F.struct(*names), F.col("batch_id")).alias("p")).select(KEY, "p.*")
+    return PT.finish("installments", latest)
