@@ -14,9 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.columns import amt_payment_diff, credit_app_ratio, days_payment_diff, utilization_ratio
-from loanlens.operators import profiles as P
+from loanlens.operators.history_names import KEY, SOURCE_FEATURES
 
-KEY = P.KEY
 
 
 def _mean_parts(prefix: str, col: str) -> list[tuple[str, str, Column]]:
@@ -157,5 +156,5 @@ def finish(source: str, parts: DataFrame, caps: dict[str, float | None] | None =
         cols = [_mean("bal"), _z(c("x_bal"), "double"), _mean("lim"), _mean("util"), _mean("dpd"),
                 _z(c("x_dpd"), "bigint"), _mean("def"), _z(c("x_def"), "bigint"), over, _mean("pay"),
                 _mean("draw"), rec, _ratio(over, rec)]
-    names = P.SOURCE_FEATURES[source]
+    names = SOURCE_FEATURES[source]
     return parts.select(KEY, *[col.alias(n) for col, n in zip(cols, names)])

@@ -1,230 +1,94 @@
 """Per-applicant roll-ups of the five history tables.
 
-Each roll-up is a single ``groupBy(SK_ID_CURR).agg(...)``: all of a table's
-features come from one shuffle, with conditional counts expressed as
-``count_if`` instead of filtered sub-aggregations. Every aggregate is
-algebraic (count, sum, avg, max), so Spark combines rows map-side before the
-shuffle; an applicant holding a large share of a table costs one partial row
-per map task, not one oversized reduce task.
+Each roll-up reduces a table to one row of mergeable partials per applicant
+(counts, sums and maxima, defined once in ``operators/partials.py``) with a
+single ``groupBy(SK_ID_CURR).agg(...)``, then finishes them into features in
+a projection. Every partial is algebraic, so Spark combines rows map-side
+before the shuffle; an applicant holding a large share of a table costs one
+partial row per map task, not one oversized reduce task. The same partials
+serve batch roll-ups, the incremental refresh and the streaming profile.
 
 Rules shared by all roll-ups:
 
 * rows with a NULL key are dropped first (they would otherwise form a group);
-* every aggregate is wrapped in ``coalesce(..., 0)`` so an empty aggregate is 0;
+* an empty aggregate is 0;
 * exact repeats and keys unknown to the applicant table all count.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.functions.columns import amt_payment_diff, credit_app_ratio, days_payment_diff, utilization_ratio
+from loanlens.operators import partials as PT
+from loanlens.operators.history_names import (
+    BUREAU_COLUMNS,
+    BUREAU_FEATURES,
+    CARD_COLUMNS,
+    CARD_FEATURES,
+    HISTORY_FEATURES,
+    INSTALLMENT_COLUMNS,
+    INSTALLMENT_FEATURES,
+    KEY,
+    POS_CASH_COLUMNS,
+    POS_CASH_FEATURES,
+    PREVIOUS_COLUMNS,
+    PREVIOUS_FEATURES,
+    SOURCE_FEATURES,
+)
 from loanlens.operators.quantiles import exact_quantiles
 
-KEY = "SK_ID_CURR"
-
-BUREAU_COLUMNS = ["SK_ID_CURR", "SK_ID_BUREAU", "CREDIT_ACTIVE", "CREDIT_DAY_OVERDUE", "AMT_CREDIT_SUM_OVERDUE",
-                  "AMT_CREDIT_SUM", "AMT_CREDIT_SUM_DEBT"]
-PREVIOUS_COLUMNS = ["SK_ID_CURR", "SK_ID_PREV", "NAME_CONTRACT_STATUS", "AMT_APPLICATION", "AMT_CREDIT",
-                    "DAYS_DECISION", "CNT_PAYMENT"]
-INSTALLMENT_COLUMNS = ["SK_ID_CURR", "NUM_INSTALMENT_NUMBER", "DAYS_INSTALMENT", "DAYS_ENTRY_PAYMENT",
-                       "AMT_INSTALMENT", "AMT_PAYMENT"]
-POS_CASH_COLUMNS = ["SK_ID_CURR", "SK_ID_PREV", "NAME_CONTRACT_STATUS", "SK_DPD", "SK_DPD_DEF",
-                    "CNT_INSTALMENT_FUTURE"]
-CARD_COLUMNS = ["SK_ID_CURR", "SK_ID_PREV", "AMT_BALANCE", "AMT_CREDIT_LIMIT_ACTUAL", "SK_DPD", "SK_DPD_DEF",
-                "AMT_PAYMENT_TOTAL_CURRENT", "AMT_DRAWINGS_CURRENT"]
-
-BUREAU_FEATURES = ["TOTAL_CREDITS", "ACTIVE_CREDITS", "CLOSED_CREDITS", "TOTAL_DAYS_OVERDUE", "MAX_DAYS_OVERDUE",
-                   "TOTAL_OVERDUE_AMT", "TOTAL_CREDIT_SUM", "TOTAL_DEBT_SUM", "DEBT_TO_CREDIT_RATIO"]
-PREVIOUS_FEATURES = ["TOTAL_PREV_APPS", "APPROVED_APPS", "REFUSED_APPS", "CANCELLED_APPS", "UNUSED_APPS",
-                     "MEAN_AMT_APPLICATION", "MAX_AMT_APPLICATION", "MEAN_AMT_CREDIT", "MAX_AMT_CREDIT",
-                     "MEAN_CREDIT_APP_RATIO", "RECENT_APPLICATION_DAYS", "MEAN_CNT_PAYMENT"]
-INSTALLMENT_FEATURES = ["MEAN_DAYS_PAYMENT_DIFF", "MAX_DAYS_PAYMENT_DIFF", "LATE_PAYMENTS", "MEAN_AMT_PAYMENT_DIFF",
-                        "MAX_AMT_PAYMENT_DIFF", "TOTAL_INSTALLMENTS", "MEAN_AMT_INSTALMENT", "MEAN_AMT_PAYMENT",
-                        "LATE_PAYMENT_RATIO"]
-POS_CASH_FEATURES = ["MEAN_SK_DPD", "MAX_SK_DPD", "MEAN_SK_DPD_DEF", "MAX_SK_DPD_DEF", "MONTHS_OVERDUE",
-                     "TOTAL_POS_RECORDS", "COMPLETED_CONTRACTS", "ACTIVE_CONTRACTS", "MEAN_CNT_INSTALMENT_FUTURE",
-                     "OVERDUE_RATIO"]
-CARD_FEATURES = ["MEAN_AMT_BALANCE", "MAX_AMT_BALANCE", "MEAN_CREDIT_LIMIT", "MEAN_UTILIZATION_RATIO",
-                 "MEAN_SK_DPD_CC", "MAX_SK_DPD_CC", "MEAN_SK_DPD_DEF_CC", "MAX_SK_DPD_DEF_CC", "MONTHS_OVERDUE_CC",
-                 "MEAN_PAYMENT_TOTAL_CURRENT", "MEAN_DRAWINGS_CURRENT", "TOTAL_CC_RECORDS", "OVERDUE_RATIO_CC"]
-
-HISTORY_FEATURES = BUREAU_FEATURES + PREVIOUS_FEATURES + INSTALLMENT_FEATURES + POS_CASH_FEATURES + CARD_FEATURES
-
-# Feature groups by history source, in the order they are attached.
-SOURCE_FEATURES = {
-    "bureau": BUREAU_FEATURES,
-    "previous": PREVIOUS_FEATURES,
-    "installments": INSTALLMENT_FEATURES,
-    "pos_cash": POS_CASH_FEATURES,
-    "card": CARD_FEATURES,
-}
+__all__ = [
+    "BUREAU_COLUMNS", "BUREAU_FEATURES", "CARD_COLUMNS", "CARD_FEATURES", "HISTORY_FEATURES", "INSTALLMENT_COLUMNS",
+    "INSTALLMENT_FEATURES", "KEY", "POS_CASH_COLUMNS", "POS_CASH_FEATURES", "PREVIOUS_COLUMNS", "PREVIOUS_FEATURES",
+    "SOURCE_FEATURES", "OVERDUE_CAP_PERCENTILE", "overdue_caps", "bureau_partials_and_caps", "bureau_profile",
+    "previous_profile", "installment_profile", "pos_cash_profile", "card_profile", "attach_histories",
+]
 
 # The 0.99 quantile that caps the two bureau days-overdue totals.
 OVERDUE_CAP_PERCENTILE = 0.99
 
 
-def _z(expr: Column, name: str, dtype: str | None = None) -> Column:
-    out = F.coalesce(expr, F.lit(0))
-    if dtype:
-        out = out.cast(dtype)
-    return out.alias(name)
-
-
-def _count_where(cond: Column, counted: Column) -> Column:
-    return F.count(F.when(cond, counted))
-
-
-def _keyed(df: DataFrame) -> DataFrame:
-    return df.where(F.col(KEY).isNotNull())
-
-
-def _ratio_of_counts(num: str, den: str) -> Column:
-    return F.when(F.col(den) == 0, F.lit(0.0)).otherwise(F.col(num) / F.col(den))
-
-
-def bureau_totals(bureau: DataFrame) -> DataFrame:
-    """Uncapped per-applicant bureau aggregates; T and M of the overdue days
-    are kept raw so the caps can be taken over all bureau applicants."""
-    b = _keyed(bureau)
-    return b.groupBy(KEY).agg(
-        _z(F.count("SK_ID_BUREAU"), "TOTAL_CREDITS"),
-        _z(_count_where(F.col("CREDIT_ACTIVE") == "Active", F.col("SK_ID_BUREAU")), "ACTIVE_CREDITS"),
-        _z(_count_where(F.col("CREDIT_ACTIVE") == "Closed", F.col("SK_ID_BUREAU")), "CLOSED_CREDITS"),
-        _z(F.sum("CREDIT_DAY_OVERDUE"), "RAW_TOTAL_DAYS_OVERDUE", "double"),
-        _z(F.max("CREDIT_DAY_OVERDUE"), "RAW_MAX_DAYS_OVERDUE", "double"),
-        _z(F.sum("AMT_CREDIT_SUM_OVERDUE"), "TOTAL_OVERDUE_AMT", "double"),
-        _z(F.sum("AMT_CREDIT_SUM"), "TOTAL_CREDIT_SUM", "double"),
-        _z(F.sum("AMT_CREDIT_SUM_DEBT"), "RAW_DEBT_SUM", "double"),
-    )
-
-
-def debt_columns() -> dict[str, Column]:
-    """TOTAL_DEBT_SUM floored at 0 after summing, and its ratio to total credit, floored at 0."""
-    debt = F.greatest(F.col("RAW_DEBT_SUM"), F.lit(0.0))
-    ratio = F.when(F.col("TOTAL_CREDIT_SUM") == 0, F.lit(0.0)).otherwise(debt / F.col("TOTAL_CREDIT_SUM"))
-    return {"TOTAL_DEBT_SUM": debt, "DEBT_TO_CREDIT_RATIO": F.greatest(ratio, F.lit(0.0))}
-
-
-def overdue_caps(totals: DataFrame, p: float = OVERDUE_CAP_PERCENTILE, **kw) -> dict[str, float | None]:
-    """The p-quantiles of T and M over every bureau applicant (not only known ones)."""
-    q = exact_quantiles(totals, ["RAW_TOTAL_DAYS_OVERDUE", "RAW_MAX_DAYS_OVERDUE"], p, **kw)
+def overdue_caps(raw_totals: DataFrame, p: float = OVERDUE_CAP_PERCENTILE, **kw) -> dict[str, float | None]:
+    """The p-quantiles of T and M (RAW_TOTAL_DAYS_OVERDUE, RAW_MAX_DAYS_OVERDUE)
+    over every bureau applicant, not only known ones."""
+    q = exact_quantiles(raw_totals, ["RAW_TOTAL_DAYS_OVERDUE", "RAW_MAX_DAYS_OVERDUE"], p, **kw)
     return {"TOTAL_DAYS_OVERDUE": q["RAW_TOTAL_DAYS_OVERDUE"], "MAX_DAYS_OVERDUE": q["RAW_MAX_DAYS_OVERDUE"]}
 
 
-def capped(col: str, cap: float | None) -> Column:
-    """Values above the cap become the cap; NULL and lower values are kept."""
-    c = F.col(col)
-    if cap is None:
-        return c
-    return F.when(c > F.lit(cap), F.lit(cap)).otherwise(c)
-
-
-def overdue_columns(caps: dict[str, float | None]) -> dict[str, Column]:
-    return {"TOTAL_DAYS_OVERDUE": capped("RAW_TOTAL_DAYS_OVERDUE", caps["TOTAL_DAYS_OVERDUE"]),
-            "MAX_DAYS_OVERDUE": capped("RAW_MAX_DAYS_OVERDUE", caps["MAX_DAYS_OVERDUE"])}
-
-
-def finish_bureau_profile(totals: DataFrame, caps: dict[str, float | None]) -> DataFrame:
-    """Bureau features from the uncapped totals and the fitted caps."""
-    cols = {c: F.col(c) for c in BUREAU_FEATURES}
-    cols.update(overdue_columns(caps))
-    cols.update(debt_columns())
-    return totals.select(KEY, *[cols[n].alias(n) for n in BUREAU_FEATURES])
+def bureau_partials_and_caps(bureau: DataFrame, **kw) -> tuple[DataFrame, dict[str, float | None]]:
+    """Bureau partials (persisted: the caps and the features both read them) and the caps."""
+    parts = PT.partials("bureau", bureau).persist()
+    caps = overdue_caps(PT.bureau_raw_totals(parts), known_rows=parts.count(), **kw)
+    return parts, caps
 
 
 def bureau_profile(bureau: DataFrame, **kw) -> DataFrame:
-    """Counts, arrears and exposure per applicant from bureau credits.
-
-    The two days-overdue columns are capped at their 0.99 quantile over all
-    bureau applicants; the totals are persisted once because the caps and the
-    result both read them.
-    """
-    totals = bureau_totals(bureau).persist()
-    caps = overdue_caps(totals, known_rows=totals.count(), **kw)
-    return finish_bureau_profile(totals, caps)
+    """Counts, arrears and exposure per applicant from bureau credits; the two
+    days-overdue columns are capped at their 0.99 quantile over all bureau applicants."""
+    parts, caps = bureau_partials_and_caps(bureau, **kw)
+    return PT.finish("bureau", parts, caps)
 
 
 def previous_profile(previous: DataFrame) -> DataFrame:
     """Outcomes, amounts and recency of earlier applications per applicant."""
-    p = _keyed(previous).withColumn("CREDIT_APP_RATIO", credit_app_ratio())
-    status = F.col("NAME_CONTRACT_STATUS")
-    prev_id = F.col("SK_ID_PREV")
-    return p.groupBy(KEY).agg(
-        _z(F.count(prev_id), "TOTAL_PREV_APPS"),
-        _z(_count_where(status == "Approved", prev_id), "APPROVED_APPS"),
-        _z(_count_where(status == "Refused", prev_id), "REFUSED_APPS"),
-        # The status is spelt 'Canceled' in the data; the feature keeps its own spelling.
-        _z(_count_where(status == "Canceled", prev_id), "CANCELLED_APPS"),
-        _z(_count_where(status == "Unused offer", prev_id), "UNUSED_APPS"),
-        _z(F.avg("AMT_APPLICATION"), "MEAN_AMT_APPLICATION", "double"),
-        _z(F.max("AMT_APPLICATION"), "MAX_AMT_APPLICATION", "double"),
-        _z(F.avg("AMT_CREDIT"), "MEAN_AMT_CREDIT", "double"),
-        _z(F.max("AMT_CREDIT"), "MAX_AMT_CREDIT", "double"),
-        _z(F.avg("CREDIT_APP_RATIO"), "MEAN_CREDIT_APP_RATIO", "double"),
-        _z(F.max("DAYS_DECISION"), "RECENT_APPLICATION_DAYS", "bigint"),
-        _z(F.avg("CNT_PAYMENT"), "MEAN_CNT_PAYMENT", "double"),
-    )
+    return PT.finish("previous", PT.partials("previous", previous))
 
 
 def installment_profile(installments: DataFrame) -> DataFrame:
     """Lateness and underpayment of instalments per applicant."""
-    i = (_keyed(installments)
-         .withColumn("DAYS_PAYMENT_DIFF", days_payment_diff())
-         .withColumn("AMT_PAYMENT_DIFF", amt_payment_diff()))
-    late = F.count_if(F.col("DAYS_PAYMENT_DIFF") > 0)
-    total = F.count("NUM_INSTALMENT_NUMBER")
-    agg = i.groupBy(KEY).agg(
-        _z(F.avg("DAYS_PAYMENT_DIFF"), "MEAN_DAYS_PAYMENT_DIFF", "double"),
-        _z(F.max("DAYS_PAYMENT_DIFF"), "MAX_DAYS_PAYMENT_DIFF", "double"),
-        _z(late, "LATE_PAYMENTS", "bigint"),
-        _z(F.avg("AMT_PAYMENT_DIFF"), "MEAN_AMT_PAYMENT_DIFF", "double"),
-        _z(F.max("AMT_PAYMENT_DIFF"), "MAX_AMT_PAYMENT_DIFF", "double"),
-        _z(total, "TOTAL_INSTALLMENTS", "bigint"),
-        _z(F.avg("AMT_INSTALMENT"), "MEAN_AMT_INSTALMENT", "double"),
-        _z(F.avg("AMT_PAYMENT"), "MEAN_AMT_PAYMENT", "double"),
-    )
-    return agg.withColumn("LATE_PAYMENT_RATIO", _ratio_of_counts("LATE_PAYMENTS", "TOTAL_INSTALLMENTS"))
+    return PT.finish("installments", PT.partials("installments", installments))
 
 
 def pos_cash_profile(pos_cash: DataFrame) -> DataFrame:
-    """Days past due and status counts of point-of-sale and cash loan months per applicant."""
-    status = F.col("NAME_CONTRACT_STATUS")
-    prev_id = F.col("SK_ID_PREV")
-    agg = _keyed(pos_cash).groupBy(KEY).agg(
-        _z(F.avg("SK_DPD"), "MEAN_SK_DPD", "double"),
-        _z(F.max("SK_DPD"), "MAX_SK_DPD", "bigint"),
-        _z(F.avg("SK_DPD_DEF"), "MEAN_SK_DPD_DEF", "double"),
-        _z(F.max("SK_DPD_DEF"), "MAX_SK_DPD_DEF", "bigint"),
-        _z(F.count_if(F.col("SK_DPD") > 0), "MONTHS_OVERDUE", "bigint"),
-        _z(F.count(prev_id), "TOTAL_POS_RECORDS"),
-        # Monthly rows, not loans, are counted here.
-        _z(_count_where(status == "Completed", prev_id), "COMPLETED_CONTRACTS"),
-        _z(_count_where(status == "Active", prev_id), "ACTIVE_CONTRACTS"),
-        _z(F.avg("CNT_INSTALMENT_FUTURE"), "MEAN_CNT_INSTALMENT_FUTURE", "double"),
-    )
-    return agg.withColumn("OVERDUE_RATIO", _ratio_of_counts("MONTHS_OVERDUE", "TOTAL_POS_RECORDS"))
+    """Days past due and status counts of point-of-sale and cash loan months per applicant
+    (the status counts count monthly rows, not loans)."""
+    return PT.finish("pos_cash", PT.partials("pos_cash", pos_cash))
 
 
 def card_profile(card: DataFrame) -> DataFrame:
     """Balances, limits, utilization and arrears of credit-line months per applicant."""
-    c = _keyed(card).withColumn("UTILIZATION_RATIO", utilization_ratio())
-    agg = c.groupBy(KEY).agg(
-        _z(F.avg("AMT_BALANCE"), "MEAN_AMT_BALANCE", "double"),
-        _z(F.max("AMT_BALANCE"), "MAX_AMT_BALANCE", "double"),
-        _z(F.avg("AMT_CREDIT_LIMIT_ACTUAL"), "MEAN_CREDIT_LIMIT", "double"),
-        _z(F.avg("UTILIZATION_RATIO"), "MEAN_UTILIZATION_RATIO", "double"),
-        _z(F.avg("SK_DPD"), "MEAN_SK_DPD_CC", "double"),
-        _z(F.max("SK_DPD"), "MAX_SK_DPD_CC", "bigint"),
-        _z(F.avg("SK_DPD_DEF"), "MEAN_SK_DPD_DEF_CC", "double"),
-        _z(F.max("SK_DPD_DEF"), "MAX_SK_DPD_DEF_CC", "bigint"),
-        _z(F.count_if(F.col("SK_DPD") > 0), "MONTHS_OVERDUE_CC", "bigint"),
-        _z(F.avg("AMT_PAYMENT_TOTAL_CURRENT"), "MEAN_PAYMENT_TOTAL_CURRENT", "double"),
-        _z(F.avg("AMT_DRAWINGS_CURRENT"), "MEAN_DRAWINGS_CURRENT", "double"),
-        _z(F.count("SK_ID_PREV"), "TOTAL_CC_RECORDS"),
-    )
-    return agg.withColumn("OVERDUE_RATIO_CC", _ratio_of_counts("MONTHS_OVERDUE_CC", "TOTAL_CC_RECORDS"))
+    return PT.finish("card", PT.partials("card", card))
 
 
 def attach_histories(applicants: DataFrame, profiles: list[DataFrame]) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.functions.columns import amt_payment_diff, credit_app_ratio, days_payment_diff, utilization_ratio
+from loanlens.operators import partials as PT
 from loanlens.operators import profiles as P
 from loanlens.sources.tables import read_table
 
@@ -63,18 +64,15 @@ def bureau_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bureau_debt_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outstanding bureau debt per applicant, floored at 0, and its ratio to total bureau credit."""
-    totals = P.bureau_totals(bureau_frame(spark, tables_dir))
-    debt = P.debt_columns()
-    return totals.select(P.KEY, *[debt[c].alias(c) for c in ("TOTAL_DEBT_SUM", "DEBT_TO_CREDIT_RATIO")])
+    parts = PT.partials("bureau", bureau_frame(spark, tables_dir))
+    return PT.finish("bureau", parts).select(P.KEY, "TOTAL_DEBT_SUM", "DEBT_TO_CREDIT_RATIO")
 
 
 def bureau_overdue_cap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total and maximum bureau days overdue per applicant, each capped at its
     0.99 quantile over all bureau applicants."""
-    totals = P.bureau_totals(bureau_frame(spark, tables_dir)).select(
-        P.KEY, "RAW_TOTAL_DAYS_OVERDUE", "RAW_MAX_DAYS_OVERDUE").persist()
-    cols = P.overdue_columns(P.overdue_caps(totals, known_rows=totals.count()))
-    return totals.select(P.KEY, *[cols[c].alias(c) for c in ("TOTAL_DAYS_OVERDUE", "MAX_DAYS_OVERDUE")])
+    parts, caps = P.bureau_partials_and_caps(bureau_frame(spark, tables_dir))
+    return PT.finish("bureau", parts, caps).select(P.KEY, "TOTAL_DAYS_OVERDUE", "MAX_DAYS_OVERDUE")
 
 
 def previous_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
