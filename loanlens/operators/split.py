@@ -1,8 +1,9 @@
 """Seeded stratified train/test split and class weights.
 
-Each applicant gets a pseudo-random rank key, ``xxhash64(seed, SK_ID_CURR)``,
-so the split depends only on the seed and the key, never on partitioning or
-row order. Class c takes its quota q_c of test rows: those with the q_c
+Each applicant gets a pseudo-random rank key: the first 15 hex digits of
+``md5("<seed>:<SK_ID_CURR>")`` read as a number, ties broken by the key, so the
+split depends only on the seed and the key, never on partitioning or row
+order, and any engine with md5 can reproduce it. Class c takes its quota q_c of test rows: those with the q_c
 smallest keys. The cut-off key of each class is found by an exact rank
 selection (a sketch bracket, then counts inside it), so no class is ever
 gathered into one task.
@@ -11,6 +12,7 @@ gathered into one task.
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +30,7 @@ def holdout_quotas(class_counts: dict[int, int], test_fraction: float = TEST_FRA
     n = sum(class_counts.values())
     if n == 0:
         return {c: 0 for c in class_counts}
-    t = math.ceil(round(test_fraction * n, 9))
+    t = math.ceil(Fraction(repr(test_fraction)) * n)
     base = {c: (t * k) // n for c, k in class_counts.items()}
     left = t - sum(base.values())
     order = sorted(class_counts, key=lambda c: (-((t * class_counts[c]) % n), c))
@@ -38,7 +40,8 @@ def holdout_quotas(class_counts: dict[int, int], test_fraction: float = TEST_FRA
 
 
 def rank_key(seed: int = SEED, key: str = "SK_ID_CURR") -> F.Column:
-    return F.xxhash64(F.lit(seed), F.col(key))
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
+    return F.conv(F.substring(digest, 1, 15), 16, 10).cast("long")
 
 
 def stratified_split(df: DataFrame, label: str = "TARGET", key: str = "SK_ID_CURR",
