@@ -254,3 +254,26 @@ def test_split_quotas_on_a_large_table(spark):
     assert got == quotas and sum(got.values()) == math.ceil(0.2 * n)
     again = stratified_split(df.repartition(5)).where("is_test").select("SK_ID_CURR")
     assert again.exceptAll(split.where("is_test").select("SK_ID_CURR")).count() == 0
+
+
+def test_roc_scans_agree_across_bucket_counts(spark, monkeypatch):
+    df = spark.range(0, 4000).select(
+        ((F.col("id") * 37) % 11 < 3).cast("bigint").alias("label"),
+        # ties: many rows share each of about 900 distinct scores
+        (F.round(F.sin(F.col("id")) * 450) / 450).alias("score"))
+    one_auc = M.roc_auc(df).first()
+    one_points = [tuple(r) for r in M.roc_points(df).orderBy("point").collect()]
+    monkeypatch.setattr(M, "SCORES_PER_BUCKET", 50)
+    many_auc = M.roc_auc(df).first()
+    many_points = [tuple(r) for r in M.roc_points(df).orderBy("point").collect()]
+    assert (one_auc.n_pos, one_auc.n_neg) == (many_auc.n_pos, many_auc.n_neg)
+    assert math.isclose(one_auc.auc, many_auc.auc, rel_tol=1e-12)
+    assert len(one_points) == len(many_points)
+    for a, b in zip(one_points, many_points):
+        assert a[0] == b[0] and a[1] == b[1] and math.isclose(a[2], b[2]) and math.isclose(a[3], b[3])
+    rows = df.collect()
+    pos = [r.score for r in rows if r.label == 1]
+    neg = sorted(r.score for r in rows if r.label != 1)
+    import bisect
+    pairs = sum(bisect.bisect_left(neg, s) + 0.5 * (bisect.bisect_right(neg, s) - bisect.bisect_left(neg, s)) for s in pos)
+    assert math.isclose(many_auc.auc, pairs / (len(pos) * len(neg)), rel_tol=1e-12)
