@@ -277,3 +277,17 @@ def test_roc_scans_agree_across_bucket_counts(spark, monkeypatch):
     import bisect
     pairs = sum(bisect.bisect_left(neg, s) + 0.5 * (bisect.bisect_right(neg, s) - bisect.bisect_left(neg, s)) for s in pos)
     assert math.isclose(many_auc.auc, pairs / (len(pos) * len(neg)), rel_tol=1e-12)
+
+
+def test_binned_auc_refines_concentrated_scores(spark):
+    base = spark.range(0, 20000).select(
+        ((F.col("id") * 31) % 97 < 40).cast("bigint").alias("label"),
+        (F.sin(F.col("id")) * 1e-6 + ((F.col("id") * 31) % 97 < 40).cast("double") * 3e-7).alias("score"))
+    # two far outliers squeeze every other score into one equal-width bin
+    outliers = spark.createDataFrame([(0, -1e6), (1, 1e6)], "label bigint, score double")
+    df = base.unionByName(outliers)
+    exact = M.roc_auc(df).first().auc
+    approx = M.roc_auc_binned(df).first().auc_approx
+    assert abs(exact - approx) <= 0.005
+    again = M.roc_auc_binned(df.repartition(13)).first().auc_approx
+    assert again == approx
