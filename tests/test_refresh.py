@@ -32,3 +32,25 @@ def test_refresh_equals_full_attach(spark, data_root, monkeypatch):
     want = H.attach_histories(spark, tables_dir)
     assert got.columns == want.columns
     assert_same_rows(got.collect(), want.collect())
+
+
+def test_refresh_touching_some_buckets_keeps_the_rest(spark, data_root, monkeypatch):
+    monkeypatch.setattr(RF, "MIN_BUCKETS", 8)
+    tables_dir = os.path.join(data_root, "odd")
+    frames = {"bureau": H.bureau_frame, "previous": H.previous_frame, "installments": H.installment_frame,
+              "pos_cash": H.pos_cash_frame, "card": H.card_frame}
+    frames = {s: fn(spark, tables_dir) for s, fn in frames.items()}
+    inst = frames["installments"]
+    # later rows: instalments of a few applicants only, so the bureau caps cannot move
+    late = F.pmod(F.col("SK_ID_CURR"), F.lit(50)) == 7
+    keys = H.applicant_keys(spark, tables_dir)
+    state = tempfile.mkdtemp(prefix="refresh-")
+    first = dict(frames, installments=inst.where(~late | F.col("SK_ID_CURR").isNull()))
+    v0 = RF.merge_batch(spark, state, "initial", keys, first)
+    v1 = RF.merge_batch(spark, state, "late-instalments", keys, {"installments": inst.where(late)})
+    assert v1["caps"] == v0["caps"]
+    unchanged = [b for b, ver in v1["features"].items() if ver == v0["version"]]
+    assert unchanged, "a batch touching a few applicants should leave some buckets as they were"
+    got = RF.stored_features(spark, state)
+    want = H.attach_histories(spark, tables_dir)
+    assert_same_rows(got.collect(), want.collect())
