@@ -16,7 +16,7 @@ import json
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Raised whenever the meaning of stored feature tables or models changes, so
 # results stored by earlier code are not reused.
@@ -104,3 +104,15 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
         for e in sorted(entries):
             h.update(e.encode())
     return h.hexdigest()[:16]
+
+
+def stored(df: DataFrame, *parts: str) -> DataFrame:
+    """Write a frame to a fresh folder of the store and read it back.
+
+    This cuts the plan at a point several later steps start from. The files lie
+    in shared storage, so the loss of an executor costs no more than the tasks
+    it was running. They stay until the store's owner clears them.
+    """
+    path = new_run_dir(df.sparkSession, *parts)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
