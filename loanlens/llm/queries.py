@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.llm.near_duplicates import near_duplicates
+from loanlens.llm.passages import repeated_passages
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -14,3 +15,8 @@ def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document with its group of near copies, by sets of two-word shingles."""
     return near_duplicates(_read(spark, tables_dir, "documents"), shingle_words=2)
+
+
+def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each passage of fifty words or more that an earlier document holds as well."""
+    return repeated_passages(_read(spark, tables_dir, "documents"))
