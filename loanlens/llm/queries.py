@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from loanlens.llm.mixing import cycled_weights, mix_sources
 from loanlens.llm.near_duplicates import near_duplicates
 from loanlens.llm.passages import repeated_passages
 
@@ -20,3 +22,11 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each passage of fifty words or more that an earlier document holds as well."""
     return repeated_passages(_read(spark, tables_dir, "documents"))
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often a mix with source weights 1, 2, 3, repeating, takes each document's words."""
+    docs = _read(spark, tables_dir, "documents")
+    mix = mix_sources(docs, cycled_weights(docs, [1, 2, 3]))
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"),
+                      "source", "copies")
