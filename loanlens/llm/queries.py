@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loanlens.llm.mixing import cycled_weights, mix_sources
 from loanlens.llm.near_duplicates import near_duplicates
 from loanlens.llm.passages import repeated_passages
+from loanlens.llm.quality import quality_rules
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -30,3 +31,14 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     mix = mix_sources(docs, cycled_weights(docs, [1, 2, 3]))
     return mix.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"),
                       "source", "copies")
+
+
+def quality_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trusted texts are those labelled good and harmless; poor ones those labelled poor."""
+    return _read(spark, tables_dir, "labels").where("quality = 0 or toxic = 0").select(
+        "doc_id", (F.col("quality") == 1).alias("trusted"))
+
+
+def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's quality counts and verdict."""
+    return quality_rules(_read(spark, tables_dir, "documents"), quality_labels(spark, tables_dir))
