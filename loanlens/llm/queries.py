@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from loanlens.llm.mixing import cycled_weights, mix_sources
 from loanlens.llm.near_duplicates import near_duplicates
+from loanlens.llm.packing import pack_texts
 from loanlens.llm.passages import repeated_passages
 from loanlens.llm.quality import quality_rules
+from loanlens.llm.token_files import read_token_files, write_token_files
+from loanlens.storage import new_run_dir
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -42,3 +45,16 @@ def quality_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's quality counts and verdict."""
     return quality_rules(_read(spark, tables_dir, "documents"), quality_labels(spark, tables_dir))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pieces of all documents in sequences of at most 2048 tokens."""
+    return pack_texts(_read(spark, tables_dir, "documents")).drop("ids")
+
+
+def document_tokens_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes all documents' token ids to files, and returns what those hold of each document."""
+    folder = new_run_dir(spark, "token-files")
+    write_token_files(_read(spark, tables_dir, "documents"), folder)
+    return read_token_files(spark, folder).select(
+        F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
