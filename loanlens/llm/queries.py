@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlens.llm.language import identify_languages
 from loanlens.llm.mixing import cycled_weights, mix_sources
 from loanlens.llm.near_duplicates import near_duplicates
 from loanlens.llm.packing import pack_texts
 from loanlens.llm.passages import repeated_passages
 from loanlens.llm.quality import quality_rules
 from loanlens.llm.token_files import read_token_files, write_token_files
+from loanlens.llm.vectors import similar_vectors
 from loanlens.storage import new_run_dir
 
 
@@ -58,3 +60,16 @@ def document_tokens_from_files(spark: SparkSession, tables_dir: str) -> DataFram
     write_token_files(_read(spark, tables_dir, "documents"), folder)
     return read_token_files(spark, folder).select(
         F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's language, learned from three quarters of the labels; the rest is held out."""
+    docs = _read(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2, F.lit(False))
+    return identify_languages(docs, ~held_out).withColumn("held_out", held_out).select(
+        "doc_id", "held_out", "lang_pred", "score", "ambiguous")
+
+
+def linked_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding with its links and group at a cosine of 0.9 or more."""
+    return similar_vectors(_read(spark, tables_dir, "embeddings"))
