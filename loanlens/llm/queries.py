@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlens.llm.archives import read_archives, write_archives
 from loanlens.llm.language import identify_languages
+from loanlens.llm.main_text import extract_main_text
 from loanlens.llm.mixing import cycled_weights, mix_sources
 from loanlens.llm.near_duplicates import near_duplicates
 from loanlens.llm.packing import pack_texts
@@ -73,3 +75,15 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def linked_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each embedding with its links and group at a cosine of 0.9 or more."""
     return similar_vectors(_read(spark, tables_dir, "embeddings"))
+
+
+def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(_read(spark, tables_dir, "pages"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes all pages to web archives, and returns what those hold of each page."""
+    folder = new_run_dir(spark, "archives")
+    write_archives(_read(spark, tables_dir, "pages"), folder)
+    return read_archives(spark, folder).drop("payload")
