@@ -13,8 +13,11 @@
 4. Pairs whose estimated similarity, corrected for registers that agree by
    chance, is clearly too low are put aside. The rest are decided on their full
    shingle sets.
-5. Links join into components. Groups that still hold several components choose
-   new centres from different components, until a round adds no link.
+5. Links join into components. Groups that still hold several components choose new
+   centres from different components, until next to none of the pairs tried is a link.
+   In groups of two or three, all pairs are tried in the first round. In groups of
+   thousands of texts that are just below the threshold, a link between two of them can
+   be missed if no centre shows it.
 """
 
 from __future__ import annotations
@@ -37,6 +40,8 @@ MANTISSA_BITS = 10
 # An estimate from 160 registers has a standard error of 0.032 at a similarity of
 # 0.8; pairs are put aside only when they are six of these below the threshold.
 SLACK = 0.19
+# Rounds end when this share of the pairs tried, or less, are links.
+SPENT = 0.005
 
 _ORDERS = np.argsort(mix(np.arange(REGISTERS * REGISTERS, dtype=np.uint64)).reshape(REGISTERS, REGISTERS), axis=1)
 
@@ -210,8 +215,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         else:
             placed = members.join(labels, members["id"] == labels["node"], "left").select(
                 "key", "id", F.coalesce("component", "id").alias("component"))
-        # One component is drawn, then one of its members.
-        draw = F.shiftleft(F.xxhash64("component", "key", F.lit(turn)), 24) + F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(1 << 24))
+        # All groups draw in one order, so that large ones with common members choose the
+        # same centres, and the pairs of their bands coincide.
+        draw = F.shiftleft(F.xxhash64("component", F.lit(turn)), 24) + F.pmod(
+            F.xxhash64("id", F.lit(turn)), F.lit(1 << 24))
         centres = placed.groupBy("key").agg(
             F.min_by("id", draw).alias("c1"), F.max_by("id", draw).alias("c2"),
             F.min_by("component", draw).alias("p1"), F.max_by("component", draw).alias("p2")).where("p1 <> p2")
@@ -220,10 +227,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
             near.where("component <> p2").select(F.col("id").alias("a"), F.col("c2").alias("b"))).distinct()
         plausible = stored(_plausible(pairs, classes, percent / 100 - SLACK), "near-duplicates")
         found = stored(_confirmed(plausible, texts, shingle_words, percent), "near-duplicates")
-        if found.isEmpty():
+        n_found, n_tried = found.count(), plausible.count()
+        if n_found:
+            links = found if links is None else links.union(found)
+            labels, turn = connected_components(links), turn + 1
+        if n_found <= n_tried * SPENT:
             break
-        links = found if links is None else links.union(found)
-        labels, turn = connected_components(links), turn + 1
 
     groups = classes.select("digest", F.col("id").alias("component_id"))
     if labels is not None:
