@@ -291,3 +291,10 @@ def test_binned_auc_refines_concentrated_scores(spark):
     assert abs(exact - approx) <= 0.005
     again = M.roc_auc_binned(df.repartition(13)).first().auc_approx
     assert again == approx
+
+
+def test_binned_auc_over_many_magnitudes(spark):
+    df = spark.range(0, 20000).select(
+        ((F.col("id") * 31) % 97 < 40).cast("bigint").alias("label"),
+        F.pow(F.lit(10.0), F.sin(F.col("id")) * 125 + ((F.col("id") * 31) % 97 < 40).cast("double") * 20).alias("score"))
+    assert abs(M.roc_auc(df).first().auc - M.roc_auc_binned(df).first().auc_approx) <= 0.001
