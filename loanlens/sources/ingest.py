@@ -17,8 +17,6 @@ from loanlens.sources.tables import read_raw, read_table
 from loanlens.storage import new_run_dir
 
 KEY = "SK_ID_CURR"
-# Key sets up to this many rows are broadcast to the join instead of shuffled.
-BROADCAST_KEYS = 2_000_000
 
 
 def applicant_rejection_reason(df: DataFrame) -> DataFrame:
@@ -26,15 +24,11 @@ def applicant_rejection_reason(df: DataFrame) -> DataFrame:
     accepted, else why it is rejected (null key, repeated key, bad label).
 
     Repeated keys are found by a keyed count with map-side combining, joined
-    back to the rows; the repeated-key set is small in practice and adaptive
-    execution broadcasts it once its size is measured.
+    back to the rows. Adaptive execution broadcasts the repeated keys if they
+    are few, and splits the rows of a very frequent key otherwise.
     """
     repeated = (df.where(F.col(KEY).isNotNull()).groupBy(KEY).count()
-                .where(F.col("count") > 1).select(KEY, F.lit(True).alias("_repeated"))).persist()
-    # A repeated key may hold many rows; broadcasting the (measured, bounded)
-    # repeated-key set keeps such a key from landing in one join task.
-    if repeated.count() <= BROADCAST_KEYS:
-        repeated = F.broadcast(repeated)
+                .where(F.col("count") > 1).select(KEY, F.lit(True).alias("_repeated")))
     flagged = df.join(repeated, on=KEY, how="left")
     reason = (F.when(F.col(KEY).isNull(), F.lit("null SK_ID_CURR"))
               .when(F.col("_repeated"), F.lit("repeated SK_ID_CURR"))

@@ -38,8 +38,18 @@ def read_csv(spark: SparkSession, path: str, name: str, columns: Sequence[str] |
     text = (spark.read.option("header", True).option("inferSchema", False).option("mode", "PERMISSIVE")
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     types = {f.name: f.dataType for f in schema.fields}
-    return text.select(*[F.col(c).try_cast(types[c]).alias(c) if not isinstance(types[c], T.StringType)
-                         else F.col(c) for c in wanted])
+    return text.select(*[_typed(c, types[c]) for c in wanted])
+
+
+def _typed(column: str, kind: T.DataType) -> F.Column:
+    """The text of a CSV cell as its declared type, or NULL. Whole numbers may be
+    written with a decimal part of zeros, as pandas does for columns with gaps."""
+    if isinstance(kind, T.StringType):
+        return F.col(column)
+    if isinstance(kind, T.LongType):
+        number = F.col(column).try_cast("decimal(38,10)")
+        return F.when(number == F.floor(number), number).try_cast(kind).alias(column)
+    return F.col(column).try_cast(kind).alias(column)
 
 
 def read_raw(spark: SparkSession, tables_dir: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:

@@ -38,3 +38,11 @@ def test_csv_unreadable_number_becomes_null(spark):
     df = read_table(spark, folder, "installment_payments").orderBy(F.col("AMT_PAYMENT").asc_nulls_first())
     got = [(r.NUM_INSTALMENT_NUMBER, r.AMT_PAYMENT) for r in df.collect()]
     assert got == [(None, None), (2, 7.0)]
+
+
+def test_csv_whole_numbers_with_a_decimal_part(spark, tmp_path):
+    # Invented rows, written the way pandas writes a whole-number column with gaps.
+    (tmp_path / "bureau_credits.csv").write_text("SK_ID_CURR,SK_ID_BUREAU\n100002.0,5\n,6\n100003.5,7\nx,8\n")
+    from loanlens.sources.tables import read_csv
+    rows = read_csv(spark, f"{tmp_path}/bureau_credits.csv", "bureau_credits", ["SK_ID_CURR", "SK_ID_BUREAU"]).collect()
+    assert [tuple(r) for r in rows] == [(100002, 5), (None, 6), (None, 7), (None, 8)]
