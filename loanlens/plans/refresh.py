@@ -2,9 +2,9 @@
 
 State lives under one folder:
 
-* ``partials/<source>/v<n>/bucket=<b>``: per-applicant partials of each
+* ``partials/<source>/v<attempt>/bucket=<b>``: per-applicant partials of each
   history source, bucketed by a hash of SK_ID_CURR;
-* ``features/v<n>/bucket=<b>``: the attached history features per applicant;
+* ``features/v<attempt>/bucket=<b>``: the attached history features per applicant;
 * ``_versions/<n>``: a marker per committed version naming, for every
   bucket, the version folder that holds it, the bureau caps, the batch ids
   merged so far and the bucket count, fixed when the state is created.
@@ -20,6 +20,8 @@ partials rather than from history rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,6 +112,8 @@ def merge_batch(spark: SparkSession, state_dir: str, batch_id: str, applicant_ke
         return current
     n_buckets = current["buckets"]
     version = current["version"] + 1
+    # Each attempt writes folders of its own; only those named in a committed version count.
+    attempt = f"{version}-{uuid.uuid4().hex[:10]}"
     parts = {s: dict(current["parts"][s]) for s in PT.SOURCES}
     touched: set[int] = set()
     for source, batch in rows.items():
@@ -119,10 +123,10 @@ def merge_batch(spark: SparkSession, state_dir: str, batch_id: str, applicant_ke
             continue
         old = _read(spark, _paths(state_dir, f"partials/{source}", parts[source], hit))
         combined = new if old is None else new.unionByName(old.withColumn("bucket", bucket_of(n_buckets)))
-        folder = f"{state_dir}/partials/{source}/v{version}"
+        folder = f"{state_dir}/partials/{source}/v{attempt}"
         PT.merge(source, combined, ("bucket",)).write.partitionBy("bucket").parquet(folder)
         for b in _written_buckets(spark, folder):
-            parts[source][str(b)] = version
+            parts[source][str(b)] = attempt
         touched |= hit
         new.unpersist()
     caps = _caps(spark, state_dir, parts["bureau"])
@@ -132,7 +136,7 @@ def merge_batch(spark: SparkSession, state_dir: str, batch_id: str, applicant_ke
         touched |= {r["bucket"] for r in fresh.select(bucket_of(n_buckets).alias("bucket")).distinct().collect()}
     rebuild_all = stored_keys is None or caps != current["caps"]
     features = dict(current["features"])
-    folder = f"{state_dir}/features/v{version}"
+    folder = f"{state_dir}/features/v{attempt}"
     table = _features_for(spark, state_dir, applicant_keys, parts, caps, None if rebuild_all else touched, n_buckets)
     table.withColumn("bucket", bucket_of(n_buckets)).write.partitionBy("bucket").parquet(folder)
     if rebuild_all:
@@ -140,11 +144,12 @@ def merge_batch(spark: SparkSession, state_dir: str, batch_id: str, applicant_ke
     for b in (range(n_buckets) if rebuild_all else touched):
         features.pop(str(b), None)
     for b in _written_buckets(spark, folder):
-        features[str(b)] = version
+        features[str(b)] = attempt
     payload = {"version": version, "merged": current["merged"] + [batch_id], "parts": parts,
                "features": features, "caps": caps, "buckets": n_buckets}
     if not _commit(spark, state_dir, version, payload):
-        return current_version(spark, state_dir)
+        # Another merge took this version; this batch is merged into what that one left.
+        return merge_batch(spark, state_dir, batch_id, applicant_keys, rows)
     return payload
 
 

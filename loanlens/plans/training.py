@@ -28,7 +28,7 @@ from loanlens.storage import new_run_dir, path_exists, read_marker, storage_root
 
 KEY = "SK_ID_CURR"
 # Applicant rows per partition of the persisted training set.
-ROWS_PER_PARTITION = 1_000_000
+ROWS_PER_PARTITION = 50_000
 # Independent model fits run at once by the ablation and the parameter search.
 MAX_CONCURRENT_FITS = 6
 

@@ -3,8 +3,9 @@
 Each attempt of a micro-batch writes into its own new folder; a small commit
 marker per batch id, created only if absent, names the folder that counts.
 If a query stops mid-batch and Spark replays the batch after a restart, the
-replay either finds the marker (and writes nothing) or writes a fresh folder
-and commits it; folders without a marker are never read. Nothing is
+replay writes a fresh folder; it counts only if no earlier attempt was
+committed. A replay is always read to its end, as the state of a stateful query
+is saved only then. Folders without a marker are never read, and nothing is
 overwritten or deleted.
 """
 
@@ -15,15 +16,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.storage import list_names, path_exists, read_marker, write_marker
+from loanlens.storage import list_names, read_marker, write_marker
 
 
 def commit_batch(df: DataFrame, batch_id: int, output_dir: str, name: str = "rows") -> None:
     """Write one micro-batch's rows under ``output_dir`` and commit them once."""
     spark = df.sparkSession
     marker = f"{output_dir}/_commits/{name}-{batch_id:012d}"
-    if path_exists(spark, marker):
-        return
     target = f"{output_dir}/{name}/batch-{batch_id:012d}-{uuid.uuid4().hex[:10]}"
     df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.parquet(target)
     write_marker(spark, marker, {"path": target, "batch_id": batch_id})

@@ -49,8 +49,38 @@ def test_refresh_touching_some_buckets_keeps_the_rest(spark, data_root, monkeypa
     v0 = RF.merge_batch(spark, state, "initial", keys, first)
     v1 = RF.merge_batch(spark, state, "late-instalments", keys, {"installments": inst.where(late)})
     assert v1["caps"] == v0["caps"]
-    unchanged = [b for b, ver in v1["features"].items() if ver == v0["version"]]
+    unchanged = [b for b, ver in v1["features"].items() if ver == v0["features"].get(b)]
     assert unchanged, "a batch touching a few applicants should leave some buckets as they were"
     got = RF.stored_features(spark, state)
     want = H.attach_histories(spark, tables_dir)
     assert_same_rows(got.collect(), want.collect())
+
+
+def test_a_merge_stopped_before_its_marker_can_run_again(spark, data_root, monkeypatch):
+    tables_dir = os.path.join(data_root, "odd")
+    keys, rows = H.applicant_keys(spark, tables_dir), {"bureau": H.bureau_frame(spark, tables_dir)}
+    state, commit = tempfile.mkdtemp(prefix="refresh-"), RF._commit
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(RF, "_commit", stop)
+    try:
+        RF.merge_batch(spark, state, "b0", keys, rows)
+    except KeyboardInterrupt:
+        pass
+    assert RF.current_version(spark, state) is None
+
+    # Another merge of a different batch wins the race for the first version.
+    def lose(spark_, state_, version, payload):
+        monkeypatch.setattr(RF, "_commit", commit)
+        RF.merge_batch(spark, state, "other", keys, {"card": H.card_frame(spark, tables_dir)})
+        return commit(spark_, state_, version, payload)
+
+    monkeypatch.setattr(RF, "_commit", lose)
+    RF.merge_batch(spark, state, "b0", keys, rows)
+    assert sorted(RF.current_version(spark, state)["merged"]) == ["b0", "other"]
+    expected = tempfile.mkdtemp(prefix="refresh-")
+    RF.merge_batch(spark, expected, "all", keys, rows | {"card": H.card_frame(spark, tables_dir)})
+    assert_same_rows([tuple(r) for r in RF.stored_features(spark, state).collect()],
+                     [tuple(r) for r in RF.stored_features(spark, expected).collect()])
