@@ -26,19 +26,35 @@ from loanlens.storage import stored
 
 # Bounds of the sample that pivots are drawn from, and of their number.
 SAMPLE, MAX_PIVOTS = 4096, 256
-BLOCK = 1024
+BLOCK = 2048
 # Room for rounding in the distances that decide about guests; links are decided by cosine.
 ROUNDING = 1e-9
 
 
+def _may_link(distance: np.ndarray, home: np.ndarray, radius: np.ndarray, reach: float) -> np.ndarray:
+    """Which cells before its own a vector is a guest of, by its distances to all pivots."""
+    own = distance[np.arange(len(home)), home]
+    near = (distance <= radius + reach + ROUNDING) & (distance - own[:, None] <= 2 * reach + ROUNDING)
+    return near & (np.arange(distance.shape[1]) < home[:, None])
+
+
 def _draw_pivots(sample: np.ndarray, reach: float) -> np.ndarray:
-    """Vectors of the sample, each the farthest from those before, until all lie within reach."""
-    chosen = [0]
-    nearest = np.linalg.norm(sample - sample[0], axis=1)
+    """Vectors of the sample, each the farthest from those before. Their number is the
+    smallest power of two that needs about the fewest comparisons on the sample: many for
+    clustered vectors, few where all are equally far apart and most would be guests."""
+    chosen, nearest = [0], np.linalg.norm(sample - sample[0], axis=1)
     while len(chosen) < min(MAX_PIVOTS, len(sample)) and nearest.max() > reach:
         chosen.append(int(nearest.argmax()))
         nearest = np.minimum(nearest, np.linalg.norm(sample - sample[chosen[-1]], axis=1))
-    return sample[chosen]
+    distance = np.sqrt(np.maximum(0, 2 - 2 * sample @ sample[chosen].T))
+    costs = {}
+    for n in {1 << k for k in range(len(chosen).bit_length())} | {len(chosen)}:
+        home, far = distance[:, :n].argmin(axis=1), distance[:, :n].min(axis=1)
+        radius = np.array([far[home == k].max(initial=-9.0) for k in range(n)])
+        members = np.bincount(home, minlength=n)
+        guests = _may_link(distance[:, :n], home, radius, reach).sum(axis=0)
+        costs[n] = (members * (members / 2 + guests)).sum()
+    return sample[chosen[:min(n for n, cost in costs.items() if cost <= 1.1 * min(costs.values()))]]
 
 
 def similar_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding", *,
@@ -94,18 +110,15 @@ def similar_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column
             yield batch.append_column("cell", pa.array(cell)).append_column("far", pa.array(far))
 
     settled = stored(units.mapInArrow(settle, "id long, n long, v binary, cell long, far double"), "vectors")
-    radius = {(r["n"], r["cell"]): (r["far"], r["size"]) for r in settled.groupBy("n", "cell").agg(
-        F.max("far").alias("far"), F.count("*").alias("size")).collect()}
+    radius = {(r["n"], r["cell"]): r["far"] for r in settled.groupBy("n", "cell").agg(F.max("far").alias("far")).collect()}
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each vector as a member of its cell and as a guest of earlier cells it may have links in."""
         for batch in batches:
             for n, at, raw in by_length(batch):
                 d, home = distances(raw, centres(n)), batch.column("cell").to_numpy()[at]
-                own = d[np.arange(len(at)), home]
-                wide = np.array([radius.get((n, k), (-9.0, 0))[0] for k in range(d.shape[1])])
-                near = (d <= wide + reach + ROUNDING) & (d - own[:, None] <= 2 * reach + ROUNDING)
-                near &= np.arange(d.shape[1]) < home[:, None]
+                wide = np.array([radius.get((n, k), -9.0) for k in range(d.shape[1])])
+                near = _may_link(d, home, wide, reach)
                 near[np.arange(len(at)), home] = True
                 i, cell = np.nonzero(near)
                 yield pa.RecordBatch.from_arrays([
@@ -113,22 +126,25 @@ def similar_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column
                     batch.column("v").take(pa.array(at[i])), pa.array(cell != home[i])], names=["n", "cell", "id", "v", "guest"])
 
     spread_out = stored(settled.mapInArrow(spread, "n long, cell long, id long, v binary, guest boolean"), "vectors")
-    blocks = spread_out.groupBy("n", "cell").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    block = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    # Each block meets every block of its cell once: as the first or as the second of a pair.
-    dealt = spread_out.join(F.broadcast(blocks), ["n", "cell"]).withColumn("own", block).withColumn(
-        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
-        "n", "cell", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "own", "id", "v", "guest")
+    blocks = spread_out.groupBy("n", "cell").agg(
+        F.ceil(F.count_if(~F.col("guest")) / BLOCK).alias("member_blocks"),
+        F.ceil(F.count_if("guest") / BLOCK).alias("guest_blocks"))
+    # Members' blocks come first. Each meets all blocks of its cell once, guests' blocks meet members' only:
+    # two guests meet in a cell of their own.
+    block = F.when(F.col("guest"), F.col("member_blocks") + F.pmod(F.xxhash64("id"), F.col("guest_blocks"))).otherwise(
+        F.pmod(F.xxhash64("id"), F.col("member_blocks")))
+    last = F.when(F.col("guest"), F.col("member_blocks")).otherwise(F.col("member_blocks") + F.col("guest_blocks")) - 1
+    dealt = spread_out.join(F.broadcast(blocks.where("member_blocks > 0")), ["n", "cell"]).withColumn(
+        "own", block).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last))).select(
+        "n", "cell", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "own", "id", "v")
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         first = group["own"].to_numpy() == group["a"].iloc[0]
         alone = group["a"].iloc[0] == group["b"].iloc[0]
-        ids, guest = group["id"].to_numpy(), group["guest"].to_numpy()
+        ids = group["id"].to_numpy()
         x = np.frombuffer(b"".join(group["v"])).reshape(len(group), -1)
         left, right = np.flatnonzero(first), np.flatnonzero(first if alone else ~first)
         linked = x[left] @ x[right].T >= min_cosine
-        # Two guests meet in a cell of their own.
-        linked &= ~(guest[left][:, None] & guest[right])
         if alone:
             np.fill_diagonal(linked, False)
         total = np.concatenate([linked.sum(axis=1), [] if alone else linked.sum(axis=0)]).astype(np.int64)
@@ -149,12 +165,13 @@ def similar_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column
 def _smallest_reachable(left: np.ndarray, right: np.ndarray, linked: np.ndarray) -> np.ndarray:
     """For each vector of a pair of blocks, the smallest id it reaches by the pair's links."""
     ids, place = np.unique(np.concatenate([left, right]), return_inverse=True)
-    a, b = place[:len(left)], place[len(left):]
-    label, none = np.arange(len(ids)), len(ids)
+    i, j = np.nonzero(linked)
+    a, b = place[i], place[len(left) + j]
+    label = np.arange(len(ids))
     while True:
         new = label.copy()
-        np.minimum.at(new, a, np.where(linked, label[b], none).min(axis=1, initial=none))
-        np.minimum.at(new, b, np.where(linked, label[a][:, None], none).min(axis=0, initial=none))
+        np.minimum.at(new, a, label[b])
+        np.minimum.at(new, b, label[a])
         new = new[new]
         if (new == label).all():
             return ids[label[place]]
