@@ -2,7 +2,7 @@
 
 A vocabulary whose words never span white space encodes a text as the encodings
 of its words in a row. Each task therefore remembers the ids of the words it met
-and asks the library only for new ones.
+and asks the library only for new ones, many at a time with a mark between them.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from loanlens.llm.words import text_slices
 VOCABULARY_FILE = "word_bpe_49k.json"
 # Words a task remembers before it starts anew.
 REMEMBERED = 500_000
+# A control character that stands between words encoded together, and their number.
+MARK, TOGETHER = "\x01", 64
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -35,15 +37,33 @@ def text_encoder(path: str) -> Callable[[list[bytes]], list[bytes]]:
     tokenizer = Tokenizer.from_file(path)
     if tokenizer.get_vocab_size() > 1 << 16:
         raise ValueError(f"{path} has ids beyond two bytes")
+    mark = tokenizer.encode(MARK, add_special_tokens=False).ids
+    if len(mark) != 1:
+        raise ValueError(f"{path} has no id of its own for the mark between words")
     known: dict[bytes, bytes] = {}
 
+    def ids_of(texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u2") for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def learn(words: list[bytes]) -> None:
+        marked = [w for w in words if MARK.encode() in w]
+        for word, ids in zip(marked, ids_of([w.decode() for w in marked])):
+            known[word] = ids.tobytes()
+        plain = [w for w in words if w not in known]
+        if not plain:
+            return
+        between = f" {MARK} ".encode()
+        ids = np.concatenate(ids_of([
+            (between.join(plain[k:k + TOGETHER]) + between).decode() for k in range(0, len(plain), TOGETHER)]))
+        raw, begin = ids.tobytes(), 0
+        for word, end in zip(plain, (2 * np.flatnonzero(ids == mark[0])).tolist(), strict=True):
+            known[word], begin = raw[begin:end], end + 2
+
     def encode(texts: list[bytes]) -> list[bytes]:
         if len(known) > REMEMBERED:
             known.clear()
         split = [text.split() for text in texts]
-        new = list(set().union(*split).difference(known))
-        for word, ids in zip(new, tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-            known[word] = np.array(ids.ids, "<u2").tobytes()
+        learn(list(set().union(*split).difference(known)))
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
     return encode
