@@ -15,6 +15,7 @@
    shingle sets.
 5. Links join into components. Groups that still hold several components choose new
    centres from different components, until next to none of the pairs tried is a link.
+   No pair is tried in two rounds.
    In groups of two or three, all pairs are tried in the first round. In groups of
    thousands of texts that are just below the threshold, a link between two of them can
    be missed if no centre shows it.
@@ -208,7 +209,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         _with_digest(candidates, shingle_words).join(classes.select("id", "digest"), ["id", "digest"]).dropDuplicates(
             ["id"]).select("id", "text"), "near-duplicates")
 
-    links, labels, turn = None, None, 0
+    links, labels, tried, turn = None, None, None, 0
     while True:
         if labels is None:
             placed = members.withColumn("component", F.col("id"))
@@ -224,7 +225,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
             F.min_by("component", draw).alias("p1"), F.max_by("component", draw).alias("p2")).where("p1 <> p2")
         near = placed.join(centres, "key")
         pairs = near.where("component <> p1").select(F.col("id").alias("a"), F.col("c1").alias("b")).union(
-            near.where("component <> p2").select(F.col("id").alias("a"), F.col("c2").alias("b"))).distinct()
+            near.where("component <> p2 and id <> c1").select(F.col("id").alias("a"), F.col("c2").alias("b"))).distinct()
+        if tried is not None:
+            pairs = pairs.join(tried, ["a", "b"], "left_anti")
+        pairs = stored(pairs, "near-duplicates")
+        both = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        tried = both if tried is None else tried.union(both)
         plausible = stored(_plausible(pairs, classes, percent / 100 - SLACK), "near-duplicates")
         found = stored(_confirmed(plausible, texts, shingle_words, percent), "near-duplicates")
         n_found, n_tried = found.count(), plausible.count()
