@@ -13,12 +13,12 @@
 4. Pairs whose estimated similarity, corrected for registers that agree by
    chance, is clearly too low are put aside. The rest are decided on their full
    shingle sets.
-5. Links join into components. Groups that still hold several components choose new
-   centres from different components, until next to none of the pairs tried is a link.
-   No pair is tried in two rounds.
-   In groups of two or three, all pairs are tried in the first round. In groups of
-   thousands of texts that are just below the threshold, a link between two of them can
-   be missed if no centre shows it.
+5. Links join into components. A group that still holds several chooses new centres from
+   different components, as long as this joins many of its components at a time. In
+   groups of two or three, the first round tries all pairs.
+6. In the larger groups that are left with several components, all texts are compared
+   with those of other components, on their full shingle sets. The texts are dealt to
+   blocks, and a task compares two blocks, so no group has to fit one task.
 """
 
 from __future__ import annotations
@@ -41,8 +41,10 @@ MANTISSA_BITS = 10
 # An estimate from 160 registers has a standard error of 0.032 at a similarity of
 # 0.8; pairs are put aside only when they are six of these below the threshold.
 SLACK = 0.19
-# Rounds end when this share of the pairs tried, or less, are links.
-SPENT = 0.005
+# A group chooses new centres if the last ones left this share of its components or less.
+FRUITFUL = 0.8
+# Shingles of the texts in one block, on average.
+BLOCK_SHINGLES = 1 << 18
 
 _ORDERS = np.argsort(mix(np.arange(REGISTERS * REGISTERS, dtype=np.uint64)).reshape(REGISTERS, REGISTERS), axis=1)
 
@@ -176,6 +178,64 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> D
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(confirm, "a long, b long")
 
 
+def links_between(sets: list[np.ndarray], components: np.ndarray, first: np.ndarray, percent: int) -> list[tuple]:
+    """Links (i, j) that join the components of all similar sets, i among the `first` and
+    j among the others, or both anywhere if all are first."""
+    sizes, parts = np.array([len(s) for s in sets]), components.copy()
+    values, column = np.unique(np.concatenate(sets), return_inverse=True)
+    starts = np.cumsum([0, *sizes])
+    others = np.arange(len(sets)) if first.all() else np.flatnonzero(~first)
+    theirs = np.concatenate([column[starts[j]:starts[j + 1]] for j in others])
+    begins = np.cumsum([0, *sizes[others][:-1]])
+    held, found = np.zeros(len(values), np.int32), []
+    for i in np.flatnonzero(first):
+        near = (parts[others] != parts[i]) & (100 * np.minimum(sizes[others], sizes[i]) >= percent * np.maximum(
+            sizes[others], sizes[i]))
+        if not near.any():
+            continue
+        own = column[starts[i]:starts[i + 1]]
+        held[own] = 1
+        common = np.add.reduceat(held[theirs], begins)
+        held[own] = 0
+        for j in others[near & (100 * common >= percent * (sizes[i] + sizes[others] - common))]:
+            if parts[j] != parts[i]:
+                found.append((i, j))
+                parts[parts == parts[j]] = parts[i]
+    return found
+
+
+def _links_left(placed: DataFrame, classes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) that join the components which similar texts of one group still have."""
+    several = placed.groupBy("key").agg(
+        F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    rows = stored(placed.join(several.select("key", "n"), "key").select("key", "n", "id", "component"), "near-duplicates")
+    # A text's block is a part of the largest group it is in, so that texts with many common
+    # groups meet in few pairs of blocks.
+    homes = rows.groupBy("id", "component").agg(F.max(F.struct("n", "key"))["key"].alias("home")).join(
+        classes.select("id", "n_shingles"), "id")
+    parts = homes.groupBy("home").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("parts"))
+    blocks = stored(homes.join(parts, "home").select(
+        "id", "component", F.xxhash64("home", F.pmod(F.xxhash64("id"), "parts")).alias("block")), "near-duplicates")
+    dealt = rows.select("key", "id").join(blocks.select("id", "block"), "id")
+    met = dealt.groupBy("key").agg(F.collect_set("block").alias("met"))
+    meetings = dealt.join(met, "key").groupBy("id").agg(
+        F.array_distinct(F.flatten(F.collect_list("met"))).alias("met")).join(blocks, "id").select(
+        "id", "component", "block", F.explode("met").alias("other"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids, components, block, low = (table.column(k).to_numpy() for k in ("id", "component", "block", "low"))
+        sets = []
+        for chunk in table.column("text").chunks:
+            for _, some in text_slices(chunk):
+                words, _, _, bounds = hash_words(some)
+                sets += [np.unique(shingles(words[i:j], size)) for i, j in zip(bounds, bounds[1:])]
+        found = np.array(links_between(sets, components, block == low, percent), np.int64).reshape(-1, 2)
+        return pa.table({"a": ids[found[:, 0]], "b": ids[found[:, 1]]})
+
+    return meetings.select("id", "component", "block", F.least("block", "other").alias("low"), F.greatest(
+        "block", "other").alias("high")).join(texts, "id").groupBy("low", "high").applyInArrow(compare, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", *, shingle_words: int = 5,
                     percent: int = 80) -> DataFrame:
     """Groups of texts linked by a Jaccard similarity of `percent` / 100 or more.
@@ -199,8 +259,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
             F.first("bands").alias("bands")), "near-duplicates")
 
     keyed = classes.select("id", F.explode("bands").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high")
-    members = stored(keyed.join(shared.select("key"), "key"), "near-duplicates")
+    shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(keyed.join(shared, "key"), "near-duplicates")
     involved = members.select("id").distinct()
     candidates = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).join(
         involved, "id")
@@ -210,19 +270,19 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
             ["id"]).select("id", "text"), "near-duplicates")
 
     links, labels, tried, turn = None, None, None, 0
+    placed = members.select("key", "id", F.col("id").alias("before"), F.col("id").alias("component"))
     while True:
-        if labels is None:
-            placed = members.withColumn("component", F.col("id"))
-        else:
-            placed = members.join(labels, members["id"] == labels["node"], "left").select(
-                "key", "id", F.coalesce("component", "id").alias("component"))
         # All groups draw in one order, so that large ones with common members choose the
         # same centres, and the pairs of their bands coincide.
         draw = F.shiftleft(F.xxhash64("component", F.lit(turn)), 24) + F.pmod(
             F.xxhash64("id", F.lit(turn)), F.lit(1 << 24))
         centres = placed.groupBy("key").agg(
             F.min_by("id", draw).alias("c1"), F.max_by("id", draw).alias("c2"),
-            F.min_by("component", draw).alias("p1"), F.max_by("component", draw).alias("p2")).where("p1 <> p2")
+            F.min_by("component", draw).alias("p1"), F.max_by("component", draw).alias("p2"),
+            F.approx_count_distinct("before").alias("n_before"), F.approx_count_distinct("component").alias("n_now"),
+        ).where("p1 <> p2")
+        if turn:
+            centres = centres.where(F.col("n_now") <= FRUITFUL * F.col("n_before"))
         near = placed.join(centres, "key")
         pairs = near.where("component <> p1").select(F.col("id").alias("a"), F.col("c1").alias("b")).union(
             near.where("component <> p2 and id <> c1").select(F.col("id").alias("a"), F.col("c2").alias("b"))).distinct()
@@ -231,14 +291,21 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         pairs = stored(pairs, "near-duplicates")
         both = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
         tried = both if tried is None else tried.union(both)
-        plausible = stored(_plausible(pairs, classes, percent / 100 - SLACK), "near-duplicates")
+        plausible = _plausible(pairs, classes, percent / 100 - SLACK)
         found = stored(_confirmed(plausible, texts, shingle_words, percent), "near-duplicates")
-        n_found, n_tried = found.count(), plausible.count()
-        if n_found:
-            links = found if links is None else links.union(found)
-            labels, turn = connected_components(links), turn + 1
-        if n_found <= n_tried * SPENT:
+        if turn == 0:
+            placed = members.where("n > 3").select("key", "id", F.col("id").alias("component"))
+        if found.isEmpty():
             break
+        links = found if links is None else links.union(found)
+        labels, turn = connected_components(links), turn + 1
+        placed = stored(placed.select("key", "id", F.col("component").alias("before")).join(
+            labels.withColumnRenamed("node", "id"), "id", "left").select(
+            "key", "id", "before", F.coalesce("component", "before").alias("component")), "near-duplicates")
+
+    found = stored(_links_left(placed, classes, texts, shingle_words, percent), "near-duplicates")
+    if not found.isEmpty():
+        labels = connected_components(found if links is None else links.union(found))
 
     groups = classes.select("digest", F.col("id").alias("component_id"))
     if labels is not None:
