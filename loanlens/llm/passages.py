@@ -3,8 +3,10 @@
 1. Every text gives a subset of its word k-mers as seeds: the smallest hash of
    each window of neighbouring k-mers. Equal runs of words choose equal seeds.
 2. A seed's first text is the one with the smallest id. All others with that seed
-   are joined to it, so a passage in a million texts gives a million pairs.
-3. In each pair of texts with enough common seeds, matches on a diagonal form
+   are joined to it, so a passage in a million texts gives a million pairs. The same is
+   done with whole runs of as many words as a passage has at least: a passage's seeds may
+   have different first texts, or be too few, but a run's first text holds all of it.
+3. In each pair of texts with enough common seeds or a common run, matches on a diagonal form
    fragments, and a Fenwick tree chains fragments in order, gaps costing a share
    of their length.
 4. Chains are aligned word by word: their ends are extended as long as words
@@ -21,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.llm.words import hash_words, shingles, text_slices
+from loanlens.llm.words import hash_words, mix, shingles, text_slices
 from loanlens.storage import stored
 
 SEED_WORDS = 6
@@ -163,15 +165,38 @@ def shared_passages(a: np.ndarray, b: np.ndarray, min_words: int, min_identity:
     return found
 
 
-def _seeds(docs: DataFrame) -> DataFrame:
-    """Rows (seed, id): each text's distinct seeds."""
+def _runs(words: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of every run of `size` words, by doubling: few steps for long runs."""
+    if len(words) < size:
+        return words[:0]
+    power, width = words, 1
+    while 2 * width <= size:
+        power, width = mix(mix(power[:-width]) + power[width:]), 2 * width
+    # Two runs of that width, overlapping where needed, cover the whole one.
+    return mix(mix(power[:len(words) - size + 1]) + power[size - width:])
+
+
+def _first_texts(seeds: DataFrame) -> DataFrame:
+    """Rows (id, first_id, n): texts with n seeds whose first text is another one."""
+    firsts = seeds.groupBy("seed").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where(
+        "first_id <> last_id").select("seed", "first_id")
+    return seeds.join(firsts, "seed").where("id <> first_id").groupBy("id", "first_id").agg(F.count("*").alias("n"))
+
+
+def _seeds(docs: DataFrame, run_words: int | None = None) -> DataFrame:
+    """Rows (seed, id): each text's distinct seeds, or its distinct runs of `run_words` words."""
+
+    def distinct(words: np.ndarray) -> np.ndarray:
+        if run_words is None:
+            return np.unique(seed_positions(words)[0])
+        return np.unique(_runs(words, run_words))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for begin, texts in text_slices(batch.column(1)):
                 words, _, _, bounds = hash_words(texts)
-                seeds = [np.unique(seed_positions(words[i:j])[0]) for i, j in zip(bounds, bounds[1:])]
+                seeds = [distinct(words[i:j]) for i, j in zip(bounds, bounds[1:])]
                 owner = np.repeat(ids[begin:begin + len(texts)], [len(s) for s in seeds])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(seeds).view(np.int64)), pa.array(owner)], names=["seed", "id"])
@@ -202,11 +227,8 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     """
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where(
         "id is not null and text is not null")
-    seeds = _seeds(docs)
-    firsts = seeds.groupBy("seed").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where(
-        "first_id <> last_id").select("seed", "first_id")
-    pairs = stored(seeds.join(firsts, "seed").where("id <> first_id").groupBy("id", "first_id").agg(
-        F.count("*").alias("n")).where(F.col("n") >= MIN_SEEDS).select("id", "first_id"), "passages")
+    pairs = stored(_first_texts(_seeds(docs)).where(F.col("n") >= MIN_SEEDS).select("id", "first_id").union(
+        _first_texts(_seeds(docs, min_words)).select("id", "first_id")).distinct(), "passages")
     involved = pairs.select("id").union(pairs.select("first_id")).distinct()
     texts = stored(docs.join(involved, "id").groupBy("id").agg(
         F.max(F.struct(F.length("text").alias("n"), "text")).alias("t")).select("id", "t.text"), "passages")
