@@ -142,29 +142,50 @@ def _agreeing(a: np.ndarray, b: np.ndarray) -> int:
     return sum(m.size for m in SequenceMatcher(None, a.tolist(), b.tolist(), autojunk=False).get_matching_blocks())
 
 
-def shared_passages(a: np.ndarray, b: np.ndarray, min_words: int, min_identity: float) -> list[tuple]:
-    """Passages of word sequence a that b holds too: (begin, end, begin in b, end in b, identity)."""
+def _measured(a: np.ndarray, b: np.ndarray, part: np.ndarray, agreeing: list[int]) -> tuple:
+    """The passage around fragments of one chain, extended at both ends, with its identity.
+
+    `agreeing` has the agreeing words of the gap before each fragment."""
+    (x0, y0, _), (x1, y1) = part[0], part[-1][:2] + part[-1][2]
+    left, equal_left = _extend(a[:x0][::-1], b[:y0][::-1])
+    right, equal_right = _extend(a[x1:], b[y1:])
+    equal = equal_left + equal_right + sum(agreeing[1:]) + sum(
+        _agreeing(a[u:u + length], b[v:v + length]) for u, v, length in part)
+    begin, end, begin_b, end_b = (int(k) for k in (x0 - left, x1 + right, y0 - left, y1 + right))
+    return begin, end, begin_b, end_b, float(equal / max(end - begin, end_b - begin_b))
+
+
+def _chained_passages(a: np.ndarray, b: np.ndarray, min_words: int, min_identity: float) -> list[tuple]:
+    """The passages of all chains. A chain is split at gaps whose words don't agree: at as
+    many as leave a passage, beginning with all that an extension would not cross."""
     fragments = _fragments(a, b)
     found = []
     for chain in chain_fragments(fragments) if len(fragments) else []:
-        x0, y0, _ = fragments[chain[0]]
-        x1, y1 = fragments[chain[-1]][:2] + fragments[chain[-1]][2]
-        left, equal_left = _extend(a[:x0][::-1], b[:y0][::-1])
-        right, equal_right = _extend(a[x1:], b[y1:])
-        if x1 - x0 + left + right < min_words:
+        part = fragments[chain]
+        begin, end, *_ = _measured(a, b, part, [])
+        if end - begin < min_words:
             continue
-        equal, (x, y) = equal_left + equal_right, (x0, y0)
-        for i in chain:
-            u, v, length = fragments[i]
-            equal += _agreeing(a[x:u], b[y:v]) + _agreeing(a[u:u + length], b[v:v + length])
-            x, y = u + length, v + length
-        begin, end, begin_b, end_b = (int(k) for k in (x0 - left, x1 + right, y0 - left, y1 + right))
-        identity = equal / max(end - begin, end_b - begin_b)
-        if identity >= min_identity:
-            found.append((begin, end, begin_b, end_b, float(identity)))
+        agreeing, lost = [0], [0]
+        for (u, v, k), (x, y, _) in zip(part, part[1:]):
+            agreeing.append(_agreeing(a[u + k:x], b[v + k:y]))
+            lost.append(max(x - u - k, y - v - k) - agreeing[-1])
+        limit = MAX_DROP // 2
+        while True:
+            cuts = [0, *(i for i, n in enumerate(lost) if n > limit), len(part)]
+            passages = [_measured(a, b, part[i:j], agreeing[i:j]) for i, j in zip(cuts, cuts[1:])]
+            good = [p for p in passages if p[1] - p[0] >= min_words and p[4] >= min_identity]
+            if good or len(cuts) == 2:
+                break
+            limit *= 2
+        found += good
     return found
 
 
+def shared_passages(a: np.ndarray, b: np.ndarray, min_words: int, min_identity: float) -> list[tuple]:
+    """Passages of word sequence a that b holds too: (begin, end, begin in b, end in b, identity)."""
+    return _chained_passages(a, b, min_words, min_identity)
+
+
 def _runs(words: np.ndarray, size: int) -> np.ndarray:
     """Hashes of every run of `size` words, by doubling: few steps for long runs."""
     if len(words) < size:
