@@ -182,8 +182,17 @@ def _chained_passages(a: np.ndarray, b: np.ndarray, min_words: int, min_identity
 
 
 def shared_passages(a: np.ndarray, b: np.ndarray, min_words: int, min_identity: float) -> list[tuple]:
-    """Passages of word sequence a that b holds too: (begin, end, begin in b, end in b, identity)."""
-    return _chained_passages(a, b, min_words, min_identity)
+    """Passages of word sequence a that b holds too: (begin, end, begin in b, end in b, identity).
+
+    What is found is taken out of a, and the rest is matched again, so that a second copy
+    of the same passage is found as well."""
+    rest, found, open_words = a.copy(), [], np.ones(len(a), bool)
+    while open_words.sum() >= min_words and (more := _chained_passages(rest, b, min_words, min_identity)):
+        found += more
+        for begin, end, *_ in more:
+            rest[begin:end] = np.arange(begin, end)
+            open_words[begin:end] = False
+    return found
 
 
 def _runs(words: np.ndarray, size: int) -> np.ndarray:
