@@ -31,7 +31,9 @@ ao com da do dos em essa foi isso mas na nas nos não os pela pelo quem seu sua
 che da dal della delle di gli i ma nel nella non per più si sono tra è
 aan bij dat een het hij ik met naar niet om ook op te uit van voor wordt zijn
 """.split())
-HIDDEN = frozenset("head script style noscript template svg iframe object select textarea button".split())
+HIDDEN = frozenset("title script style noscript template svg iframe object select textarea button".split())
+# Hidden elements whose content is no markup: without an end tag, they reach to the end of the page.
+RAW = frozenset("title script style iframe textarea".split())
 BOILERPLATE = frozenset("nav footer aside form menu dialog".split())
 SECTIONS = frozenset("article main section body div td".split())
 BLOCKS = SECTIONS | BOILERPLATE | frozenset("""
@@ -88,8 +90,10 @@ def _blocks(html: str) -> Iterator[tuple[str, _Block]]:
             continue
         name = name.lower()
         if name in HIDDEN and not closing:
+            if name == "svg" and rest.rstrip().endswith("/"):
+                continue
             end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(html, at)
-            at = end.end() if end else len(html)
+            at = end.end() if end else len(html) if name in RAW else at
             continue
         if name == "br":
             add(" ")

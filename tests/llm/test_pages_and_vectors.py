@@ -23,6 +23,13 @@ def test_main_text_leaves_boilerplate_out():
     assert [main_text(x) for x in ("", "<", "<p", "<!-- open", "<script>x")] == [""] * 5
 
 
+def test_hidden_elements_without_end_tags():
+    # Invented pages that leave out end tags.
+    assert main_text(f"<head><title>t</title><body><article><p>{LONG}</article>") == LONG
+    assert main_text(f"<article><svg class='icon'/><p>{LONG}</p><svg><text>x</text></svg></article>") == LONG
+    assert main_text(f"<article><object data='x'><p>{LONG}</p></article>") == LONG
+
+
 def test_pages_keep_their_rows(spark):
     rows = [(1, "u", None, "x"), (1, "u", None, "x"), (None, None, f"<p>{LONG}", "y")]
     out = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string")).collect()
