@@ -206,27 +206,39 @@ def _runs(words: np.ndarray, size: int) -> np.ndarray:
     return mix(mix(power[:len(words) - size + 1]) + power[size - width:])
 
 
-def _first_texts(seeds: DataFrame) -> DataFrame:
-    """Rows (id, first_id, n): texts with n seeds whose first text is another one."""
+def _shared_runs(words: np.ndarray, shared: np.ndarray, size: int) -> np.ndarray:
+    """The distinct runs that another text may hold: all seeds chosen inside are `shared` ones."""
+    runs, inside = _runs(words, size), size - SEED_WORDS - WINDOW + 2
+    if inside > 0 and len(runs):
+        grams = shingles(words, SEED_WORDS)
+        alone = ~np.isin(np.lib.stride_tricks.sliding_window_view(grams, WINDOW).min(axis=1), shared)
+        count = np.concatenate([[0], np.cumsum(alone)])
+        runs = runs[count[inside:] == count[:-inside]]
+    return np.unique(runs)
+
+
+def _with_first(seeds: DataFrame) -> DataFrame:
+    """Rows (seed, id, first_id) of the seeds that several texts hold."""
     firsts = seeds.groupBy("seed").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where(
         "first_id <> last_id").select("seed", "first_id")
-    return seeds.join(firsts, "seed").where("id <> first_id").groupBy("id", "first_id").agg(F.count("*").alias("n"))
+    return seeds.join(firsts, "seed")
 
 
 def _seeds(docs: DataFrame, run_words: int | None = None) -> DataFrame:
-    """Rows (seed, id): each text's distinct seeds, or its distinct runs of `run_words` words."""
-
-    def distinct(words: np.ndarray) -> np.ndarray:
-        if run_words is None:
-            return np.unique(seed_positions(words)[0])
-        return np.unique(_runs(words, run_words))
+    """Rows (seed, id): each text's distinct seeds, or its runs of `run_words` words whose
+    seeds are all in the column `shared`."""
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for begin, texts in text_slices(batch.column(1)):
                 words, _, _, bounds = hash_words(texts)
-                seeds = [distinct(words[i:j]) for i, j in zip(bounds, bounds[1:])]
+                parts = [words[i:j] for i, j in zip(bounds, bounds[1:])]
+                if run_words is None:
+                    seeds = [np.unique(seed_positions(part)[0]) for part in parts]
+                else:
+                    seeds = [_shared_runs(part, batch.column(2)[begin + k].values.to_numpy().view(np.uint64), run_words)
+                             for k, part in enumerate(parts)]
                 owner = np.repeat(ids[begin:begin + len(texts)], [len(s) for s in seeds])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(seeds).view(np.int64)), pa.array(owner)], names=["seed", "id"])
@@ -257,8 +269,11 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     """
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where(
         "id is not null and text is not null")
-    pairs = stored(_first_texts(_seeds(docs)).where(F.col("n") >= MIN_SEEDS).select("id", "first_id").union(
-        _first_texts(_seeds(docs, min_words)).select("id", "first_id")).distinct(), "passages")
+    shared = stored(_with_first(_seeds(docs)), "passages")
+    runs = _seeds(docs.join(shared.groupBy("id").agg(F.collect_list("seed").alias("shared")), "id"), min_words)
+    pairs = stored(shared.where("id <> first_id").groupBy("id", "first_id").agg(F.count("*").alias("n")).where(
+        F.col("n") >= MIN_SEEDS).select("id", "first_id").union(
+        _with_first(runs).where("id <> first_id").select("id", "first_id")).distinct(), "passages")
     involved = pairs.select("id").union(pairs.select("first_id")).distinct()
     texts = stored(docs.join(involved, "id").groupBy("id").agg(
         F.max(F.struct(F.length("text").alias("n"), "text")).alias("t")).select("id", "t.text"), "passages")
