@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.llm.archives import read_archives, write_archives
@@ -11,10 +11,13 @@ from loanlens.llm.main_text import extract_main_text
 from loanlens.llm.mixing import cycled_weights, mix_sources
 from loanlens.llm.near_duplicates import near_duplicates
 from loanlens.llm.packing import pack_texts
+from loanlens.llm.passage_quality import score_quality
 from loanlens.llm.passages import repeated_passages
 from loanlens.llm.quality import quality_rules
+from loanlens.llm.search import ranked_search
 from loanlens.llm.token_files import read_token_files, write_token_files
 from loanlens.llm.vectors import similar_vectors
+from loanlens.llm.whitening import whiten_vectors
 from loanlens.storage import new_run_dir
 
 
@@ -64,10 +67,14 @@ def document_tokens_from_files(spark: SparkSession, tables_dir: str) -> DataFram
         F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def _held_out() -> Column:
+    """A fixed quarter of the documents, by id, that nothing is learned from."""
+    return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2, F.lit(False))
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's language, learned from three quarters of the labels; the rest is held out."""
-    docs = _read(spark, tables_dir, "documents")
-    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2, F.lit(False))
+    docs, held_out = _read(spark, tables_dir, "documents"), _held_out()
     return identify_languages(docs, ~held_out).withColumn("held_out", held_out).select(
         "doc_id", "held_out", "lang_pred", "score", "ambiguous")
 
@@ -87,3 +94,23 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = new_run_dir(spark, "archives")
     write_archives(_read(spark, tables_dir, "pages"), folder)
     return read_archives(spark, folder).drop("payload")
+
+
+def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is of good quality, learned from the labels of three quarters of them."""
+    good = _read(spark, tables_dir, "labels").where(~_held_out()).select("doc_id", (F.col("quality") == 1).alias("good"))
+    return score_quality(_read(spark, tables_dir, "documents"), good).select(
+        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by their words."""
+    return ranked_search(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding's whitened coordinates on the first 32 principal components, a row each."""
+    whitened = whiten_vectors(_read(spark, tables_dir, "embeddings"))
+    return whitened.select("*", F.posexplode("whitened").alias("place", "coordinate")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", F.col("coordinate").alias("whitened"),
+        F.get("explained", F.col("place")).alias("explained"), "identity_error")
