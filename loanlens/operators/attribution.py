@@ -1,8 +1,8 @@
 """Path-dependent tree Shapley attributions for boosted-tree models, over whole tables.
 
-MLlib has no contribution API, so attributions follow Lundberg, Erion and Lee,
-"Consistent Individualized Feature Attribution for Tree Ensembles" (2018),
-with each node's weighted training count as its cover and no background data.
+Attributions follow Lundberg, Erion and Lee, "Consistent Individualized Feature
+Attribution for Tree Ensembles" (2018), with each node's weighted training
+count as its cover and no background data.
 
 For a tree, the conditional expectation given a feature set S is a sum over
 leaves of ``value * prod_u (m_u if u in S else c_u)``, where for each feature
@@ -17,8 +17,7 @@ pattern per leaf is a few comparisons, and its attributions are table lookups
 summed per feature. The table is sized by the model (trees x 2^D x 2^D x D),
 never by the data, and is broadcast once.
 
-Values are in log-odds: MLlib's boosted trees predict ``sigmoid(2 * margin)``,
-so each leaf value is scaled by twice its tree weight.
+Values are in log-odds, as the leaf values are.
 """
 
 from __future__ import annotations
@@ -29,7 +28,6 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 @dataclass
@@ -69,28 +67,24 @@ def _leaf_pattern_table(values: np.ndarray, covers: np.ndarray, d: int) -> np.nd
     return out
 
 
-def leaf_tables(nodes: list, tree_weights: list[float], n_features: int, depth: int, scale: float = 2.0) -> LeafTables:
-    """Tabulate every leaf of the ensemble from its saved nodes.
-
-    ``nodes`` are rows (treeID, id, prediction, cover, left, right, feature,
-    threshold) and ``tree_weights`` the ensemble weights by tree id.
-    """
+def leaf_tables(nodes: list, n_features: int, depth: int) -> LeafTables:
+    """Tabulate every leaf of the ensemble from its nodes: rows (tree, id, value,
+    cover, left, right, feature, threshold)."""
     by_tree: dict[int, dict[int, tuple]] = {}
     for r in nodes:
         by_tree.setdefault(r[0], {})[r[1]] = r
     leaves = []  # (value, [(feature, lo, hi, cover_ratio)])
     base = 0.0
-    for tree_id, tree in by_tree.items():
+    for tree in by_tree.values():
         children = {c for r in tree.values() for c in (r[4], r[5]) if c >= 0}
         root = next(i for i in tree if i not in children)
-        weight = scale * tree_weights[tree_id]
         root_cover = tree[root][3]
         stack = [(root, {})]
         while stack:
             node_id, path = stack.pop()
             r = tree[node_id]
             if r[4] < 0:
-                value = weight * r[2]
+                value = r[2]
                 base += value * (r[3] / root_cover if root_cover > 0 else 0.0)
                 leaves.append((value, path))
                 continue
@@ -152,20 +146,6 @@ def attribute(x: np.ndarray, t: LeafTables, chunk: int = 32) -> np.ndarray:
     return out
 
 
-def saved_tree_nodes(spark: SparkSession, model_path: str) -> tuple[list, list[float]]:
-    """Node rows and tree weights of a saved boosted-tree model (bounded by the model's size)."""
-    data = spark.read.parquet(f"{model_path}/data")
-    nodes = data.select(
-        "treeID", "nodeData.id", "nodeData.prediction", F.get(F.col("nodeData.impurityStats"), 0).alias("cover"),
-        "nodeData.leftChild", "nodeData.rightChild", "nodeData.split.featureIndex",
-        F.get(F.col("nodeData.split.leftCategoriesOrThreshold"), 0).alias("threshold")).collect()
-    meta = spark.read.parquet(f"{model_path}/treesMetadata").collect()
-    weights = [0.0] * len(meta)
-    for r in meta:
-        weights[r[0]] = r[2]
-    return [tuple(r) for r in nodes], weights
-
-
 def share(spark: SparkSession, tables: LeafTables) -> Broadcast:
     """Broadcast leaf tables once, for reuse by every job that explains rows with them."""
     return spark.sparkContext.broadcast(tables)

@@ -41,8 +41,6 @@ ONE_HOT = ["NAME_TYPE_SUITE", "NAME_INCOME_TYPE", "NAME_EDUCATION_TYPE", "NAME_F
            "WEEKDAY_APPR_PROCESS_START", "HOUSETYPE_MODE", "WALLSMATERIAL_MODE"]
 # Text that stands for a missing category when categories are ranked.
 MISSING_LEVEL = "nan"
-# Category levels beyond this count per column are not inlined into the plan.
-MAX_INLINE_LEVELS = 20000
 
 
 def numeric_columns(df: DataFrame, exclude: Sequence[str] = (KEY, LABEL)) -> list[str]:
@@ -77,39 +75,40 @@ def exact_median_values(df: DataFrame, cols: Sequence[str], known_rows: int | No
     return {c: s.midpoint() for c, s in order_statistics(df, cols, 0.5, known_rows=known_rows).items()}
 
 
-def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """(c, v, cnt): counts of each present text value of each column, in one shuffle
-    with map-side combining."""
+def value_counts(df: DataFrame, cols: Sequence[str], sets: Sequence[Column]) -> DataFrame:
+    """(c, v, cnt): for each present text value of each column, its count in every set of
+    rows, in one shuffle with map-side combining."""
     items = [F.when(F.col(c).isNotNull(), F.struct(F.lit(i).alias("c"), F.col(c).alias("v")))
              for i, c in enumerate(cols)]
     present = F.filter(F.array(*items), lambda x: x.isNotNull())
-    return (df.select(F.explode(present).alias("e")).select("e.c", "e.v")
-            .groupBy("c", "v").agg(F.count(F.lit(1)).alias("cnt")))
+    counts = F.array(*[F.count_if(F.col("sets")[k]) for k in range(len(sets))])
+    return (df.select(F.array(*sets).alias("sets"), F.explode(present).alias("e")).select("e.c", "e.v", "sets")
+            .groupBy("c", "v").agg(counts.alias("cnt")))
 
 
-def modes_and_levels(df: DataFrame, cols: Sequence[str], level_cols: Sequence[str]) -> tuple[dict, dict]:
-    """Most frequent present value of each text column (a tie goes to the
-    smallest value in code-point order) and the sorted distinct present values
-    of the ``level_cols``. One histogram serves both."""
-    cols = list(cols)
+def modes_and_levels(df: DataFrame, cols: Sequence[str], level_cols: Sequence[str],
+                     sets: Sequence[Column] | None = None) -> list[tuple[dict, dict]]:
+    """For each set of rows (all of them by default): the most frequent present value of each text column (a tie
+    goes to the smallest value in code-point order) and the sorted distinct present
+    values of the ``level_cols``. One histogram serves all."""
+    cols, sets = list(cols), sets or [F.lit(True)]
     if not cols:
-        return {}, {}
-    counts = value_counts(df, cols).persist()
-    # One pass gives each column's mode and its number of levels.
-    best = counts.groupBy("c").agg(
-        F.min(F.struct((-F.col("cnt")).alias("neg"), F.col("v").alias("v"))).alias("m"),
-        F.count(F.lit(1)).alias("levels")).collect()
-    modes = {cols[r["c"]]: r["m"]["v"] for r in best}
-    wanted = [i for i, c in enumerate(cols) if c in set(level_cols)]
-    levels: dict[str, list[str]] = {c: [] for c in level_cols if c in cols}
+        return [({}, {}) for _ in sets]
+    counts = value_counts(df, cols, sets).persist()
+    count = lambda k: F.col("cnt")[k]
+    best = counts.groupBy("c").agg(F.array(*[
+        F.min(F.when(count(k) > 0, F.struct((-count(k)).alias("neg"), F.col("v").alias("v")))) for k in range(len(sets))
+    ]).alias("m")).collect()
+    wanted = {i: c for i, c in enumerate(cols) if c in set(level_cols)}
+    found = [({cols[r["c"]]: r["m"][k]["v"] for r in best if r["m"][k]}, {c: [] for c in wanted.values()})
+             for k in range(len(sets))]
     if wanted:
-        for r in best:
-            if r["c"] in wanted and r["levels"] > MAX_INLINE_LEVELS:
-                raise ValueError(f"{cols[r['c']]} has {r['levels']} levels; too many to encode as categories")
-        for r in counts.where(F.col("c").isin(wanted)).select("c", "v").collect():
-            levels[cols[r["c"]]].append(r["v"])
+        for r in counts.where(F.col("c").isin(list(wanted))).collect():
+            for k, n in enumerate(r["cnt"]):
+                if n:
+                    found[k][1][wanted[r["c"]]].append(r["v"])
     counts.unpersist()
-    return modes, {c: sorted(v) for c, v in levels.items()}
+    return [(modes, {c: sorted(v) for c, v in levels.items()}) for modes, levels in found]
 
 
 def category_levels(df: DataFrame, cols: Sequence[str], missing_as: str | None = None) -> dict[str, list[str]]:
@@ -120,8 +119,7 @@ def category_levels(df: DataFrame, cols: Sequence[str], missing_as: str | None =
         return {}
     src = df.select(*[(F.coalesce(F.col(c), F.lit(missing_as)) if missing_as is not None else F.col(c)).alias(c)
                       for c in cols])
-    _, levels = modes_and_levels(src, cols, cols)
-    return levels
+    return modes_and_levels(src, cols, cols)[0][1]
 
 
 def label_code(col: Column, levels: list[str], missing_as: str | None = None) -> Column:
@@ -133,9 +131,10 @@ def label_code(col: Column, levels: list[str], missing_as: str | None = None) ->
     return mapping[src]
 
 
-def dummy_columns(col: str, levels: list[str]) -> list[tuple[str, Column]]:
+def dummy_columns(col: str, levels: list[str], value: Column | None = None) -> list[tuple[str, Column]]:
     """(name, 0/1 expression) for every level but the first; missing gives 0."""
-    return [(f"{col}_{lv}", F.coalesce((F.col(col) == F.lit(lv)).cast("int"), F.lit(0))) for lv in levels[1:]]
+    value = F.col(col) if value is None else value
+    return [(f"{col}_{lv}", F.coalesce((value == F.lit(lv)).cast("int"), F.lit(0))) for lv in levels[1:]]
 
 
 def capped(col: Column, cap: float | None) -> Column:
@@ -144,6 +143,14 @@ def capped(col: Column, cap: float | None) -> Column:
     return F.when(col > F.lit(cap), F.lit(cap)).otherwise(col)
 
 
+@dataclass(frozen=True)
+class Encoding:
+    """Which text columns become ranks and which become 0/1 columns; absent ones are skipped."""
+
+    label: Sequence[str] = tuple(LABEL_ENCODED)
+    one_hot: Sequence[str] = tuple(ONE_HOT)
+
+
 @dataclass
 class CleaningStats:
     """Everything the cleaning steps learn from the applicant table."""
@@ -159,6 +166,8 @@ class CleaningStats:
     onehot_levels: dict[str, list[str]]
     numeric: list[str] = field(default_factory=list)
     strings: list[str] = field(default_factory=list)
+    # Order of the one-hot columns, as JSON objects don't keep theirs.
+    one_hot: list[str] = field(default_factory=list)
 
     def to_json(self) -> str:
         return json.dumps(asdict(self), sort_keys=True)
@@ -167,107 +176,109 @@ class CleaningStats:
     def from_json(text: str) -> CleaningStats:
         return CleaningStats(**json.loads(text))
 
+    def kept(self) -> list[str]:
+        return [c for c in self.input_columns if c not in self.dropped and c not in (KEY, LABEL)]
+
     # Column names of the cleaned table, in order, key and label excluded.
     def feature_names(self) -> list[str]:
-        kept = [c for c in self.input_columns if c not in self.dropped and c not in (KEY, LABEL)]
-        base = [c for c in kept if c not in ONE_HOT]
-        dummies = []
-        for c in ONE_HOT:
-            if c in kept:
-                dummies += [f"{c}_{lv}" for lv in self.onehot_levels.get(c, [])[1:]]
-        return base + ["age", "DAYS_EMPLOYED_ANOMALY", "EMPLOYED_YEARS"] + dummies
+        return [name for name, _ in cleaning_expressions(self)]
 
 
 def fit_cleaning(df: DataFrame, threshold: float = MISSING_THRESHOLD, cap_percentile: float = CAP_PERCENTILE,
-                 raw: DataFrame | None = None, known_rows: int | None = None) -> CleaningStats:
-    """Learn the cleaning statistics from an applicant table whose missing
-    markers are already NULL (``raw``, if given, is the same table before
-    normalisation and is used for the missing fractions)."""
-    profile = {r["column"]: r["null_fraction"] for r in null_profile(raw if raw is not None else df).collect()}
-    dropped = [c for c in df.columns if c not in (KEY, LABEL) and profile.get(c, 0.0) > threshold]
-    kept = df.drop(*dropped)
-    numeric = numeric_columns(kept)
-    strings = [c for c in string_columns(kept) if c not in (KEY, LABEL)]
-    medians = exact_median_values(kept, numeric, known_rows)
-    modes, levels = modes_and_levels(kept, strings, [c for c in LABEL_ENCODED + ONE_HOT if c in strings])
-    filled = kept.select(*[_fill(c, medians, modes, numeric, strings) for c in kept.columns])
-    caps_cols = [c for c in CAPPED_COLUMNS if c in numeric]
-    targets = {c: cap_percentile for c in caps_cols}
-    frame = filled.select(*caps_cols, *([] if "DAYS_EMPLOYED" not in numeric else [
-        F.when(F.col("DAYS_EMPLOYED") != EMPLOYMENT_SENTINEL, F.col("DAYS_EMPLOYED")).alias("_employed")]))
-    if "DAYS_EMPLOYED" in numeric:
-        targets["_employed"] = 0.5
-    stats = order_statistics(frame, list(targets), targets, known_rows=known_rows)
-    caps = {c: stats[c].linear() for c in caps_cols}
-    employment_median = stats["_employed"].midpoint() if "_employed" in stats else None
-    # Filling adds no new level (a mode is a present value), so the levels of the
-    # filled columns are the present values.
-    return CleaningStats(
-        input_columns=list(df.columns), dropped=dropped, null_fractions=profile, medians=medians, modes=modes,
-        caps=caps, employment_median=employment_median,
-        label_levels={c: levels[c] for c in LABEL_ENCODED if c in levels},
-        onehot_levels={c: levels[c] for c in ONE_HOT if c in levels},
-        numeric=numeric, strings=strings)
-
-
-def _fill(c: str, medians: dict, modes: dict, numeric: list[str], strings: list[str]) -> Column:
-    if c in numeric:
-        m = medians.get(c)
-        col = F.col(c).cast("double")
-        return (col if m is None else F.coalesce(col, F.lit(float(m)))).alias(c)
-    if c in strings:
-        m = modes.get(c)
-        return (F.col(c) if m is None else F.coalesce(F.col(c), F.lit(m))).alias(c)
-    return F.col(c)
-
-
-def cleaning_expressions(df: DataFrame, stats: CleaningStats) -> tuple[DataFrame, list[tuple[str, Column]]]:
-    """The filled frame and (feature name, DOUBLE expression) over it for
-    every cleaned feature, in ``stats.feature_names()`` order.
-
-    Names are kept apart from the frame: dummy names may differ only in case,
-    which Spark column names cannot.
+                 known_rows: int | None = None, encoding: Encoding = Encoding()) -> CleaningStats:
+    """Learn the cleaning statistics from an applicant table whose missing markers are already NULL."""
+    return fit_cleanings(df, [F.lit(True)], threshold, cap_percentile, known_rows, encoding)[0]
+
+
+def fit_cleanings(df: DataFrame, sets: Sequence[Column], threshold: float = MISSING_THRESHOLD,
+                  cap_percentile: float = CAP_PERCENTILE, known_rows: int | None = None,
+                  encoding: Encoding = Encoding()) -> list[CleaningStats]:
+    """The statistics of several sets of rows, which may overlap, such as all folds but one.
+
+    ``sets`` are conditions that are never NULL. Each pass over the table serves all sets: a
+    column counts for a set where its condition holds and is NULL elsewhere."""
+    columns = [c for c in df.columns if c not in (KEY, LABEL)]
+    numeric = numeric_columns(df)
+    encoded = [*encoding.label, *encoding.one_hot]
+    within = lambda k, value, name: F.when(sets[k], value).alias(f"{k}:{name}")
+    missing = df.agg(*[F.avg(within(k, F.col(c).isNull().cast("double"), c)).alias(f"{k}:{c}")
+                       for k in range(len(sets)) for c in df.columns]).first().asDict()
+    profiles = [{c: missing[f"{k}:{c}"] or 0.0 for c in df.columns} for k in range(len(sets))]
+    dropped = [[c for c in columns if profile[c] > threshold] for profile in profiles]
+    parts = [(k, c) for k in range(len(sets)) for c in numeric if c not in dropped[k]]
+    middle = exact_median_values(df.select(*[within(k, F.col(c), c) for k, c in parts]), [f"{k}:{c}" for k, c in parts],
+                                 known_rows)
+    strings = [c for c in string_columns(df) if c in columns]
+    texts = modes_and_levels(df, strings, [c for c in encoded if c in strings], sets)
+
+    values, targets = [], {}
+    for k in range(len(sets)):
+        fill = lambda c: _filled(F.col(c).cast("double"), middle.get(f"{k}:{c}"))
+        for c in CAPPED_COLUMNS:
+            if (k, c) in parts:
+                values.append(within(k, fill(c), c))
+                targets[f"{k}:{c}"] = cap_percentile
+        if (k, "DAYS_EMPLOYED") in parts:
+            employed = fill("DAYS_EMPLOYED")
+            values.append(within(k, F.when(employed != EMPLOYMENT_SENTINEL, employed), "DAYS_EMPLOYED"))
+            targets[f"{k}:DAYS_EMPLOYED"] = 0.5
+    ranks = order_statistics(df.select(*values), list(targets), targets, known_rows=known_rows)
+    out = []
+    for k in range(len(sets)):
+        kept = lambda names: [c for c in names if c in columns and c not in dropped[k]]
+        # Filling adds no new level (a mode is a present value), so the levels of the
+        # filled columns are the present values.
+        modes, levels = texts[k]
+        out.append(CleaningStats(
+            input_columns=list(df.columns), dropped=dropped[k], null_fractions=profiles[k],
+            medians={c: middle[f"{k}:{c}"] for c in kept(numeric)}, modes={c: modes.get(c) for c in kept(strings)},
+            caps={c: ranks[f"{k}:{c}"].linear() for c in CAPPED_COLUMNS if f"{k}:{c}" in ranks},
+            employment_median=ranks[f"{k}:DAYS_EMPLOYED"].midpoint() if f"{k}:DAYS_EMPLOYED" in ranks else None,
+            label_levels={c: levels[c] for c in kept(encoding.label) if c in levels},
+            onehot_levels={c: levels[c] for c in kept(encoding.one_hot) if c in levels},
+            numeric=kept(numeric), strings=kept(strings), one_hot=[c for c in kept(encoding.one_hot) if c in levels]))
+    return out
+
+
+def _filled(col: Column, value: float | str | None) -> Column:
+    return col if value is None else F.coalesce(col, F.lit(value))
+
+
+def cleaning_expressions(stats: CleaningStats) -> list[tuple[str, Column]]:
+    """(feature name, DOUBLE expression over the applicant's columns) for every cleaned feature.
+
+    Names are kept apart from the expressions: dummy names may differ only in case,
+    which Spark column names cannot. Text columns that are not encoded are no features.
     """
-    # Only the applicant columns seen when fitting are cleaned; any other
-    # columns of the frame (such as attached history features) pass through.
-    kept = [c for c in stats.input_columns if c not in stats.dropped and c in df.columns]
-    filled = df.select(*[_fill(c, stats.medians, stats.modes, stats.numeric, stats.strings) if c in kept
-                         else F.col(c) for c in df.columns])
     cols: dict[str, Column] = {}
-    for c in kept:
-        if c in (KEY, LABEL):
-            continue
-        v = F.col(c)
-        if c in CAPPED_COLUMNS:
-            v = capped(v, stats.caps.get(c))
-        cols[c] = v
-    days_birth = cols.get("DAYS_BIRTH", F.lit(None).cast("double"))
-    employed = cols.get("DAYS_EMPLOYED", F.lit(None).cast("double")).cast("double")
+    for c in stats.kept():
+        source = F.col(f"`{c}`")
+        if c in stats.numeric:
+            cols[c] = _filled(source.cast("double"), stats.medians.get(c))
+            if c in CAPPED_COLUMNS:
+                cols[c] = capped(cols[c], stats.caps.get(c))
+        elif c in stats.label_levels or c in stats.onehot_levels:
+            cols[c] = _filled(source, stats.modes.get(c))
+    nothing = F.lit(None).cast("double")
+    employed = cols.get("DAYS_EMPLOYED", nothing)
     sentinel = employed == F.lit(float(EMPLOYMENT_SENTINEL))
-    anomaly = F.coalesce(sentinel.cast("int"), F.lit(0))
     repaired = employed if stats.employment_median is None else F.when(
         sentinel, F.lit(stats.employment_median)).otherwise(employed)
     if "DAYS_EMPLOYED" in cols:
         cols["DAYS_EMPLOYED"] = repaired
+    dummies = []
+    for c in stats.one_hot:
+        dummies += [(name, expr.cast("double")) for name, expr in dummy_columns(c, stats.onehot_levels[c], cols[c])]
     for c, levels in stats.label_levels.items():
-        if c in cols:
-            # A level unseen when fitting gets the next free code.
-            cols[c] = F.coalesce(label_code(cols[c], levels), F.lit(len(levels)).cast("bigint"))
-    out: list[tuple[str, Column]] = []
-    for c in kept:
-        if c in (KEY, LABEL) or c in ONE_HOT:
-            continue
-        out.append((c, cols[c].cast("double")))
-    out += [("age", years_from_days(days_birth)), ("DAYS_EMPLOYED_ANOMALY", anomaly.cast("double")),
-            ("EMPLOYED_YEARS", years_from_days(repaired))]
-    for c in ONE_HOT:
-        if c in kept:
-            out += [(name, expr.cast("double")) for name, expr in dummy_columns(c, stats.onehot_levels.get(c, []))]
-    return filled, out
+        # A level unseen when fitting gets the next free code.
+        cols[c] = F.coalesce(label_code(cols[c], levels), F.lit(len(levels)).cast("bigint"))
+    return [*[(c, expr.cast("double")) for c, expr in cols.items() if c not in stats.one_hot],
+            ("age", years_from_days(cols.get("DAYS_BIRTH", nothing))),
+            ("DAYS_EMPLOYED_ANOMALY", F.coalesce(sentinel.cast("int"), F.lit(0)).cast("double")),
+            ("EMPLOYED_YEARS", years_from_days(repaired)), *dummies]
 
 
 def apply_cleaning(df: DataFrame, stats: CleaningStats) -> DataFrame:
     """Key, label and ``features``: the cleaned values as one DOUBLE array in
     ``stats.feature_names()`` order, computed in one projection."""
-    filled, exprs = cleaning_expressions(df, stats)
-    return filled.select(KEY, LABEL, F.array(*[e for _, e in exprs]).alias("features"))
+    return df.select(KEY, LABEL, F.array(*[e for _, e in cleaning_expressions(stats)]).alias("features"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from loanlens.functions.columns import ratio_or_null, years_from_days
 from loanlens.operators import cleaning as C
 from loanlens.operators.quantiles import order_statistics, sketch_quantiles
+from loanlens.sources import ingest
 from loanlens.sources.tables import read_raw, read_table
 from loanlens.storage import new_run_dir
 
@@ -81,7 +82,7 @@ def impute_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
     (smallest in code-point order on a tie)."""
     df = _applicants(spark, tables_dir)
     strings = [c for c in C.string_columns(df)]
-    modes, _ = C.modes_and_levels(df, strings, [])
+    modes, _ = C.modes_and_levels(df, strings, [])[0]
     return df.select(*[(F.coalesce(F.col(c), F.lit(modes[c])) if modes.get(c) is not None else F.col(c)).alias(c)
                        for c in df.columns])
 
@@ -163,10 +164,6 @@ def applicant_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
     return df.select(KEY, *ratio_columns())
 
 
-RATIO_FEATURES = ["CREDIT_INCOME_RATIO", "ANNUITY_INCOME_RATIO", "CREDIT_TERM", "DAYS_EMPLOYED_RATIO",
-                  "AGE_INCOME_RATIO"]
-
-
 def ratio_columns():
     """The five ratios; NULL on a missing operand or a zero denominator."""
     c = F.col
@@ -180,21 +177,15 @@ def ratio_columns():
 
 
 def accepted_applicants(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from loanlens.sources.ingest import accepted_applicants as accept
-
-    return accept(_applicants(spark, tables_dir))
+    """Applicants with a usable key and label, every column of the table included."""
+    return ingest.accepted_applicants(read_table(spark, tables_dir, "applicants", undeclared=True))
 
 
-def fit_applicant_cleaning(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, C.CleaningStats]:
+def fit_applicant_cleaning(spark: SparkSession, tables_dir: str,
+                           encoding: C.Encoding = C.Encoding()) -> tuple[DataFrame, C.CleaningStats]:
     """Accepted applicants and the cleaning statistics fitted on all of them."""
-    from loanlens.sources.ingest import accepted_applicants as accept
-    from loanlens.sources.missing import normalize_missing
-
-    # Accept once on the stored values; the typed frame is a projection of it.
-    raw = accept(read_raw(spark, tables_dir, "applicants")).persist()
-    rows = raw.count()
-    df = normalize_missing(raw)
-    return df, C.fit_cleaning(df, raw=raw, known_rows=rows)
+    df = accepted_applicants(spark, tables_dir).persist()
+    return df, C.fit_cleaning(df, known_rows=df.count(), encoding=encoding)
 
 
 def preprocess_applicants(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,17 +12,17 @@ the joins, which reuse the roll-ups' partitioning.
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.functions.columns import ratio_or_null
 from loanlens.operators import cleaning as C
+from loanlens.operators import partials as PT
 from loanlens.operators import profiles as P
+from loanlens.operators.stages import ApplicantFeaturesModel, without_nulls
 from loanlens.plans import histories as H
-from loanlens.plans.applicants import RATIO_FEATURES, fit_applicant_cleaning
+from loanlens.plans.applicants import accepted_applicants, fit_applicant_cleaning
 from loanlens.sources.schemas import HISTORY_TABLES
 from loanlens.sources.tables import csv_path, table_path
 from loanlens.storage import fingerprint, new_run_dir, path_exists, read_marker, storage_root, write_marker
@@ -34,46 +34,34 @@ LABEL = C.LABEL
 @dataclass
 class FeatureTable:
     """A built feature table: rows, feature names in array order, and the
-    cleaning statistics it was built with."""
+    fitted stage that made them."""
 
     rows: DataFrame
     names: list[str]
-    stats: C.CleaningStats
+    model: ApplicantFeaturesModel
     path: str | None = None
 
 
-def feature_rows(applicants: DataFrame, stats: C.CleaningStats, profiles: list[DataFrame]) -> tuple[DataFrame, list[str]]:
-    """(SK_ID_CURR, TARGET, features) and the feature names.
-
-    Applicant features are cleaned with ``stats``; the five ratios use the
-    cleaned amounts, age and tenure (NULL on a zero denominator); history
-    features are 0 where the applicant has no rows.
-    """
-    joined = P.attach_histories(applicants, profiles)
-    filled, exprs = C.cleaning_expressions(joined, stats)
-    by_name = dict(exprs)
-    ratio_inputs = {n: by_name.get(n, F.lit(None).cast("double"))
-                    for n in ("AMT_CREDIT", "AMT_INCOME_TOTAL", "AMT_ANNUITY", "age", "EMPLOYED_YEARS")}
-    ratios = [
-        ratio_or_null(ratio_inputs["AMT_CREDIT"], ratio_inputs["AMT_INCOME_TOTAL"]),
-        ratio_or_null(ratio_inputs["AMT_ANNUITY"], ratio_inputs["AMT_INCOME_TOTAL"]),
-        ratio_or_null(ratio_inputs["AMT_CREDIT"], ratio_inputs["AMT_ANNUITY"]),
-        ratio_or_null(ratio_inputs["EMPLOYED_YEARS"], ratio_inputs["age"]),
-        ratio_or_null(ratio_inputs["age"], ratio_inputs["AMT_INCOME_TOTAL"]),
-    ]
-    history = [F.col(c).cast("double") for c in P.HISTORY_FEATURES]
-    names = [n for n, _ in exprs] + RATIO_FEATURES + P.HISTORY_FEATURES
-    if len(set(names)) != len(names):
-        raise ValueError("feature names are not unique")
-    vector = F.array(*[e for _, e in exprs], *ratios, *history)
-    return filled.select(KEY, LABEL, vector.alias("features")), names
-
-
-def build_features(spark: SparkSession, tables_dir: str) -> FeatureTable:
+def uncapped_profiles(spark: SparkSession, tables_dir: str) -> tuple[list[DataFrame], DataFrame]:
+    """The five roll-ups, days overdue not yet capped, and the bureau applicants' raw totals
+    that the caps are learned from."""
+    bureau = PT.partials("bureau", H.bureau_frame(spark, tables_dir)).persist()
+    rest = [H.previous_profile, H.installment_profile, H.pos_cash_profile, H.card_profile]
+    return [PT.finish("bureau", bureau), *[f(spark, tables_dir) for f in rest]], PT.bureau_raw_totals(bureau)
+
+
+def applicant_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted applicants with all their columns and uncapped history features, as the model's stages take them."""
+    return P.attach_histories(accepted_applicants(spark, tables_dir), uncapped_profiles(spark, tables_dir)[0])
+
+
+def build_features(spark: SparkSession, tables_dir: str, encoding: C.Encoding = C.Encoding()) -> FeatureTable:
     """Fit the cleaning on all accepted applicants and build the feature rows (lazy)."""
-    applicants, stats = fit_applicant_cleaning(spark, tables_dir)
-    rows, names = feature_rows(applicants, stats, H.all_profiles(spark, tables_dir))
-    return FeatureTable(rows, names, stats)
+    applicants, stats = fit_applicant_cleaning(spark, tables_dir, encoding)
+    profiles, totals = uncapped_profiles(spark, tables_dir)
+    model = ApplicantFeaturesModel.of(stats, P.overdue_caps(totals, known_rows=totals.count()))
+    rows = model.transform(P.attach_histories(applicants, profiles)).select(KEY, LABEL, "features")
+    return FeatureTable(rows, model.names(), model)
 
 
 def write_feature_table(spark: SparkSession, table: FeatureTable, folder: str) -> FeatureTable:
@@ -81,15 +69,14 @@ def write_feature_table(spark: SparkSession, table: FeatureTable, folder: str) -
     ``_COMPLETE`` is written last, so a half-written folder is never used."""
     table.rows.write.parquet(f"{folder}/rows")
     write_manifest(spark, table.names, f"{folder}/manifest")
-    write_marker(spark, f"{folder}/stats.json", json.loads(table.stats.to_json()))
+    table.model.save(f"{folder}/model")
     write_marker(spark, f"{folder}/_COMPLETE", {"features": len(table.names)})
     return load_feature_table(spark, folder)
 
 
 def load_feature_table(spark: SparkSession, folder: str) -> FeatureTable:
-    stats = C.CleaningStats(**read_marker(spark, f"{folder}/stats.json"))
     names = [r["feature"] for r in read_manifest(spark, f"{folder}/manifest").orderBy("position").collect()]
-    return FeatureTable(spark.read.parquet(f"{folder}/rows"), names, stats, folder)
+    return FeatureTable(spark.read.parquet(f"{folder}/rows"), names, ApplicantFeaturesModel.load(f"{folder}/model"), folder)
 
 
 def input_fingerprint(spark: SparkSession, tables_dir: str) -> str:
@@ -128,10 +115,10 @@ def long_features(rows: DataFrame, names: list[str], keep: list[str]) -> DataFra
             .select(*keep, F.element_at(name_array, F.col("pos") + 1).alias("feature"), "value"))
 
 
-def build_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def build_feature_table(spark: SparkSession, tables_dir: str, encoding: C.Encoding = C.Encoding()) -> DataFrame:
     """From the six raw tables to one training row per applicant, stored; returned as
-    (SK_ID_CURR, TARGET, feature, value) rows."""
-    table = write_feature_table(spark, build_features(spark, tables_dir), new_run_dir(spark, "features", "built"))
+    (SK_ID_CURR, TARGET, feature, value) rows. ``encoding`` names the text columns to encode."""
+    table = write_feature_table(spark, build_features(spark, tables_dir, encoding), new_run_dir(spark, "features", "built"))
     return long_features(table.rows, table.names, [KEY, LABEL])
 
 
@@ -149,8 +136,7 @@ def manifest_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def assembled(rows: DataFrame) -> DataFrame:
     """(SK_ID_CURR, features with NULL as 0, label)."""
-    filled = F.transform("features", lambda x: F.coalesce(x, F.lit(0.0)))
-    return rows.select(KEY, filled.alias("features"), F.col(LABEL).alias("label"))
+    return rows.select(KEY, without_nulls().alias("features"), F.col(LABEL).alias("label"))
 
 
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:

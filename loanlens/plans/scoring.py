@@ -3,7 +3,7 @@
 The model, its manifest and the leaf tables for explanations are loaded once
 per job; each request row is then validated, aligned onto the manifest,
 scored, labelled and explained by narrow, per-row steps (a JVM projection,
-the model's transform and one Arrow batch function), so a batch and a stream
+and two Arrow batch functions), so a batch and a stream
 run the same plan with no shuffle.
 """
 
@@ -12,15 +12,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.broadcast import Broadcast
-from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.operators import attribution as A
 from loanlens.operators import requests as R
+from loanlens.operators.boosting import Trees, probability
 from loanlens.operators.importance import reasons_array
-from loanlens.plans.training import DEFAULT_SETTINGS, TreeSettings, saved_scoring_model, tables_for
+from loanlens.plans.training import DEFAULT_SETTINGS, TreeSettings, saved_scoring_model
 from loanlens.sources.tables import read_table
 from loanlens.storage import new_run_dir
 
@@ -31,7 +30,7 @@ SCORED_COLUMNS = ["request_id", "received_at", "probability", "risk_label", "mes
 class ScoringModel:
     """A loaded model with its manifest and its leaf tables, broadcast once."""
 
-    model: GBTClassificationModel
+    model: Trees
     names: list[str]
     tables: Broadcast
 
@@ -39,18 +38,14 @@ class ScoringModel:
 def load_scoring_model(spark: SparkSession, tables_dir: str, settings: TreeSettings = DEFAULT_SETTINGS) -> ScoringModel:
     """The saved final model of these inputs with its manifest and leaf tables."""
     saved = saved_scoring_model(spark, tables_dir, settings)
-    path = f"{saved['run']}/model"
-    names = saved["features"]
-    return ScoringModel(GBTClassificationModel.load(path), names,
-                        A.share(spark, tables_for(spark, path, len(names), settings.max_depth)))
+    trees, names = Trees.load(spark, f"{saved['run']}/model"), saved["features"]
+    return ScoringModel(trees, names, A.share(spark, A.leaf_tables(trees.nodes(), len(names), trees.depth)))
 
 
 def score_requests(valid: DataFrame, scoring: ScoringModel) -> DataFrame:
     """Probability, label, message and top-ten reasons of each valid request row."""
     rows = valid.select("request_id", "received_at", R.feature_vector(scoring.names).alias("features"))
-    with_prob = (scoring.model.transform(rows.withColumn("vec", array_to_vector("features")))
-                 .select("request_id", "received_at", "features",
-                         vector_to_array("probability")[1].alias("probability")))
+    with_prob = rows.withColumn("probability", probability(scoring.model))
     joined = A.attribution_arrays(with_prob, scoring.tables, key=["request_id", "received_at", "probability"])
     p = F.col("probability")
     return joined.select("request_id", "received_at", p.alias("probability"), R.risk_label(p).alias("risk_label"),

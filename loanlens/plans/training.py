@@ -1,7 +1,7 @@
 """Training, scoring and explaining the default model.
 
-The learner is MLlib's gradient-boosted trees with the lending model's
-settings. Training data come from the stored feature table; the split is the
+The learner is the histogram-based one of ``operators/boosting.py`` with the
+lending model's settings. Training data come from the stored feature table; the split is the
 seeded stratified split; weights come from the class weight. Each fitted
 model is saved under the storage root keyed by its inputs, settings and
 feature set, so every job that needs the same model fits it once.
@@ -12,45 +12,35 @@ from __future__ import annotations
 import hashlib
 import json
 import math
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, replace
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.operators import attribution as A
 from loanlens.operators import metrics as M
+from loanlens.operators.boosting import Trees, TreeSettings, fit_trees, probability
 from loanlens.operators.importance import feature_importance, weak_features
 from loanlens.operators.split import POSITIVE_WEIGHT, SEED, class_weight, stratified_split
-from loanlens.plans.features import FeatureTable, assembled, input_fingerprint, stored_features, write_manifest
+from loanlens.operators.stages import DefaultRiskModel
+from loanlens.plans.features import (
+    FeatureTable,
+    applicant_rows,
+    assembled,
+    input_fingerprint,
+    stored_features,
+    write_manifest,
+)
 from loanlens.storage import new_run_dir, path_exists, read_marker, storage_root, write_marker
 
 KEY = "SK_ID_CURR"
-# Applicant rows per partition of the persisted training set.
-ROWS_PER_PARTITION = 50_000
 # Independent model fits run at once by the ablation and the parameter search.
 MAX_CONCURRENT_FITS = 6
 
 
-@dataclass(frozen=True)
-class TreeSettings:
-    """Boosted-tree settings of the default model."""
-
-    n_trees: int = 650
-    max_depth: int = 5
-    learning_rate: float = 0.042087176574120796
-    subsample: float = 0.8263347355600547
-    colsample: float = 0.7603338269876135
-    min_child_weight: float = 20.0
-    positive_weight: float = POSITIVE_WEIGHT
-    seed: int = SEED
-    max_bins: int = 32
-
-    def key(self) -> str:
-        return hashlib.sha1(json.dumps(asdict(self), sort_keys=True).encode()).hexdigest()[:12]
-
-
 DEFAULT_SETTINGS = TreeSettings()
 
 
@@ -71,9 +61,7 @@ def training_data(spark: SparkSession, tables_dir: str, positive_weight: float =
     split = stratified_split(table.rows.select(KEY, "TARGET"))
     joined = rows.join(split.select(KEY, "is_test"), KEY).withColumn(
         "weight", class_weight(F.col("label"), positive_weight))
-    n = joined.count()
-    parts = max(1, math.ceil(n / ROWS_PER_PARTITION))
-    joined = joined.repartition(parts, KEY).persist()
+    joined = joined.persist()
     train = joined.where(~F.col("is_test")).drop("is_test")
     test = joined.where(F.col("is_test")).drop("is_test")
     return TrainingData(train, test, table.names, table, input_fingerprint(spark, tables_dir))
@@ -90,22 +78,8 @@ def _vectors(df: DataFrame) -> DataFrame:
     return df.withColumn("vec", array_to_vector("features")).withColumn("label_d", F.col("label").cast("double"))
 
 
-def fit_trees(train: DataFrame, settings: TreeSettings = DEFAULT_SETTINGS) -> GBTClassificationModel:
-    """Fit the class-weighted boosted trees on (features, label, weight) rows."""
-    total_weight = train.agg(F.sum("weight")).first()[0] or 1.0
-    # Minimum child weight bounds a Hessian sum p(1 - p) w <= w / 4, so a
-    # child needs at least 4x that much sample weight.
-    min_fraction = min(0.49, 4.0 * settings.min_child_weight / total_weight)
-    gbt = GBTClassifier(featuresCol="vec", labelCol="label_d", weightCol="weight", maxIter=settings.n_trees,
-                        maxDepth=settings.max_depth, stepSize=settings.learning_rate,
-                        subsamplingRate=settings.subsample, featureSubsetStrategy=str(settings.colsample),
-                        minWeightFractionPerNode=min_fraction, seed=settings.seed, maxBins=settings.max_bins,
-                        checkpointInterval=10)
-    return gbt.fit(_vectors(train))
-
-
 def stored_model(spark: SparkSession, data: TrainingData, features: list[str],
-                 settings: TreeSettings = DEFAULT_SETTINGS) -> tuple[GBTClassificationModel, str]:
+                 settings: TreeSettings = DEFAULT_SETTINGS) -> tuple[Trees, str]:
     """The model for these inputs, settings and features: loaded when saved
     before, else fitted and saved. Returns the model and its folder."""
     fkey = hashlib.sha1("\x00".join(features).encode()).hexdigest()[:12]
@@ -113,20 +87,19 @@ def stored_model(spark: SparkSession, data: TrainingData, features: list[str],
     marker = f"{folder}/_COMPLETE"
     if path_exists(spark, marker):
         path = read_marker(spark, marker)["model"]
-        return GBTClassificationModel.load(path), path
+        return Trees.load(spark, path), path
     train = select_features(data.train, data.names, features)
     model = fit_trees(train, settings)
     path = f"{folder}-fit-{new_run_dir(spark).rsplit('/', 1)[-1]}"
-    model.write().save(path)
+    model.save(spark, path)
     if not write_marker(spark, marker, {"model": path, "features": features}):
         path = read_marker(spark, marker)["model"]
-    return GBTClassificationModel.load(path), path
+    return Trees.load(spark, path), path
 
 
-def scored(model: GBTClassificationModel, rows: DataFrame) -> DataFrame:
+def scored(model: Trees, rows: DataFrame) -> DataFrame:
     """(SK_ID_CURR, label, probability of default) for rows of (key, features, label)."""
-    out = model.transform(_vectors(rows))
-    return out.select(KEY, "label", vector_to_array("probability")[1].alias("probability"))
+    return rows.select(KEY, "label", probability(model).alias("probability"))
 
 
 def base_model(spark: SparkSession, tables_dir: str, settings: TreeSettings = DEFAULT_SETTINGS):
@@ -138,7 +111,7 @@ def base_model(spark: SparkSession, tables_dir: str, settings: TreeSettings = DE
 def train_boosted_trees(spark: SparkSession, tables_dir: str, settings: TreeSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Fit (or reuse) the default model; one row per tree: (tree, depth, leaves)."""
     _, model, _ = base_model(spark, tables_dir, settings)
-    rows = [(i, t.depth, (t.numNodes + 1) // 2) for i, t in enumerate(model.trees)]
+    rows = [(i, depth, leaves) for i, (depth, leaves) in enumerate(model.shapes())]
     return spark.createDataFrame(rows, "tree bigint, depth bigint, leaves bigint")
 
 
@@ -148,11 +121,6 @@ def predict_probability(spark: SparkSession, tables_dir: str, settings: TreeSett
     return scored(model, data.test)
 
 
-def tables_for(spark: SparkSession, model_path: str, n_features: int, depth: int) -> A.LeafTables:
-    nodes, weights = A.saved_tree_nodes(spark, model_path)
-    return A.leaf_tables(nodes, weights, n_features, depth)
-
-
 def attributions_long(arrays: DataFrame, names: list[str], base: float) -> DataFrame:
     name_array = F.array(*[F.lit(n) for n in names])
     return (arrays.select(KEY, F.posexplode("attributions").alias("pos", "attribution"))
@@ -162,8 +130,8 @@ def attributions_long(arrays: DataFrame, names: list[str], base: float) -> DataF
 
 def tree_attributions(spark: SparkSession, tables_dir: str, settings: TreeSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Shapley attribution of every applicant and feature of the default model, in log-odds."""
-    data, model, path = base_model(spark, tables_dir, settings)
-    tables = tables_for(spark, path, len(data.names), settings.max_depth)
+    data, model, _ = base_model(spark, tables_dir, settings)
+    tables = A.leaf_tables(model.nodes(), len(data.names), model.depth)
     rows = assembled(data.table.rows)
     return attributions_long(A.attribution_arrays(rows, tables), data.names, tables.base)
 
@@ -179,21 +147,21 @@ def train_select_retrain(spark: SparkSession, tables_dir: str,
     rows, refit on the rest, measure again and save the final model with its
     cleaning statistics, manifest, test scores and reports."""
     data = training_data(spark, tables_dir, settings.positive_weight)
-    first, first_path = stored_model(spark, data, data.names, settings)
+    first, _ = stored_model(spark, data, data.names, settings)
     auc_first = M.roc_auc(scored(first, data.test).select("label", F.col("probability").alias("score"))).first()["auc"]
-    tables = tables_for(spark, first_path, len(data.names), settings.max_depth)
+    tables = A.leaf_tables(first.nodes(), len(data.names), first.depth)
     attrs = attributions_long(A.attribution_arrays(data.train, tables), data.names, tables.base)
     weak = [r["feature"] for r in weak_features(feature_importance(attrs)).collect()]
     final_names = pruned_manifest(data.names, weak)
-    final, final_path = stored_model(spark, data, final_names, settings)
+    final, _ = stored_model(spark, data, final_names, settings)
     test_final = select_features(data.test, data.names, final_names)
     scores = scored(final, test_final).persist()
     as_scores = scores.select("label", F.col("probability").alias("score"))
     auc_final = M.roc_auc(as_scores).first()["auc"]
     run = new_run_dir(spark, "training")
-    final.write().save(f"{run}/model")
+    final.save(spark, f"{run}/model")
     write_manifest(spark, final_names, f"{run}/manifest")
-    write_marker(spark, f"{run}/stats.json", json.loads(data.table.stats.to_json()))
+    data.table.model.save(f"{run}/features")
     scores.write.parquet(f"{run}/test_scores")
     M.confusion_matrix(as_scores).write.parquet(f"{run}/confusion_matrix")
     M.classification_report(as_scores).write.parquet(f"{run}/classification_report")
@@ -229,19 +197,17 @@ def prune_features(spark: SparkSession, tables_dir: str, weak: list[str]) -> Dat
 
 
 def model_roundtrip(spark: SparkSession, tables_dir: str, settings: TreeSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Save the default model with its statistics and manifest, reload it in a
-    fresh session and score every applicant with both."""
-    data, model, _ = base_model(spark, tables_dir, settings)
-    run = new_run_dir(spark, "roundtrip")
-    model.write().save(f"{run}/model")
-    write_manifest(spark, data.names, f"{run}/manifest")
-    write_marker(spark, f"{run}/stats.json", json.loads(data.table.stats.to_json()))
-    rows = assembled(data.table.rows)
-    before = scored(model, rows).select(KEY, F.col("probability").alias("probability_saved"))
+    """Save the default model as a pipeline with its statistics and feature order, load that in a
+    fresh session, and score every applicant's own columns with both."""
+    data, trees, _ = base_model(spark, tables_dir, settings)
+    path = f"{new_run_dir(spark, 'roundtrip')}/pipeline"
+    model = PipelineModel([data.table.model, DefaultRiskModel(trees)])
+    model.write().save(path)
+    before = model.transform(applicant_rows(spark, tables_dir)).select(
+        KEY, F.col("probability").alias("probability_saved"))
     fresh = spark.newSession()
-    loaded = GBTClassificationModel.load(f"{run}/model")
-    fresh_rows = assembled(fresh.read.parquet(data.table.path + "/rows"))
-    after = scored(loaded, fresh_rows).select(KEY, F.col("probability").alias("probability_loaded"))
+    after = PipelineModel.load(path).transform(applicant_rows(fresh, tables_dir)).select(
+        KEY, F.col("probability").alias("probability_loaded"))
     return before.join(after, KEY)
 
 

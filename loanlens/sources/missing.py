@@ -32,7 +32,7 @@ def clean_value(col: Column, dtype: T.DataType) -> Column:
 
 def normalize_missing(df: DataFrame) -> DataFrame:
     """Turn NaN and missing text tokens into NULL in every column, in one projection."""
-    return df.select(*[clean_value(F.col(f.name), f.dataType).alias(f.name) for f in df.schema.fields])
+    return df.select(*[clean_value(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in df.schema.fields])
 
 
 def is_missing(col: Column, dtype: T.DataType) -> Column:

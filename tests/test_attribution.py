@@ -47,17 +47,17 @@ def expectation(tree, x, subset):
     return walk(0)
 
 
-def brute_force(trees, weights, x, n_features, scale):
+def brute_force(trees, x, n_features):
     phi = np.zeros(n_features)
     players = range(n_features)
-    for tree, w in zip(trees, weights):
+    for tree in trees:
         for i in players:
             others = [j for j in players if j != i]
             for size in range(n_features):
                 for s in itertools.combinations(others, size):
                     wgt = math.factorial(size) * math.factorial(n_features - size - 1) / math.factorial(n_features)
                     gain = expectation(tree, x, set(s) | {i}) - expectation(tree, x, set(s))
-                    phi[i] += scale * w * wgt * gain
+                    phi[i] += wgt * gain
     return phi
 
 
@@ -66,13 +66,12 @@ def test_matches_brute_force_on_random_ensembles():
     n_features, depth = 4, 3
     for trial in range(5):
         trees = [random_tree(rng, t, n_features, depth) for t in range(3)]
-        weights = [1.0, 0.3, 0.3]
         nodes = [n for tree in trees for n in tree]
-        tables = A.leaf_tables(nodes, weights, n_features, depth, scale=2.0)
+        tables = A.leaf_tables(nodes, n_features, depth)
         xs = rng.normal(size=(6, n_features))
         got = A.attribute(xs, tables)
         for row, x in zip(got, xs):
-            want = brute_force(trees, weights, x, n_features, 2.0)
+            want = brute_force(trees, x, n_features)
             assert np.allclose(row, want, atol=1e-10), (trial, row, want)
-            margin = sum(2.0 * w * expectation(t, x, set(range(n_features))) for t, w in zip(trees, weights))
+            margin = sum(expectation(t, x, set(range(n_features))) for t in trees)
             assert math.isclose(tables.base + row.sum(), margin, abs_tol=1e-10)

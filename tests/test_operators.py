@@ -88,7 +88,7 @@ def test_exact_quantile_bracket_path_matches_small_path(spark):
 
 def test_mode_ties_go_to_smallest(spark):
     df = spark.createDataFrame([("b",), ("a",), ("b",), ("a",), (None,)], "c string")
-    modes, levels = C.modes_and_levels(df, ["c"], ["c"])
+    modes, levels = C.modes_and_levels(df, ["c"], ["c"])[0]
     assert modes == {"c": "a"} and levels == {"c": ["a", "b"]}
 
 
@@ -161,7 +161,7 @@ def test_tree_shapley_worked_example():
     nodes = [(0, 0, 0.0, 100.0, 1, 2, 0, 0.5), (0, 1, 0.0, 50.0, -1, -1, -1, None),
              (0, 2, 2.0, 50.0, 3, 4, 1, 0.5), (0, 3, 0.0, 25.0, -1, -1, -1, None),
              (0, 4, 4.0, 25.0, -1, -1, -1, None)]
-    t = A.leaf_tables(nodes, [1.0], n_features=3, depth=5, scale=1.0)
+    t = A.leaf_tables(nodes, n_features=3, depth=5)
     assert t.base == 1.0
     phi = A.attribute(np.array([[1.0, 1.0, 7.0], [1.0, 0.0, 7.0]]), t)
     assert np.allclose(phi, [[1.5, 1.5, 0.0], [0.5, -1.5, 0.0]])
