@@ -19,12 +19,15 @@ import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanlens.functions.columns import years_from_days
 from loanlens.operators.quantiles import order_statistics
+from loanlens.operators.running import running_sums
 from loanlens.sources.missing import is_missing
 
 KEY = "SK_ID_CURR"
@@ -41,6 +44,8 @@ ONE_HOT = ["NAME_TYPE_SUITE", "NAME_INCOME_TYPE", "NAME_EDUCATION_TYPE", "NAME_F
            "WEEKDAY_APPR_PROCESS_START", "HOUSETYPE_MODE", "WALLSMATERIAL_MODE"]
 # Text that stands for a missing category when categories are ranked.
 MISSING_LEVEL = "nan"
+# Up to this many levels, a column's codes are part of the plan; more are looked up in Arrow batches.
+INLINE_LEVELS = 500
 
 
 def numeric_columns(df: DataFrame, exclude: Sequence[str] = (KEY, LABEL)) -> list[str]:
@@ -111,24 +116,26 @@ def modes_and_levels(df: DataFrame, cols: Sequence[str], level_cols: Sequence[st
     return [(modes, {c: sorted(v) for c, v in levels.items()}) for modes, levels in found]
 
 
-def category_levels(df: DataFrame, cols: Sequence[str], missing_as: str | None = None) -> dict[str, list[str]]:
-    """Sorted distinct texts of each column (code-point order); with
-    ``missing_as`` a missing value counts as that text."""
-    cols = list(cols)
-    if not cols:
-        return {}
-    src = df.select(*[(F.coalesce(F.col(c), F.lit(missing_as)) if missing_as is not None else F.col(c)).alias(c)
-                      for c in cols])
-    return modes_and_levels(src, cols, cols)[0][1]
+def category_codes(df: DataFrame, cols: Sequence[str], missing_as: str | None = None) -> DataFrame:
+    """(c, v, code): every distinct text v of the c-th column with its 0-based rank in code-point
+    order; with ``missing_as`` a missing value counts as that text. Any number of texts."""
+    values = df.select(*[F.coalesce(F.col(c), F.lit(missing_as)).alias(c) for c in cols])
+    texts = value_counts(values, cols, [F.lit(True)]).select("c", "v", F.lit(1).alias("one"))
+    return running_sums(texts, ["v"], ["one"], within=["c"]).select("c", "v", F.col("before_one").cast("bigint").alias("code"))
 
 
-def label_code(col: Column, levels: list[str], missing_as: str | None = None) -> Column:
-    """0-based position of the text among the sorted levels, as BIGINT."""
-    src = F.coalesce(col, F.lit(missing_as)) if missing_as is not None else col
+def label_code(col: Column, levels: list[str]) -> Column:
+    """0-based position of the text among the sorted levels, as BIGINT; NULL if it is none of them."""
     if not levels:
         return F.lit(None).cast("bigint")
-    mapping = F.create_map(*[x for i, v in enumerate(levels) for x in (F.lit(v), F.lit(i).cast("bigint"))])
-    return mapping[src]
+    if len(levels) <= INLINE_LEVELS:
+        return F.create_map(*[x for i, v in enumerate(levels) for x in (F.lit(v), F.lit(i).cast("bigint"))])[col]
+
+    @F.arrow_udf("bigint")
+    def position(texts: pa.Array) -> pa.Array:
+        return pc.index_in(texts, value_set=pa.array(levels, texts.type)).cast(pa.int64())
+
+    return position(col)
 
 
 def dummy_columns(col: str, levels: list[str], value: Column | None = None) -> list[tuple[str, Column]]:
@@ -192,18 +199,19 @@ def fit_cleaning(df: DataFrame, threshold: float = MISSING_THRESHOLD, cap_percen
 
 def fit_cleanings(df: DataFrame, sets: Sequence[Column], threshold: float = MISSING_THRESHOLD,
                   cap_percentile: float = CAP_PERCENTILE, known_rows: int | None = None,
-                  encoding: Encoding = Encoding()) -> list[CleaningStats]:
-    """The statistics of several sets of rows, which may overlap, such as all folds but one.
+                  encoding: Encoding = Encoding(), columns: Sequence[str] | None = None) -> list[CleaningStats]:
+    """The statistics of several sets of rows, which may overlap, such as all folds but one,
+    for the given columns or all but key and label.
 
     ``sets`` are conditions that are never NULL. Each pass over the table serves all sets: a
     column counts for a set where its condition holds and is NULL elsewhere."""
-    columns = [c for c in df.columns if c not in (KEY, LABEL)]
-    numeric = numeric_columns(df)
+    columns = list(columns or [c for c in df.columns if c not in (KEY, LABEL)])
+    numeric = [c for c in numeric_columns(df) if c in columns]
     encoded = [*encoding.label, *encoding.one_hot]
     within = lambda k, value, name: F.when(sets[k], value).alias(f"{k}:{name}")
     missing = df.agg(*[F.avg(within(k, F.col(c).isNull().cast("double"), c)).alias(f"{k}:{c}")
-                       for k in range(len(sets)) for c in df.columns]).first().asDict()
-    profiles = [{c: missing[f"{k}:{c}"] or 0.0 for c in df.columns} for k in range(len(sets))]
+                       for k in range(len(sets)) for c in columns]).first().asDict()
+    profiles = [{c: missing[f"{k}:{c}"] or 0.0 for c in columns} for k in range(len(sets))]
     dropped = [[c for c in columns if profile[c] > threshold] for profile in profiles]
     parts = [(k, c) for k in range(len(sets)) for c in numeric if c not in dropped[k]]
     middle = exact_median_values(df.select(*[within(k, F.col(c), c) for k, c in parts]), [f"{k}:{c}" for k, c in parts],
@@ -230,7 +238,7 @@ def fit_cleanings(df: DataFrame, sets: Sequence[Column], threshold: float = MISS
         # filled columns are the present values.
         modes, levels = texts[k]
         out.append(CleaningStats(
-            input_columns=list(df.columns), dropped=dropped[k], null_fractions=profiles[k],
+            input_columns=columns, dropped=dropped[k], null_fractions=profiles[k],
             medians={c: middle[f"{k}:{c}"] for c in kept(numeric)}, modes={c: modes.get(c) for c in kept(strings)},
             caps={c: ranks[f"{k}:{c}"].linear() for c in CAPPED_COLUMNS if f"{k}:{c}" in ranks},
             employment_median=ranks[f"{k}:DAYS_EMPLOYED"].midpoint() if f"{k}:DAYS_EMPLOYED" in ranks else None,

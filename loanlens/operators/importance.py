@@ -8,6 +8,10 @@ row's own attribution array, with no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +28,24 @@ def feature_importance(attributions: DataFrame) -> DataFrame:
     return imp.select("feature", "importance", rank.cast("bigint").alias("rank"))
 
 
+def importance_of_arrays(arrays: DataFrame, names: list[str]) -> DataFrame:
+    """As ``feature_importance``, from one ``attributions`` array a row: each task adds up the
+    arrays' absolute values and sends one number for each feature."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, total = 0, np.zeros(len(names))
+        for batch in batches:
+            rows += len(batch)
+            total += np.abs(batch.column(0).flatten().to_numpy().reshape(len(batch), -1)).sum(axis=0) if len(batch) else 0.0
+        yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(total), pa.array([rows] * len(names))],
+                                         names=["feature", "total", "rows"])
+
+    summed = arrays.select("attributions").mapInArrow(add, "feature string, total double, rows long").groupBy("feature").agg(
+        F.try_divide(F.sum("total"), F.sum("rows")).alias("importance"))
+    rank = F.row_number().over(Window.orderBy(F.desc("importance"), F.asc("feature")))
+    return summed.select("feature", "importance", rank.cast("bigint").alias("rank"))
+
+
 def weak_features(importance: DataFrame, cutoff: float = IMPORTANCE_CUTOFF) -> DataFrame:
     """Features whose importance is strictly below the cut-off."""
     return importance.where(F.col("importance") < F.lit(cutoff)).select("feature", "importance")

@@ -17,7 +17,7 @@ Rules shared by all roll-ups:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.operators import partials as PT
@@ -41,7 +41,7 @@ from loanlens.operators.quantiles import exact_quantiles
 __all__ = [
     "BUREAU_COLUMNS", "BUREAU_FEATURES", "CARD_COLUMNS", "CARD_FEATURES", "HISTORY_FEATURES", "INSTALLMENT_COLUMNS",
     "INSTALLMENT_FEATURES", "KEY", "POS_CASH_COLUMNS", "POS_CASH_FEATURES", "PREVIOUS_COLUMNS", "PREVIOUS_FEATURES",
-    "SOURCE_FEATURES", "OVERDUE_CAP_PERCENTILE", "overdue_caps", "bureau_partials_and_caps", "bureau_profile",
+    "SOURCE_FEATURES", "OVERDUE_CAP_PERCENTILE", "overdue_caps", "overdue_caps_without", "bureau_partials_and_caps", "bureau_profile",
     "previous_profile", "installment_profile", "pos_cash_profile", "card_profile", "attach_histories",
 ]
 
@@ -52,8 +52,16 @@ OVERDUE_CAP_PERCENTILE = 0.99
 def overdue_caps(raw_totals: DataFrame, p: float = OVERDUE_CAP_PERCENTILE, **kw) -> dict[str, float | None]:
     """The p-quantiles of T and M (RAW_TOTAL_DAYS_OVERDUE, RAW_MAX_DAYS_OVERDUE)
     over every bureau applicant, not only known ones."""
-    q = exact_quantiles(raw_totals, ["RAW_TOTAL_DAYS_OVERDUE", "RAW_MAX_DAYS_OVERDUE"], p, **kw)
-    return {"TOTAL_DAYS_OVERDUE": q["RAW_TOTAL_DAYS_OVERDUE"], "MAX_DAYS_OVERDUE": q["RAW_MAX_DAYS_OVERDUE"]}
+    return overdue_caps_without(raw_totals, [F.lit(True)], p, **kw)[0]
+
+
+def overdue_caps_without(raw_totals: DataFrame, sets: list[Column], p: float = OVERDUE_CAP_PERCENTILE,
+                         **kw) -> list[dict[str, float | None]]:
+    """The caps of several sets of bureau applicants, given by conditions that are never NULL, in the same passes."""
+    names = ["TOTAL_DAYS_OVERDUE", "MAX_DAYS_OVERDUE"]
+    masked = {f"{k}:{n}": F.when(condition, F.col(f"RAW_{n}")) for k, condition in enumerate(sets) for n in names}
+    q = exact_quantiles(raw_totals.select(*[c.alias(n) for n, c in masked.items()]), list(masked), p, **kw)
+    return [{n: q[f"{k}:{n}"] for n in names} for k in range(len(sets))]
 
 
 def bureau_partials_and_caps(bureau: DataFrame, **kw) -> tuple[DataFrame, dict[str, float | None]]:

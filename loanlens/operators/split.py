@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.operators.quantiles import values_at_ranks
+from loanlens.operators.running import running_sums
 
 TEST_FRACTION = 0.2
 SEED = 42
@@ -67,6 +68,15 @@ def stratified_split(df: DataFrame, label: str = "TARGET", key: str = "SK_ID_CUR
     return base.select(key, label, cond.alias("is_test"))
 
 
+def stratified_folds(df: DataFrame, folds: int = 5, label: str = "TARGET", key: str = "SK_ID_CURR",
+                     seed: int = SEED) -> DataFrame:
+    """(key, label, fold): each class dealt in turn to folds 0, 1, ... in the order of its rank
+    keys, so sizes within a class differ by one at most. Any number of rows."""
+    ranked = df.select(key, label, rank_key(seed, key).alias("_rank"), F.lit(1).alias("_one"))
+    dealt = running_sums(ranked, ["_rank", key], ["_one"], within=[label])
+    return dealt.select(key, label, (F.col("before__one") % folds).cast("bigint").alias("fold"))
+
+
 def class_weight(label: F.Column, positive_weight: float = POSITIVE_WEIGHT) -> F.Column:
     """positive_weight for label 1, else 1.0."""
     return F.when(label == 1, F.lit(positive_weight)).otherwise(F.lit(1.0))

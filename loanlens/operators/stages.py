@@ -30,6 +30,7 @@ from loanlens.functions.columns import ratio_or_null
 from loanlens.operators import cleaning as C
 from loanlens.operators.boosting import Trees, TreeSettings, fit_trees, probability
 from loanlens.operators.history_names import HISTORY_FEATURES
+from loanlens.operators.split import class_weight
 
 RATIO_FEATURES = ["CREDIT_INCOME_RATIO", "ANNUITY_INCOME_RATIO", "CREDIT_TERM", "DAYS_EMPLOYED_RATIO",
                   "AGE_INCOME_RATIO"]
@@ -100,14 +101,19 @@ def without_nulls(features: str = "features") -> Column:
 
 
 class DefaultRisk(Estimator):
-    """Fits boosted trees on rows (SK_ID_CURR, features, label, weight)."""
+    """Fits class-weighted boosted trees on rows (SK_ID_CURR, TARGET, features)."""
 
     def __init__(self, settings: TreeSettings = TreeSettings()):
         super().__init__()
         self.settings = settings
 
     def _fit(self, dataset: DataFrame) -> DefaultRiskModel:
-        return DefaultRiskModel(fit_trees(dataset.withColumn("features", without_nulls()), self.settings))
+        label = F.col(C.LABEL)
+        rows = dataset.select(C.KEY, without_nulls().alias("features"), label.alias("label"),
+                              class_weight(label, self.settings.positive_weight).alias("weight")).persist()
+        trees = fit_trees(rows, self.settings)
+        rows.unpersist()
+        return DefaultRiskModel(trees)
 
 
 class DefaultRiskModel(Model, MLWritable, MLReadable):

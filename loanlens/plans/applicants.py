@@ -17,7 +17,7 @@ from loanlens.operators import cleaning as C
 from loanlens.operators.quantiles import order_statistics, sketch_quantiles
 from loanlens.sources import ingest
 from loanlens.sources.tables import read_raw, read_table
-from loanlens.storage import new_run_dir
+from loanlens.storage import new_run_dir, stored
 
 KEY = C.KEY
 LABEL = C.LABEL
@@ -136,22 +136,26 @@ def employed_years(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def label_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seven categorical columns as the 0-based rank of their text among the
-    column's sorted distinct texts; a missing value ranks as the text 'nan'."""
+    column's sorted distinct texts; a missing value ranks as the text 'nan'.
+
+    Ranks are joined to the rows, so a column may have any number of texts."""
     df = read_table(spark, tables_dir, "applicants", [KEY, *C.LABEL_ENCODED])
-    levels = C.category_levels(df, C.LABEL_ENCODED, missing_as=C.MISSING_LEVEL)
-    return df.select(KEY, *[C.label_code(F.col(c), levels[c], missing_as=C.MISSING_LEVEL).alias(c)
-                            for c in C.LABEL_ENCODED])
+    codes = stored(C.category_codes(df, C.LABEL_ENCODED, missing_as=C.MISSING_LEVEL), "codes")
+    for i, c in enumerate(C.LABEL_ENCODED):
+        own = codes.where(F.col("c") == i).select(F.col("v").alias(f"text_{i}"), F.col("code").alias(f"code_{i}"))
+        df = df.join(own, F.coalesce(c, F.lit(C.MISSING_LEVEL)) == F.col(f"text_{i}"), "left")
+    return df.select(KEY, *[F.col(f"code_{i}").alias(c) for i, c in enumerate(C.LABEL_ENCODED)])
 
 
 def one_hot_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(applicant, dummy, 0/1) for every level but the first of eight categorical columns."""
     df = read_table(spark, tables_dir, "applicants", [KEY, *C.ONE_HOT])
-    levels = C.category_levels(df, C.ONE_HOT)
-    dummies = [d for c in C.ONE_HOT for d in C.dummy_columns(c, levels.get(c, []))]
-    if not dummies:
-        return spark.createDataFrame([], "SK_ID_CURR bigint, dummy string, value int")
-    pairs = F.array(*[F.struct(F.lit(name).alias("dummy"), expr.cast("int").alias("value")) for name, expr in dummies])
-    return df.select(KEY, F.inline(pairs))
+    levels = C.value_counts(df, C.ONE_HOT, [F.lit(True)]).groupBy("c").agg(F.sort_array(F.collect_list("v")).alias("levels"))
+    cells = df.select(KEY, F.inline(F.array(*[
+        F.struct(F.lit(i).alias("c"), F.lit(c).alias("name"), F.col(c).alias("value")) for i, c in enumerate(C.ONE_HOT)])))
+    return cells.join(levels, "c").select(KEY, "name", "value", F.explode(F.expr("slice(levels, 2, size(levels))")).alias("level")).select(
+        KEY, F.concat_ws("_", "name", "level").alias("dummy"),
+        F.coalesce((F.col("value") == F.col("level")).cast("int"), F.lit(0)).alias("value"))
 
 
 def applicant_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,17 +13,18 @@ import hashlib
 import json
 import math
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.operators import attribution as A
 from loanlens.operators import metrics as M
 from loanlens.operators.boosting import Trees, TreeSettings, fit_trees, probability
-from loanlens.operators.importance import feature_importance, weak_features
+from loanlens.operators.importance import importance_of_arrays, top_features, weak_features
 from loanlens.operators.split import POSITIVE_WEIGHT, SEED, class_weight, stratified_split
 from loanlens.operators.stages import DefaultRiskModel
 from loanlens.plans.features import (
@@ -34,7 +35,7 @@ from loanlens.plans.features import (
     stored_features,
     write_manifest,
 )
-from loanlens.storage import new_run_dir, path_exists, read_marker, storage_root, write_marker
+from loanlens.storage import new_run_dir, path_exists, read_marker, storage_root, stored, write_marker
 
 KEY = "SK_ID_CURR"
 # Independent model fits run at once by the ablation and the parameter search.
@@ -141,30 +142,34 @@ def pruned_manifest(names: list[str], weak: list[str]) -> list[str]:
     return [n for n in names if n not in drop]
 
 
+def test_auc(scores: DataFrame) -> float:
+    """ROC AUC of rows (label, probability)."""
+    return M.roc_auc(scores.select("label", F.col("probability").alias("score"))).first()["auc"]
+
+
 def train_select_retrain(spark: SparkSession, tables_dir: str,
                          settings: TreeSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Fit, measure, prune features by Shapley importance on the training
     rows, refit on the rest, measure again and save the final model with its
-    cleaning statistics, manifest, test scores and reports."""
+    fitted features, manifest, test scores and reports."""
     data = training_data(spark, tables_dir, settings.positive_weight)
     first, _ = stored_model(spark, data, data.names, settings)
-    auc_first = M.roc_auc(scored(first, data.test).select("label", F.col("probability").alias("score"))).first()["auc"]
+    auc_first = test_auc(scored(first, data.test))
     tables = A.leaf_tables(first.nodes(), len(data.names), first.depth)
-    attrs = attributions_long(A.attribution_arrays(data.train, tables), data.names, tables.base)
-    weak = [r["feature"] for r in weak_features(feature_importance(attrs)).collect()]
+    strength = importance_of_arrays(A.attribution_arrays(data.train, tables), data.names)
+    weak = [r["feature"] for r in weak_features(strength).collect()]
     final_names = pruned_manifest(data.names, weak)
     final, _ = stored_model(spark, data, final_names, settings)
     test_final = select_features(data.test, data.names, final_names)
     scores = scored(final, test_final).persist()
-    as_scores = scores.select("label", F.col("probability").alias("score"))
-    auc_final = M.roc_auc(as_scores).first()["auc"]
+    auc_final = test_auc(scores)
     run = new_run_dir(spark, "training")
     final.save(spark, f"{run}/model")
     write_manifest(spark, final_names, f"{run}/manifest")
     data.table.model.save(f"{run}/features")
     scores.write.parquet(f"{run}/test_scores")
-    M.confusion_matrix(as_scores).write.parquet(f"{run}/confusion_matrix")
-    M.classification_report(as_scores).write.parquet(f"{run}/classification_report")
+    write_reports(final, test_final, scores, final_names, run)
+    scores.unpersist()
     write_marker(spark, f"{storage_root(spark)}/training/latest-{data.fingerprint}-{settings.key()}",
                  {"run": run, "features": final_names, "full_manifest": data.names})
     row = (len(data.names), len(weak), len(final_names), float(auc_first), float(auc_final))
@@ -172,6 +177,43 @@ def train_select_retrain(spark: SparkSession, tables_dir: str,
                                         "auc_first double, auc_final double")
 
 
+def write_reports(model: Trees, test: DataFrame, scores: DataFrame, names: list[str], run: str) -> None:
+    """Write what is needed to judge a model on its test rows under ``run``: auc, roc_points, confusion_matrix,
+    classification_report, importance, and attribution_spread (value beside attribution, for the top features)."""
+    as_scores = scores.select("label", F.col("probability").alias("score"))
+    M.roc_auc(as_scores).write.parquet(f"{run}/auc")
+    M.roc_points(as_scores).write.parquet(f"{run}/roc_points")
+    M.confusion_matrix(as_scores).write.parquet(f"{run}/confusion_matrix")
+    M.classification_report(as_scores).write.parquet(f"{run}/classification_report")
+    explained = stored(A.attribution_arrays(test.withColumn("inputs", F.col("features")),
+                                            A.leaf_tables(model.nodes(), len(names), model.depth), [KEY, "inputs"]), "explained")
+    importance = stored(importance_of_arrays(explained, names), "importance")
+    importance.write.parquet(f"{run}/importance")
+    top = [names.index(r["feature"]) for r in top_features(importance).collect()]
+    explained.select(KEY, F.inline(F.array(*[
+        F.struct(F.lit(names[i]).alias("feature"), F.col("inputs")[i].alias("value"), F.col("attributions")[i].alias("attribution"))
+        for i in top]))).write.parquet(f"{run}/attribution_spread")
+
+
+def final_model_report(spark: SparkSession, tables_dir: str, settings: TreeSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """(report, item, measure, value) from the reports saved with the final model: AUC, ROC points,
+    confusion matrix, class report and feature importance on its test rows."""
+    run = saved_scoring_model(spark, tables_dir, settings)["run"]
+
+    def rows(report: str, folder: str, item: Column, measures: list[str]) -> DataFrame:
+        cells = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])
+        return spark.read.parquet(f"{run}/{folder}").select(F.lit(report).alias("report"), item.alias("item"), F.inline(cells))
+
+    reports = [
+        rows("auc", "auc", F.lit("test"), ["auc"]),
+        rows("roc", "roc_points", F.col("point").cast("string"), ["fpr", "tpr"]),
+        rows("confusion", "confusion_matrix", F.concat_ws(",", "actual", "predicted"), ["rows"]),
+        rows("classification", "classification_report", F.col("row_label"), ["precision", "recall", "f1", "support"]),
+        rows("importance", "importance", F.col("feature"), ["importance", "rank"]),
+    ]
+    return reduce(DataFrame.unionAll, reports).where("value is not null")
+
+
 def saved_scoring_model(spark: SparkSession, tables_dir: str, settings: TreeSettings = DEFAULT_SETTINGS) -> dict:
     """The folder of the saved final model of these inputs, training it first if needed."""
     marker = f"{storage_root(spark)}/training/latest-{input_fingerprint(spark, tables_dir)}-{settings.key()}"
@@ -221,9 +263,8 @@ def logistic_baseline(spark: SparkSession, tables_dir: str, settings: TreeSettin
     lr = LogisticRegression(featuresCol="z", labelCol="label_d", weightCol="weight", maxIter=100, regParam=0.01,
                             elasticNetParam=0.0).fit(scaler.transform(train))
     test = scaler.transform(_vectors(data.test))
-    lr_scores = lr.transform(test).select("label", vector_to_array("probability")[1].alias("score"))
-    auc_lr = M.roc_auc(lr_scores).first()["auc"]
-    auc_trees = M.roc_auc(scored(trees, data.test).select("label", F.col("probability").alias("score"))).first()["auc"]
+    auc_lr = test_auc(lr.transform(test).select("label", vector_to_array("probability")[1].alias("probability")))
+    auc_trees = test_auc(scored(trees, data.test))
     return spark.createDataFrame([(float(auc_lr), float(auc_trees))], "auc_logistic double, auc_trees double")
 
 
@@ -231,7 +272,7 @@ def logistic_baseline(spark: SparkSession, tables_dir: str, settings: TreeSettin
 ABLATION_STAGES = ["applicant", "bureau", "previous", "installments", "pos_cash", "card"]
 
 
-def _parallel(spark: SparkSession, tasks: list, fn) -> list:
+def side_by_side(spark: SparkSession, tasks: list, fn) -> list:
     """Run independent fits from a few threads at once; Spark schedules their
     jobs side by side, so fits too small to fill the cluster overlap."""
     from concurrent.futures import ThreadPoolExecutor
@@ -257,11 +298,9 @@ def source_ablation(spark: SparkSession, tables_dir: str, settings: TreeSettings
     def run(task):
         stage, source, keep = task
         model, _ = stored_model(spark, data, keep, settings)
-        test = select_features(data.test, data.names, keep)
-        auc = M.roc_auc(scored(model, test).select("label", F.col("probability").alias("score"))).first()["auc"]
-        return stage, source, len(keep), float(auc)
+        return stage, source, len(keep), float(test_auc(scored(model, select_features(data.test, data.names, keep))))
 
-    out = _parallel(spark, stages, run)
+    out = side_by_side(spark, stages, run)
     return spark.createDataFrame(out, "stage bigint, source string, features bigint, auc double")
 
 
@@ -293,6 +332,19 @@ def trial_settings(trial: int, seed: int = SEED) -> TreeSettings:
                    subsample=round(sub, 6), colsample=round(col, 6))
 
 
+def _best_settings(spark: SparkSession, inputs: str) -> str:
+    return f"{storage_root(spark)}/tuning/best-{inputs}"
+
+
+def tuned_settings(spark: SparkSession, tables_dir: str) -> TreeSettings:
+    """The best settings that ``tune_parameters`` found for these inputs, for ``train_boosted_trees`` to
+    start from; searched for first if need be."""
+    path = _best_settings(spark, input_fingerprint(spark, tables_dir))
+    if not path_exists(spark, path):
+        tune_parameters(spark, tables_dir)
+    return replace(DEFAULT_SETTINGS, **read_marker(spark, path))
+
+
 def tune_parameters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Twenty seeded trials of tree settings, each fitted on part of the
     training rows and measured on the rest; the best is kept."""
@@ -306,12 +358,11 @@ def tune_parameters(spark: SparkSession, tables_dir: str) -> DataFrame:
     def run(trial: int):
         s = trial_settings(trial)
         model = fit_trees(fit_rows, s)
-        auc = M.roc_auc(scored(model, valid_rows).select("label", F.col("probability").alias("score"))).first()["auc"]
         params = {k: getattr(s, k) for k in SEARCH_SPACE}
-        return trial, json.dumps(params, sort_keys=True), float(auc)
+        return trial, json.dumps(params, sort_keys=True), float(test_auc(scored(model, valid_rows)))
 
-    results = _parallel(spark, list(range(TRIALS)), run)
+    results = side_by_side(spark, list(range(TRIALS)), run)
     best = max(results, key=lambda r: (r[2], -r[0]))[0]
-    write_marker(spark, f"{new_run_dir(spark, 'tuning')}/best.json", json.loads(results[best][1]))
+    write_marker(spark, _best_settings(spark, data.fingerprint), json.loads(results[best][1]))
     rows = [(t, p, a, t == best) for t, p, a in results]
     return spark.createDataFrame(rows, "trial bigint, params string, auc double, best boolean")

@@ -41,6 +41,12 @@ def accepted_applicants(df: DataFrame) -> DataFrame:
     return applicant_rejection_reason(df).where(F.col("reason").isNull()).drop("reason")
 
 
+def scorable_applicants(df: DataFrame) -> DataFrame:
+    """Applicant rows with a non-null, unique key, whatever their label."""
+    return applicant_rejection_reason(df.withColumn("TARGET", F.lit(0))).where(F.col("reason").isNull()).drop(
+        "reason", "TARGET")
+
+
 def history_report(df: DataFrame, applicant_keys: DataFrame, source: str,
                    n_applicants: int | None = None) -> DataFrame:
     """One row of key and repeat counts for a history table.

@@ -44,6 +44,8 @@ def read_csv(spark: SparkSession, path: str, name: str, columns: Sequence[str] |
     if all their present values are numbers, else as text. One pass over the file settles
     that for all of them.
 
+    As in Parquet files, a declared column that the file lacks is NULL.
+
     Cells may hold commas, doubled quotes and line breaks. Line breaks within cells keep
     Spark from splitting a file between tasks; where there are none, turn ``multi_line`` off
     to read large files in parallel.
@@ -60,7 +62,8 @@ def read_csv(spark: SparkSession, path: str, name: str, columns: Sequence[str] |
         words = text.agg(*[F.count_if(~is_missing(cell(c), T.StringType()) & ~cell(c).rlike(NUMBER)).alias(f"n{i}")
                            for i, c in enumerate(others)]).first()
         types |= {c: T.StringType() if words[i] else T.DoubleType() for i, c in enumerate(others)}
-    return text.select(*[_typed(c, types[c]) for c in [*wanted, *others]])
+    return text.select(*[_typed(c, types[c]) if c in text.columns else F.lit(None).cast(types[c]).alias(c)
+                         for c in [*wanted, *others]])
 
 
 def _typed(column: str, kind: T.DataType) -> F.Column:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Raised whenever the meaning of stored feature tables or models changes, so
 # results stored by earlier code are not reused.
-STORE_FORMAT = 5
+STORE_FORMAT = 6
 
 
 def storage_root(spark: SparkSession) -> str:

@@ -94,14 +94,14 @@ def test_mode_ties_go_to_smallest(spark):
 
 def test_label_codes_follow_code_points(spark):
     df = spark.createDataFrame([("b",), ("a",), ("Z",)], "c string")
-    levels = C.category_levels(df, ["c"])
+    _, levels = C.modes_and_levels(df, ["c"], ["c"])[0]
     got = [r[0] for r in df.select(C.label_code(F.col("c"), levels["c"])).collect()]
     assert got == [2, 1, 0]
 
 
 def test_dummies_drop_first_level_and_zero_missing(spark):
     df = spark.createDataFrame([("b",), ("a",), (None,), ("Z",)], "c string")
-    levels = C.category_levels(df, ["c"])
+    _, levels = C.modes_and_levels(df, ["c"], ["c"])[0]
     dummies = C.dummy_columns("c", levels["c"])
     assert [n for n, _ in dummies] == ["c_a", "c_b"]
     got = [tuple(r) for r in df.select(*[e for _, e in dummies]).collect()]
@@ -256,16 +256,17 @@ def test_split_quotas_on_a_large_table(spark):
     assert again.exceptAll(split.where("is_test").select("SK_ID_CURR")).count() == 0
 
 
-def test_roc_scans_agree_across_bucket_counts(spark, monkeypatch):
+def test_roc_scans_agree_across_partition_counts(spark):
     df = spark.range(0, 4000).select(
         ((F.col("id") * 37) % 11 < 3).cast("bigint").alias("label"),
         # ties: many rows share each of about 900 distinct scores
         (F.round(F.sin(F.col("id")) * 450) / 450).alias("score"))
     one_auc = M.roc_auc(df).first()
     one_points = [tuple(r) for r in M.roc_points(df).orderBy("point").collect()]
-    monkeypatch.setattr(M, "SCORES_PER_BUCKET", 50)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     many_auc = M.roc_auc(df).first()
     many_points = [tuple(r) for r in M.roc_points(df).orderBy("point").collect()]
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert (one_auc.n_pos, one_auc.n_neg) == (many_auc.n_pos, many_auc.n_neg)
     assert math.isclose(one_auc.auc, many_auc.auc, rel_tol=1e-12)
     assert len(one_points) == len(many_points)

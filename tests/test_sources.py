@@ -1,5 +1,6 @@
 """Reading the tables from CSV gives the same typed rows as from Parquet."""
 
+import csv
 import os
 import tempfile
 
@@ -46,3 +47,20 @@ def test_csv_whole_numbers_with_a_decimal_part(spark, tmp_path):
     from loanlens.sources.tables import read_csv
     rows = read_csv(spark, f"{tmp_path}/bureau_credits.csv", "bureau_credits", ["SK_ID_CURR", "SK_ID_BUREAU"]).collect()
     assert [tuple(r) for r in rows] == [(100002, 5), (None, 6), (None, 7), (None, 8)]
+
+
+def test_csv_cells_survive_exactly(spark, tmp_path):
+    # Invented cells that need quotes, as Python's csv module writes them.
+    texts = ['say "hi", you', "two\nlines", " outer spaces ", "a;b", "", "back\\slash", 'ends with "', "NA"]
+    with open(tmp_path / "applicants.csv", "w", newline="") as f:
+        out = csv.writer(f)
+        out.writerow(["ROOF", "OCCUPATION_TYPE", "number", "SK_ID_CURR", "mixed"])
+        for i, t in enumerate(texts):
+            out.writerow([t, t, ["1.5", "NA", "-2e3", ""][i % 4], i, "x" if i == 5 else "7"])
+    df = read_table(spark, str(tmp_path), "applicants", undeclared=True)
+    assert dict(df.dtypes)["number"] == "double" and dict(df.dtypes)["mixed"] == dict(df.dtypes)["ROOF"] == "string"
+    rows = {r.SK_ID_CURR: r for r in df.collect()}
+    for i, t in enumerate(texts):
+        expected = None if t in ("", "NA") else t
+        assert (rows[i].ROOF, rows[i].OCCUPATION_TYPE, rows[i].number) == (expected, expected, [1.5, None, -2000.0, None][i % 4])
+    assert "ROOF" not in read_table(spark, str(tmp_path), "applicants").columns
