@@ -9,7 +9,7 @@ treat null, unknown and repeated keys) and report on them instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.sources.schemas import HISTORY_TABLES, SCHEMAS
@@ -47,6 +47,20 @@ def scorable_applicants(df: DataFrame) -> DataFrame:
         "reason", "TARGET")
 
 
+def row_digest(df: DataFrame) -> list[Column]:
+    """Two 64-bit hashes of all columns. Spark's hashes skip NULLs, so their places are hashed as well."""
+    gaps = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in df.columns])
+    return [F.xxhash64(gaps, *df.columns).alias("_a"), F.xxhash64(F.lit(1), gaps, *reversed(df.columns)).alias("_b")]
+
+
+def row_key_report(df: DataFrame, key: str) -> DataFrame:
+    """One row of counts for a table with one row a key: rows with a null key, and rows that repeat one."""
+    per_key = df.groupBy(key).count()
+    total = lambda rows: F.coalesce(F.sum(rows), F.lit(0)).cast("bigint")
+    return per_key.agg(total(F.when(F.col(key).isNull(), F.col("count"))).alias(f"null_{key}_rows"),
+                       total(F.when(F.col(key).isNotNull(), F.col("count") - 1)).alias(f"repeated_{key}_rows"))
+
+
 def history_report(df: DataFrame, applicant_keys: DataFrame, source: str,
                    n_applicants: int | None = None) -> DataFrame:
     """One row of key and repeat counts for a history table.
@@ -57,12 +71,13 @@ def history_report(df: DataFrame, applicant_keys: DataFrame, source: str,
     without rows in the source. The table is reduced to its distinct rows with
     their multiplicities and then to one row per key (both map-side combined)
     before the join with the applicant keys, so a hot key never skews a task.
+    Only keys and 128-bit digests of rows are shuffled.
     """
     if n_applicants is None:
         n_applicants = applicant_keys.where(F.col(KEY).isNotNull()).select(KEY).distinct().count()
     keys = applicant_keys.where(F.col(KEY).isNotNull()).select(
         F.col(KEY).alias("_k"), F.lit(True).alias("_known")).distinct()
-    grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    grouped = df.groupBy(KEY, *row_digest(df)).agg(F.count(F.lit(1)).alias("_n"))
     # One row per key before the join, so a key holding many rows costs one row.
     per_key = grouped.groupBy(KEY).agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct"))
     joined = per_key.join(keys, per_key[KEY] == keys["_k"], "left")
@@ -121,10 +136,10 @@ def ingest_applicants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["applicants"]).parquet(f"{run}/accepted")
 
 
-def ingest_history(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def ingest_history(spark: SparkSession, tables_dir: str, name: str, row_key: str | None = None) -> DataFrame:
     """Typed copy of one history table, every row kept, with a key report.
 
-    Writes ``table`` and ``report`` into a fresh run folder and returns the
+    Writes ``table``, ``report`` and, for a table with a ``row_key``, ``row_key_report`` into a fresh run folder and returns the
     typed table read back from storage.
     """
     run = new_run_dir(spark, "ingest", name)
@@ -133,6 +148,8 @@ def ingest_history(spark: SparkSession, tables_dir: str, name: str) -> DataFrame
     stored = spark.read.schema(SCHEMAS[name]).parquet(f"{run}/table")
     keys = read_table(spark, tables_dir, "applicants", [KEY])
     _write(history_report(stored, keys, name).coalesce(1), f"{run}/report")
+    if row_key:
+        _write(row_key_report(stored, row_key), f"{run}/row_key_report")
     return stored
 
 
@@ -141,7 +158,7 @@ def ingest_bureau_credits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_prior_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest_history(spark, tables_dir, "prior_applications")
+    return ingest_history(spark, tables_dir, "prior_applications", row_key="SK_ID_PREV")
 
 
 def ingest_installment_payments(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ import json
 import time
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 # Raised whenever the meaning of stored feature tables or models changes, so
@@ -29,10 +30,17 @@ def storage_root(spark: SparkSession) -> str:
     directory (where Spark keeps managed tables, shared storage on a cluster)."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/loanlens-store"
+        return qualified(spark, spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/loanlens-store")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    return qualified(spark, root)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme of its file system. Without one it means the cluster's default file
+    system to Spark, but the local disk to tasks that open files themselves."""
+    fs, jpath = _fs(spark, path)
+    return fs.makeQualified(jpath).toString().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, *parts: str) -> str:
@@ -53,15 +61,32 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_marker(spark: SparkSession, path: str, payload: dict) -> bool:
-    """Create a small JSON marker file; returns False if it already exists."""
+    """Create a small JSON marker file; returns False if it already exists.
+
+    It is written under another name and then renamed, so nobody ever reads half a marker, and of
+    several writers one succeeds."""
     fs, jpath = _fs(spark, path)
     if fs.exists(jpath):
         return False
-    out = fs.create(jpath, False)
+    jvm = spark.sparkContext._jvm
+    draft = jvm.org.apache.hadoop.fs.Path(jpath.getParent(), f"_draft-{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(json.dumps(payload, sort_keys=True).encode("utf-8")))
     finally:
         out.close()
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    never_replace = spark.sparkContext._gateway.new_array(rename, 1)
+    never_replace[0] = rename.valueOf("NONE")
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        fs.makeQualified(jpath).toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        files.rename(fs.makeQualified(draft), fs.makeQualified(jpath), never_replace)
+    except Py4JJavaError as error:
+        fs.delete(draft, False)
+        if "FileAlreadyExistsException" in str(error.java_exception):
+            return False
+        raise
     return True
 
 

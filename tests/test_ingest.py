@@ -34,3 +34,13 @@ def test_history_ingest_keeps_every_row_and_is_idempotent(spark, data_root):
     typed = ingest.ingest_bureau_credits(spark, tables_dir)
     assert typed.count() == read_raw(spark, tables_dir, "bureau_credits").count()
     assert_same_rows(normalize_missing(typed).collect(), typed.collect())
+
+
+def test_repeats_and_row_keys_are_counted(spark):
+    # NULLs in different places make different rows.
+    rows = [(1, 5, None), (1, None, 5), (1, None, 5), (None, 1, 1), (1, None, None)]
+    df = spark.createDataFrame(rows, "SK_ID_CURR long, SK_ID_PREV long, x long")
+    keys = spark.createDataFrame([(1,), (2,)], "SK_ID_CURR long")
+    report = ingest.history_report(df, keys, "made up").first()
+    assert (report.total_rows, report.repeated_rows, report.null_key_rows, report.applicants_without) == (5, 1, 1, 1)
+    assert tuple(ingest.row_key_report(df.union(df), "SK_ID_PREV").first()) == (6, 2)
