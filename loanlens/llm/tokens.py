@@ -10,6 +10,8 @@ NumPy, so Python looks up each different word of a few megabytes of text once.
 from __future__ import annotations
 
 import os
+import re
+import string
 from collections.abc import Iterator
 from functools import cache
 
@@ -25,6 +27,8 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 REMEMBERED = 1_000_000
 # A control character that stands between words encoded together, and their number.
 MARK, TOGETHER = "\x01", 64
+# ASCII punctuation but the apostrophe, which belongs to contractions.
+PUNCTUATION = string.punctuation.replace("'", "")
 # Text encoded at a time; longer texts are encoded on their own.
 TEXT_BYTES = 1 << 22
 
@@ -46,6 +50,11 @@ class TextEncoder:
         if len(mark) != 1:
             raise ValueError(f"{path} has no id of its own for the mark between words")
         self.mark = mark[0]
+        # Whether letter case and a space before punctuation make no difference to the ids.
+        same = lambda a, b: all(x.tolist() == y.tolist() for x, y in zip(self._ids_of(a), self._ids_of(b)))
+        self.plain = same(["MiXeD"], ["mixed"]) and same(
+            [f"ab{c}{c}x" for c in PUNCTUATION], [f"ab {c}{c}x" for c in PUNCTUATION])
+        self.special = "|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())
         self._forget()
 
     def _forget(self) -> None:
@@ -73,9 +82,16 @@ class TextEncoder:
         self.ends = np.concatenate([self.ends, ends + len(self.pool)])
         self.pool = np.concatenate([self.pool, *ids])
 
+    def _simplified(self, texts: pa.Array) -> pa.Array:
+        """Texts with the same ids and fewer different words: in lower case, and punctuation apart."""
+        if not self.plain or self.special and pc.any(
+                pc.match_substring_regex(texts, self.special, ignore_case=True)).as_py():
+            return texts
+        return pc.replace_substring_regex(pc.ascii_lower(texts), f"([a-z])([{re.escape(PUNCTUATION)}])", r"\1 \2")
+
     def encode(self, texts: pa.Array, end_id: int) -> pa.Array:
         """The ids of each text and then `end_id`, as bytes; a null text is empty."""
-        split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        split = pc.ascii_split_whitespace(self._simplified(pc.fill_null(texts, "")))
         words = split.flatten().dictionary_encode()
         different = words.dictionary.to_pylist()
         if len(self.number) > REMEMBERED:
