@@ -1,8 +1,10 @@
 """Page and vector operators on small rows, against brute force and exact round trips."""
 
 import hashlib
+import time
 
 import numpy as np
+import pytest
 
 from loanlens.llm.archives import find_captures, read_archives, write_archives
 from loanlens.llm.main_text import extract_main_text, main_text
@@ -30,6 +32,45 @@ def test_hidden_elements_without_end_tags():
     assert main_text(f"<article><object data='x'><p>{LONG}</p></article>") == LONG
 
 
+OTHER = "In the winter it is quiet there, but in spring the boats are back on the water and so are the birds."
+ARTICLE = f"<h1>The river</h1><p>{LONG}</p><p>{OTHER}</p>"
+ARTICLE_TEXT = f"The river\n\n{LONG}\n\n{OTHER}"
+MENU = "<nav><ul><li><a href=a>Home</a><li><a href=b>News</a></ul></nav>"
+FOOTER = f"<section id=comments><p>{OTHER}</p></section><footer>{LONG}</footer>"
+
+
+@pytest.mark.parametrize("page", [
+    "<div class='site-main has-sidebar'>{}</div>", "<article class='post has-comments'>{}</article>",
+    "<div class='elementor-widget widget-text'>{}</div>", "<main class='share market'>{}</main>",
+    "<article><div title='the hidden gem'>{}</div></article>",
+    "<article>{}<div hidden>" + LONG + "</div><p style='display: none'>" + LONG + "</p></article>",
+    "<div class='post'>{}</div><div class='related'><article><p>" + LONG + "</article></div>",
+    "<div class=ad-slot>" + LONG + "</div><article>{}<aside>" + LONG + "</aside></article><div class=sidebar-left>" + OTHER + "</div>",
+])
+def test_misleading_names_neither_lose_nor_add_text(page):
+    # Invented pages, each plain and inside one form for the whole page.
+    body = MENU + page.format(ARTICLE) + FOOTER
+    assert main_text(f"<body>{body}</body>") == ARTICLE_TEXT
+    assert main_text(f"<body><form id=page>{body}</form></body>") == ARTICLE_TEXT
+
+
+@pytest.mark.parametrize("text", ["It rained.", "Это история о реке, которая течёт с холмов к морю, и о тех людях, что живут на её берегах.",
+                                  "这是一个关于河流的故事，它从山上流向大海，也是关于生活在河边的人们的故事，他们已经在这里生活了很多年。"])
+def test_short_and_foreign_paragraphs(text):
+    assert main_text(f"<body>{MENU}<div><p>{text}</p><p>{text}</p></div><footer>{text}</footer>") == f"{text}\n\n{text}"
+
+
+def test_short_article_beside_a_longer_advert():
+    assert main_text(f"<body><div class=promo>{LONG}</div><article><p>It rained.</p></article></body>") == "It rained."
+
+
+def test_long_broken_pages_take_linear_time():
+    begin = time.process_time()
+    for piece in ("<div></p>", "<button>x", "<div class=ad>", "<li>a b ", "<div class=widget>a"):
+        main_text(piece * 100_000)
+    assert time.process_time() - begin < 20
+
+
 def test_pages_keep_their_rows(spark):
     rows = [(1, "u", None, "x"), (1, "u", None, "x"), (None, None, f"<p>{LONG}", "y")]
     out = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string")).collect()
