@@ -46,9 +46,9 @@ def url_key(url: Column) -> Column:
 
 def _record(page: dict, captured_at: str) -> bytes:
     """One WARC record as a gzip member; a revisit has the HTTP headers only."""
-    payload = page["payload"] or b""
+    payload = page["payload"]
     http = (f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
-            f"Content-Length: {page['payload_bytes']}\r\n\r\n").encode()
+            f"Content-Length: {len(payload)}\r\n\r\n").encode()
     block = http if page["record_type"] == "revisit" else http + payload
     name = f"urn:page:{page['page_id']}" if page["page_id"] is not None else f"urn:uuid:{uuid.uuid4()}"
     fields = {"WARC-Type": page["record_type"], "WARC-Record-ID": f"<{name}>", "WARC-Date": captured_at,
@@ -77,6 +77,12 @@ def _parse(member: bytes) -> dict:
             "refers_to": page(fields.get("WARC-Refers-To", "")), "payload": None if revisit else payload}
 
 
+def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The rows of a batch one at a time, so only one payload is held twice."""
+    for k in range(len(batch)):
+        yield {name: column[k].as_py() for name, column in zip(batch.schema.names, batch.columns)}
+
+
 def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", url_column: str = "url",
                    html_column: str = "html", *, min_revisit_bytes: int = 1000,
                    captured_at: str = "1970-01-01T00:00:00Z") -> None:
@@ -90,17 +96,18 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", ur
     table gives an empty index.
     """
     payload = F.coalesce(F.col(html_column), F.lit("")).cast("binary")
-    rows = pages.select(F.col(id_column).cast("long").alias("page_id"), F.col(url_column).alias("url"), payload.alias(
-        "payload")).withColumn("payload_digest", F.sha1("payload")).withColumn(
-        "payload_bytes", F.octet_length("payload").cast("long"))
-    shared = rows.where(F.col("payload_bytes") >= min_revisit_bytes).groupBy("payload_digest").agg(
-        F.max("page_id").alias("original"), F.count("*").alias("n")).where("n > 1 and original is not null")
-    revisit = F.coalesce(F.col("original") != F.coalesce("page_id", F.lit(-1)), F.lit(False)) | (
-        F.col("original").isNotNull() & F.col("page_id").isNull())
-    records = rows.join(shared.drop("n"), "payload_digest", "left").select(
-        url_key(F.col("url")).alias("key"), "page_id", "url", "payload_bytes", "payload_digest",
-        F.when(revisit, "revisit").otherwise("response").alias("record_type"),
-        F.when(revisit, F.col("original")).alias("refers_to"), F.when(~revisit, F.col("payload")).alias("payload"))
+    rows = pages.select(
+        url_key(F.col(url_column)).alias("key"), F.col(id_column).cast("long").alias("page_id"), F.col(url_column).alias("url"),
+        payload.alias("payload")).withColumn("payload_digest", F.sha1("payload"))
+    # Which payloads have copies is settled without them. Rows that say so then travel to the pages in the one
+    # shuffle by key, just ahead of them, so no payload moves twice and copies of one needn't meet.
+    narrow = rows.where(F.octet_length("payload") >= min_revisit_bytes).select("key", "page_id", "payload_digest")
+    shared = narrow.groupBy("payload_digest").agg(F.max("page_id").alias("original"), F.count("*").alias("n")).where(
+        "n > 1 and original is not null").drop("n")
+    copies = narrow.distinct().join(shared, "payload_digest").where("not (page_id <=> original)")
+    records = rows.withColumn("of_page", F.lit(True)).unionByName(
+        copies.withColumn("of_page", F.lit(False)), allowMissingColumns=True).select(
+        "key", "page_id", "of_page", "url", "payload_digest", "original", "payload")
     files, root = open_folder(folder)
     files.create_dir(root)
 
@@ -115,8 +122,15 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", ur
             index.write(block)
             lines.clear()
 
+        original: dict[tuple, int] = {}
         for batch in batches:
-            for page in batch.to_pylist():
+            for page in _rows(batch):
+                own = page["key"], page["page_id"], page["payload_digest"]
+                if not page["of_page"]:
+                    original = {k: v for k, v in original.items() if k[:2] == own[:2]} | {own: page["original"]}
+                    continue
+                page["refers_to"] = original.get(own)
+                page["record_type"] = "response" if page["refers_to"] is None else "revisit"
                 if archive is None:
                     archive = files.open_output_stream(f"{root}/{name}.warc.gz", compression=None, buffer_size=1 << 20)
                     index = files.open_output_stream(f"{root}/{name}.index.gz", compression=None)
@@ -136,7 +150,7 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", ur
                 out.write("\n".join(directory).encode())
             yield pa.RecordBatch.from_pylist([{"first_key": first, "last_key": last, "name": name}])
 
-    records.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id").mapInArrow(
+    records.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id", "of_page").mapInArrow(
         write, "first_key string, last_key string, name string").write.parquet(f"{folder}/parts")
 
 
@@ -150,8 +164,15 @@ class _Part:
         with files.open_input_stream(f"{root}/{name}.directory") as source:
             rows = [line.split("\t") for line in source.read().decode().split("\n")]
         self.first_keys, self.places = [r[0].encode() for r in rows], [(int(r[2]), int(r[1])) for r in rows]
+        self.latest: tuple[int, tuple] = (-1, ())
 
     def block(self, k: int) -> tuple[list[bytes], list[dict]]:
+        """The keys and entries of an index block. Keys looked up in order find it at hand."""
+        if self.latest[0] != k:
+            self.latest = k, self._read_block(k)
+        return self.latest[1]
+
+    def _read_block(self, k: int) -> tuple[list[bytes], list[dict]]:
         lines = [x.split("\t") for x in gzip.decompress(self.index.read_at(*self.places[k])).decode().split("\n")]
         return [x[0].encode() for x in lines], [json.loads(x[1]) for x in lines]
 
@@ -193,23 +214,30 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 def find_captures(urls: DataFrame, folder: str, url_column: str = "url") -> DataFrame:
     """The captures of the given URLs, a row for each URL given and capture found. Null URLs find nothing."""
+    return find_keys(urls.where(F.col(url_column).isNotNull()).select(url_key(F.col(url_column)).alias("key")), folder)
+
+
+def find_keys(keys: DataFrame, folder: str, payloads: bool = True) -> DataFrame:
+    """The captures with the given URL keys (`url_key`), a row for each key given and capture found. Without
+    `payloads` they are read and checked, but not returned."""
     # One row for each archive file.
-    parts = sorted((r["first_key"].encode(), r["last_key"].encode(), r["name"]) for r in urls.sparkSession.read.parquet(
+    parts = sorted((r["first_key"].encode(), r["last_key"].encode(), r["name"]) for r in keys.sparkSession.read.parquet(
         f"{folder}/parts").collect())
+    last_keys = [p[1] for p in parts]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         opened: dict[str, _Part] = {}
 
         def found(key: bytes) -> Iterator[dict]:
-            for first, last, name in parts[bisect_left([p[1] for p in parts], key):]:
+            for first, last, name in parts[bisect_left(last_keys, key):]:
                 if first > key:
                     break
                 if name not in opened:
                     opened[name] = _Part(folder, name)
-                yield from opened[name].find(key)
+                for capture in opened[name].find(key):
+                    yield capture if payloads else capture | {"payload": None}
 
         for batch in batches:
             yield from _batches(c for key in batch.column(0).to_pylist() for c in found(key.encode()))
 
-    return urls.where(F.col(url_column).isNotNull()).select(url_key(F.col(url_column)).alias("key")).mapInArrow(
-        find, CAPTURE)
+    return keys.select("key").mapInArrow(find, CAPTURE)

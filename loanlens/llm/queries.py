@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm.archives import read_archives, write_archives
+from loanlens.llm.archives import find_keys, url_key, write_archives
 from loanlens.llm.language import identify_languages
 from loanlens.llm.main_text import extract_main_text
 from loanlens.llm.mixing import cycled_weights, mix_sources
@@ -90,10 +90,12 @@ def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Writes all pages to web archives, and returns what those hold of each page."""
-    folder = new_run_dir(spark, "archives")
-    write_archives(_read(spark, tables_dir, "pages"), folder)
-    return read_archives(spark, folder).drop("payload")
+    """Writes all pages to web archives, looks every URL up in their index, and returns what they hold of each page."""
+    folder, pages = new_run_dir(spark, "archives"), _read(spark, tables_dir, "pages")
+    write_archives(pages, folder)
+    # Keys in order, so that neighbours share index blocks.
+    keys = pages.select(url_key(F.col("url")).alias("key")).distinct().repartitionByRange("key").sortWithinPartitions("key")
+    return find_keys(keys, folder, payloads=False).drop("payload")
 
 
 def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
