@@ -42,7 +42,6 @@ class _Shard:
     """A BM25 index of items, and which of them are unused."""
 
     def __init__(self, items: list[np.ndarray], weights: np.ndarray):
-        self.terms = [np.unique(ids) for ids in items]
         sizes = np.array([len(ids) for ids in items])
         owner = np.repeat(np.arange(len(items)), sizes)
         key, count = np.unique(np.concatenate(items).astype(np.int64) * len(items) + owner, return_counts=True)
@@ -51,15 +50,19 @@ class _Shard:
         self.weight = weights[term] * count * (K1 + 1) / (count + norm[self.item])
         self.first = np.searchsorted(term, np.arange(len(weights) + 1))
         self.unused = np.ones(len(items), bool)
+        # The same pairs by item: its distinct terms.
+        self.terms = term[np.argsort(self.item.astype(np.uint16), kind="stable")]
+        self.bounds = np.concatenate([[0], np.cumsum(np.bincount(self.item, minlength=len(items)))])
 
     def neighbours(self, i: int) -> np.ndarray:
         """Unused items, those most like item i first."""
-        begin, end = self.first[self.terms[i]], self.first[self.terms[i] + 1]
+        terms = self.terms[self.bounds[i]:self.bounds[i + 1]]
+        begin, end = self.first[terms], self.first[terms + 1]
         n = end - begin
         at = np.repeat(begin - np.cumsum(n) + n, n) + np.arange(n.sum())
         score = np.bincount(self.item[at], self.weight[at], len(self.unused))
-        order = np.argsort(-score, kind="stable")
-        return order[self.unused[order]]
+        unused = np.flatnonzero(self.unused)
+        return unused[np.argsort(-score[unused], kind="stable")]
 
 
 class _Packer:
@@ -133,7 +136,11 @@ def pack_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            near = [int(places[np.frombuffer(ids.as_py(), "<u2")].min()) for ids in batch.column(1)]
+            texts = batch.column(1).to_pylist()
+            ids = np.frombuffer(b"".join(texts), "<u2")
+            # No text is empty, as each has the end id.
+            first = np.cumsum([0, *map(len, texts[:-1])]) // 2
+            near = np.minimum.reduceat(places[ids], first) if texts else []
             yield batch.append_column("near", pa.array(near, pa.int64()))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
