@@ -22,12 +22,14 @@ from loanlens.llm.quality import quality_rules
 from loanlens.llm.queries import quality_labels
 from loanlens.storage import stored
 
-KEY = "_document_key"
+KEY, OTHER_KEY, COPIES = "_document_key", "_document_key_2", "_document_copies"
 SOURCE_WEIGHTS = [1, 2, 3]
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.withColumn(KEY, F.xxhash64("doc_id", "text"))
+    """Documents with a 64-bit key, which the operators take as id, and beside it another hash that
+    tells documents with equal keys apart."""
+    return docs.withColumn(KEY, F.xxhash64("doc_id", "text")).withColumn(OTHER_KEY, F.xxhash64(F.lit(1), "text", "doc_id"))
 
 
 def reject_poor(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -42,7 +44,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     """One document of each group of near copies."""
     keyed = _keyed(docs)
     first = near_duplicates(keyed, KEY).where("kept").select(KEY)
-    return keyed.join(first.distinct(), KEY, "left_semi").dropDuplicates([KEY]).select(docs.columns)
+    return keyed.join(first.distinct(), KEY, "left_semi").dropDuplicates([KEY, OTHER_KEY]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -50,17 +52,17 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     nothing else to say go."""
     keyed = _keyed(docs)
     cut = cut_passages(keyed, repeated_passages(keyed, KEY), KEY)
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).where(
-        "text is null or text <> ''").select(docs.columns)
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cut.where("text is null or text <> ''").select(docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
     keyed = _keyed(docs)
     copies = mix_sources(keyed, cycled_weights(docs, SOURCE_WEIGHTS), KEY).where("copies > 0").groupBy(KEY).agg(
-        F.first("copies").alias("copies"))
-    return keyed.join(copies, KEY).withColumn(
-        "copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))).select(docs.columns)
+        F.first("copies").cast("int").alias(COPIES))
+    return keyed.join(copies, KEY).select(*docs.columns, F.explode(F.array_repeat(F.lit(1), F.col(COPIES)))).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
