@@ -28,7 +28,7 @@ baseline AS (
     EXT_SOURCE_1, EXT_SOURCE_2, EXT_SOURCE_3, LATE_PAYMENT_RATIO, DEBT_TO_CREDIT_RATIO, REFUSED_APPS, MEAN_UTILIZATION_RATIO))),
 inputs AS (
   SELECT day, feature, x FROM (
-    SELECT DISTINCT ON (request_id) received_at::DATE AS day, amt_income AS AMT_INCOME_TOTAL, amt_credit AS AMT_CREDIT,
+    SELECT DISTINCT ON (request_id) (received_at AT TIME ZONE 'UTC')::DATE AS day, amt_income AS AMT_INCOME_TOTAL, amt_credit AS AMT_CREDIT,
       amt_annuity AS AMT_ANNUITY, age, employed_years AS EMPLOYED_YEARS, ext_source_1 AS EXT_SOURCE_1,
       ext_source_2 AS EXT_SOURCE_2, ext_source_3 AS EXT_SOURCE_3, late_payment_ratio AS LATE_PAYMENT_RATIO,
       debt_to_credit_ratio AS DEBT_TO_CREDIT_RATIO, refused_apps AS REFUSED_APPS,
