@@ -103,15 +103,15 @@ def without_nulls(features: str = "features") -> Column:
 class DefaultRisk(Estimator):
     """Fits class-weighted boosted trees on rows (SK_ID_CURR, TARGET, features)."""
 
-    def __init__(self, settings: TreeSettings = TreeSettings()):
+    def __init__(self, settings: TreeSettings = TreeSettings(), fits_at_once: int = 1):
         super().__init__()
-        self.settings = settings
+        self.settings, self.fits_at_once = settings, fits_at_once
 
     def _fit(self, dataset: DataFrame) -> DefaultRiskModel:
         label = F.col(C.LABEL)
         rows = dataset.select(C.KEY, without_nulls().alias("features"), label.alias("label"),
                               class_weight(label, self.settings.positive_weight).alias("weight")).persist()
-        trees = fit_trees(rows, self.settings)
+        trees = fit_trees(rows, self.settings, fits_at_once=self.fits_at_once)
         rows.unpersist()
         return DefaultRiskModel(trees)
 

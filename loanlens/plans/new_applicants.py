@@ -19,7 +19,7 @@ from loanlens.operators.split import stratified_folds
 from loanlens.operators.stages import ApplicantFeatures, ApplicantFeaturesModel, DefaultRisk
 from loanlens.plans.applicants import accepted_applicants
 from loanlens.plans.features import long_features, uncapped_profiles
-from loanlens.plans.training import DEFAULT_SETTINGS, side_by_side
+from loanlens.plans.training import DEFAULT_SETTINGS, fits_at_once, side_by_side
 from loanlens.storage import new_run_dir, stored
 
 KEY = C.KEY
@@ -84,7 +84,7 @@ def cross_validate(spark: SparkSession, tables_dir: str, folds: int = 5,
 
     def score(k: int) -> DataFrame:
         featured = ApplicantFeaturesModel.of(stats[k], caps[k]).transform(rows).select(KEY, C.LABEL, "fold", "features")
-        model = DefaultRisk(settings).fit(featured.where(F.col("fold") != k))
+        model = DefaultRisk(settings, fits_at_once(spark, folds)).fit(featured.where(F.col("fold") != k))
         return model.transform(featured.where(F.col("fold") == k)).select(
             KEY, "fold", F.col(C.LABEL).alias("label"), "probability")
 
