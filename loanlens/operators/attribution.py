@@ -30,6 +30,10 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Rows explained at a time; what they need stays in the processor's cache.
+CHUNK = 16
+
+
 @dataclass
 class LeafTables:
     """Per leaf: path features, their intervals (lo, hi] and the attribution
@@ -119,30 +123,33 @@ def leaf_tables(nodes: list, n_features: int, depth: int) -> LeafTables:
     return LeafTables(feat, lo, hi, phi, base, n_features)
 
 
-def attribute(x: np.ndarray, t: LeafTables, chunk: int = 32) -> np.ndarray:
+def attribute(x: np.ndarray, t: LeafTables, chunk: int = CHUNK) -> np.ndarray:
     """[rows, features] attributions of a batch of feature rows.
 
-    Per chunk of rows: gather each leaf's path features, test them against the
-    leaf's intervals, pack the bits into the leaf's pattern number, look the
-    pattern's attributions up in the flattened table and sum them per feature.
+    Rows are the last axis of a chunk, so each step runs over neighbours in memory: test the
+    rows against every leaf's intervals, pack the bits into the leaf's pattern number, look up
+    what the pattern gives each path feature, and sum that over the leaves, sorted by feature.
     """
-    rows, n_feat = x.shape[0], t.n_features
-    out = np.zeros((rows, n_feat))
-    n_leaves, depth = t.feat.shape
-    table = t.phi.reshape(n_leaves << depth, depth)
-    leaf_base = (np.arange(n_leaves) << depth)[None, :]
-    feat_flat = t.feat.ravel()
-    for s in range(0, rows, chunk):
-        xc = x[s:s + chunk]
-        r = xc.shape[0]
-        xs = xc.take(feat_flat, axis=1).reshape(r, n_leaves, depth)
-        inside = (xs > t.lo) & (xs <= t.hi)
-        pattern = inside[..., 0].astype(np.int64)
-        for j in range(1, depth):
-            pattern |= inside[..., j].astype(np.int64) << j
-        contrib = table[leaf_base + pattern]  # [r, L, D]
-        flat = (np.arange(r)[:, None, None] * n_feat + t.feat[None, :, :]).ravel()
-        out[s:s + r] = np.bincount(flat, weights=contrib.ravel(), minlength=r * n_feat).reshape(r, n_feat)
+    out = np.zeros((x.shape[0], t.n_features))
+    depth = t.feat.shape[1]
+    leaf, place = np.nonzero((t.phi != 0).any(axis=1))
+    if not len(leaf):
+        return out
+    order = np.argsort(t.feat[leaf, place], kind="stable")
+    leaf, place = leaf[order], place[order]
+    features, starts = np.unique(t.feat[leaf, place], return_index=True)
+    table = t.phi[leaf, :, place].ravel()
+    first = (np.arange(len(leaf)) << depth)[:, None]
+    kind = np.min_scalar_type((1 << depth) - 1)
+    for s in range(0, x.shape[0], chunk):
+        columns = np.ascontiguousarray(x[s:s + chunk].T)
+        pattern = np.zeros((len(t.feat), columns.shape[1]), kind)
+        for j in range(depth):
+            values = columns.take(t.feat[:, j], axis=0)
+            inside = (values > t.lo[:, j, None]) & (values <= t.hi[:, j, None])
+            pattern |= inside.astype(kind) << kind.type(j)
+        given = table.take(first + pattern.take(leaf, axis=0))
+        out[s:s + chunk, features] = np.add.reduceat(given, starts, axis=0).T
     return out
 
 
