@@ -189,6 +189,17 @@ def test_quality_counts_and_verdict(spark):
     assert out[100]["n_symbols"] == 3 * 79
 
 
+def test_every_quality_label_counts(spark):
+    # Made-up words. The last text by the hash of its id is the only trusted one with words of its own.
+    ids = spark.range(21_000).where(F.pmod(F.xxhash64("id", F.lit("half")), F.lit(2)) == 0).orderBy(F.xxhash64("id").desc())
+    last = ids.first()["id"]
+    docs = spark.range(21_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") == last, "own words here").otherwise(
+        F.concat(F.lit("word "), F.col("id") % 7)).alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 2 == last % 2).alias("trusted"))
+    score = lambda known: quality_rules(docs, known).where(F.col("doc_id") == last).first()["score"]
+    assert score(labels) > score(labels.where(F.col("doc_id") != last))
+
+
 def test_languages_of_texts_held_out(spark):
     sentences = {"en": "the cat and the dog went to the river with their friends this morning",
                  "de": "der hund und die katze gingen heute morgen mit ihren freunden zum fluss",
