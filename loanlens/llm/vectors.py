@@ -6,23 +6,24 @@
    distance can lie in different cells only if one is near the other's cell; by the
    triangle inequality, that shows in the distances to the two pivots and in the
    other cell's radius. Such vectors are copied to that cell as guests.
-3. Cells are compared on their own. Large ones are split into blocks, and each pair
-   of blocks is compared on its own. It gives a count and one link for each vector,
-   not all pairs.
+3. Cells are compared on their own. Large ones are split into blocks, each written once to a
+   file in shared storage, and each pair of blocks is compared on its own from their files. It
+   gives a count and one link for each vector, not all pairs.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.llm.components import connected_components
-from loanlens.storage import stored
+from loanlens.llm.shared_files import open_folder
+from loanlens.storage import new_run_dir, remove_run_dir, stored, task_slots
 
 # Bounds of the sample that pivots are drawn from, and of their number.
 SAMPLE, MAX_PIVOTS = 4096, 256
@@ -109,7 +110,7 @@ def similar_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column
                 cell[at], far[at] = d.argmin(axis=1), d.min(axis=1)
             yield batch.append_column("cell", pa.array(cell)).append_column("far", pa.array(far))
 
-    settled = stored(units.mapInArrow(settle, "id long, n long, v binary, cell long, far double"), "vectors")
+    settled = units.mapInArrow(settle, "id long, n long, v binary, cell long, far double")
     radius = {(r["n"], r["cell"]): r["far"] for r in settled.groupBy("n", "cell").agg(F.max("far").alias("far")).collect()}
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,34 +126,57 @@ def similar_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column
                     pa.array(np.full(len(i), n)), pa.array(cell), batch.column("id").take(pa.array(at[i])),
                     batch.column("v").take(pa.array(at[i])), pa.array(cell != home[i])], names=["n", "cell", "id", "v", "guest"])
 
-    spread_out = stored(settled.mapInArrow(spread, "n long, cell long, id long, v binary, guest boolean"), "vectors")
-    blocks = spread_out.groupBy("n", "cell").agg(
+    spread_out = settled.mapInArrow(spread, "n long, cell long, id long, v binary, guest boolean")
+    blocks = stored(spread_out.groupBy("n", "cell").agg(
         F.ceil(F.count_if(~F.col("guest")) / BLOCK).alias("member_blocks"),
-        F.ceil(F.count_if("guest") / BLOCK).alias("guest_blocks"))
+        F.ceil(F.count_if("guest") / BLOCK).alias("guest_blocks")).where("member_blocks > 0"), "vectors")
     # Members' blocks come first. Each meets all blocks of its cell once, guests' blocks meet members' only:
     # two guests meet in a cell of their own.
     block = F.when(F.col("guest"), F.col("member_blocks") + F.pmod(F.xxhash64("id"), F.col("guest_blocks"))).otherwise(
         F.pmod(F.xxhash64("id"), F.col("member_blocks")))
-    last = F.when(F.col("guest"), F.col("member_blocks")).otherwise(F.col("member_blocks") + F.col("guest_blocks")) - 1
-    dealt = spread_out.join(F.broadcast(blocks.where("member_blocks > 0")), ["n", "cell"]).withColumn(
-        "own", block).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last))).select(
-        "n", "cell", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "own", "id", "v")
-
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        first = group["own"].to_numpy() == group["a"].iloc[0]
-        alone = group["a"].iloc[0] == group["b"].iloc[0]
-        ids = group["id"].to_numpy()
-        x = np.frombuffer(b"".join(group["v"])).reshape(len(group), -1)
-        left, right = np.flatnonzero(first), np.flatnonzero(first if alone else ~first)
-        linked = x[left] @ x[right].T >= min_cosine
-        if alone:
-            np.fill_diagonal(linked, False)
-        total = np.concatenate([linked.sum(axis=1), [] if alone else linked.sum(axis=0)]).astype(np.int64)
-        both = ids[left] if alone else ids[np.concatenate([left, right])]
-        return pd.DataFrame({"id": both, "n": total, "least": _smallest_reachable(ids[left], ids[right], linked)[
-            :len(both)]})[total > 0]
-
-    links = stored(dealt.groupBy("n", "cell", "a", "b").applyInPandas(compare, "id long, n long, least long"), "vectors")
+    dealt = spread_out.join(F.broadcast(blocks), ["n", "cell"]).select(
+        "n", "cell", block.alias("own"), (~F.col("guest")).alias("member"), "id", "v")
+    spark = vectors.sparkSession
+    folder = new_run_dir(spark, "vector-blocks")
+
+    def save(group: pa.Table) -> pa.Table:
+        """Write a block's ids and then its vectors to a file of its own."""
+        files, root = open_folder(folder)
+        files.create_dir(root)
+        name = uuid.uuid4().hex
+        with files.open_output_stream(f"{root}/{name}") as out:
+            out.write(group["id"].to_numpy().tobytes())
+            out.write(b"".join(group["v"].to_pylist()))
+        return group.select(["n", "cell", "own", "member"]).slice(0, 1).append_column("file", pa.array([name]))
+
+    def load(n: int, name: str) -> tuple[np.ndarray, np.ndarray]:
+        files, root = open_folder(folder)
+        with files.open_input_stream(f"{root}/{name}") as found:
+            numbers = found.read()
+        rows = len(numbers) // (8 * (n + 1))
+        return np.frombuffer(numbers, np.int64, rows), np.frombuffer(numbers, np.float64, offset=8 * rows).reshape(rows, n)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pair in (p for batch in batches for p in batch.to_pylist()):
+            (left, x), (right, y) = load(pair["n"], pair["a"]), load(pair["n"], pair["b"])
+            alone = pair["a"] == pair["b"]
+            linked = x @ y.T >= min_cosine
+            if alone:
+                np.fill_diagonal(linked, False)
+            total = np.concatenate([linked.sum(axis=1), [] if alone else linked.sum(axis=0)]).astype(np.int64)
+            both = left if alone else np.concatenate([left, right])
+            least = _smallest_reachable(left, right, linked)[:len(both)]
+            yield pa.RecordBatch.from_arrays([pa.array(c[total > 0]) for c in (both, total, least)], names=["id", "n", "least"])
+
+    try:
+        saved = stored(dealt.groupBy("n", "cell", "own").applyInArrow(
+            save, "n long, cell long, own long, member boolean, file string"), "vectors")
+        others = saved.select("n", "cell", F.col("own").alias("other"), F.col("file").alias("b"))
+        pairs = saved.where("member").join(others, ["n", "cell"]).where("own <= other").select("n", F.col("file").alias("a"), "b")
+        links = stored(pairs.repartition(4 * task_slots(spark), "a", "b").mapInArrow(
+            compare, "id long, n long, least long"), "vectors")
+    finally:
+        remove_run_dir(spark, folder)
     groups = connected_components(links.select(F.col("id").alias("a"), F.col("least").alias("b")))
     counts = links.groupBy("id").agg(F.sum("n").alias("n_links"))
     result = counts.join(groups, counts["id"] == groups["node"]).select(F.col("id").alias("linked"), "n_links", "component")
