@@ -82,13 +82,15 @@ def cross_validate(spark: SparkSession, tables_dir: str, folds: int = 5,
     caps = P.overdue_caps_without(totals, others, known_rows=totals.count())
     totals.unpersist()
 
+    at_once = fits_at_once(spark, folds, n)
+
     def score(k: int) -> DataFrame:
         featured = ApplicantFeaturesModel.of(stats[k], caps[k]).transform(rows).select(KEY, C.LABEL, "fold", "features")
-        model = DefaultRisk(settings, fits_at_once(spark, folds)).fit(featured.where(F.col("fold") != k))
+        model = DefaultRisk(settings, at_once).fit(featured.where(F.col("fold") != k))
         return model.transform(featured.where(F.col("fold") == k)).select(
             KEY, "fold", F.col(C.LABEL).alias("label"), "probability")
 
-    parts = side_by_side(spark, list(range(folds)), lambda k: stored(score(k), "fold-scores"))
+    parts = side_by_side(list(range(folds)), lambda k: stored(score(k), "fold-scores"), at_once)
     aucs = [roc_auc(p.select("label", F.col("probability").alias("score"))).first()["auc"] for p in parts]
     known = [a for a in aucs if a is not None]
     spark.createDataFrame([*[(str(k), a) for k, a in enumerate(aucs)], ("mean", sum(known) / len(known) if known else None)],
