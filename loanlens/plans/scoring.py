@@ -4,7 +4,8 @@ The model, its manifest and the leaf tables for explanations are loaded once
 per job; each request row is then validated, aligned onto the manifest,
 scored, labelled and explained by narrow, per-row steps (a JVM projection,
 and two Arrow batch functions), so a batch and a stream
-run the same plan with no shuffle.
+run the same plan. Its only shuffle deals the requests to all cores, as
+explaining one takes about a millisecond.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from loanlens.operators.boosting import Trees, probability
 from loanlens.operators.importance import reasons_array
 from loanlens.plans.training import DEFAULT_SETTINGS, TreeSettings, saved_scoring_model
 from loanlens.sources.tables import read_table
-from loanlens.storage import new_run_dir
+from loanlens.storage import new_run_dir, spread
 
 SCORED_COLUMNS = ["request_id", "received_at", "probability", "risk_label", "message", "reasons"]
 
@@ -44,7 +45,7 @@ def load_scoring_model(spark: SparkSession, tables_dir: str, settings: TreeSetti
 
 def score_requests(valid: DataFrame, scoring: ScoringModel) -> DataFrame:
     """Probability, label, message and top-ten reasons of each valid request row."""
-    rows = valid.select("request_id", "received_at", R.feature_vector(scoring.names).alias("features"))
+    rows = spread(valid).select("request_id", "received_at", R.feature_vector(scoring.names).alias("features"))
     with_prob = rows.withColumn("probability", probability(scoring.model))
     joined = A.attribution_arrays(with_prob, scoring.tables, key=["request_id", "received_at", "probability"])
     p = F.col("probability")

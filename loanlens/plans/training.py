@@ -35,7 +35,7 @@ from loanlens.plans.features import (
     stored_features,
     write_manifest,
 )
-from loanlens.storage import new_run_dir, path_exists, read_marker, storage_root, stored, task_slots, write_marker
+from loanlens.storage import new_run_dir, path_exists, read_marker, spread, storage_root, stored, task_slots, write_marker
 
 KEY = "SK_ID_CURR"
 # Independent model fits run at once by the ablation and the parameter search.
@@ -62,7 +62,7 @@ def training_data(spark: SparkSession, tables_dir: str, positive_weight: float =
     split = stratified_split(table.rows.select(KEY, "TARGET"))
     joined = rows.join(split.select(KEY, "is_test"), KEY).withColumn(
         "weight", class_weight(F.col("label"), positive_weight))
-    joined = joined.persist()
+    joined = spread(joined).persist()
     train = joined.where(~F.col("is_test")).drop("is_test")
     test = joined.where(F.col("is_test")).drop("is_test")
     return TrainingData(train, test, table.names, table, input_fingerprint(spark, tables_dir))
@@ -133,7 +133,7 @@ def tree_attributions(spark: SparkSession, tables_dir: str, settings: TreeSettin
     """Shapley attribution of every applicant and feature of the default model, in log-odds."""
     data, model, _ = base_model(spark, tables_dir, settings)
     tables = A.leaf_tables(model.nodes(), len(data.names), model.depth)
-    rows = assembled(data.table.rows)
+    rows = spread(assembled(data.table.rows))
     return attributions_long(A.attribution_arrays(rows, tables), data.names, tables.base)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loanlens.plans import scoring as S
 from loanlens.plans import training as T
+from loanlens.storage import task_slots
 from loanlens.streaming.requests import scored_requests, start_request_stream
 
 SMALL = T.TreeSettings(n_trees=6, max_depth=4)
@@ -63,3 +64,9 @@ def test_stream_scores_equal_batch_scores(spark, tables):
     b, s = norm(batch.collect()), norm(streamed.collect())
     assert b == s
     assert all(len(r[5]) == 10 for r in b)
+
+
+def test_requests_of_one_file_are_scored_by_all_cores(spark, tables):
+    model = S.load_scoring_model(spark, tables, SMALL)
+    scored = S.score_requests(S.valid_requests(spark, tables).coalesce(1), model)
+    assert scored.select(F.spark_partition_id()).distinct().count() >= task_slots(spark)
