@@ -87,6 +87,20 @@ def text_counts(texts: DataFrame) -> DataFrame:
         | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
 
 
+def with_trust(texts: DataFrame, trusted: DataFrame) -> DataFrame:
+    """Adds trusted: whether the list `trusted`, which has a column id, holds a text's id.
+
+    For a long list, Spark shuffles the texts to join them. So 64 neighbouring whole-number ids
+    share a row of the list, a bit each, and a list of millions is still short enough to broadcast."""
+    numbers = all(frame.schema["id"].dataType.typeName() in ("byte", "short", "integer", "long") for frame in (texts, trusted))
+    group = F.shiftright("id", 6) if numbers else F.col("id")
+    place = F.col("id").bitwiseAND(F.lit(63)).cast("int") if numbers else F.lit(0)
+    bits = stored(trusted.groupBy(group.alias("group")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place)).alias("bits")), "quality")
+    return texts.withColumn("group", group).join(bits, "group", "left").withColumn(
+        "trusted", F.coalesce(F.bit_get("bits", place) == 1, F.lit(False))).drop("group", "bits")
+
+
 def ngram_weights(texts: DataFrame) -> list[float]:
     """The log-likelihood ratio of every n-gram bucket: trusted texts against all.
 
@@ -151,8 +165,7 @@ def quality_rules(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     # One half of the labelled texts gives the trusted counts; the other, new to them
     # like any other text, sets the threshold.
     counted = F.pmod(F.xxhash64("id", F.lit("half")), F.lit(2)) == 0
-    score = ngram_score(ngram_weights(texts.join(known.where("trusted").where(counted), "id", "left").select(
-        "text", F.coalesce("trusted", F.lit(False)).alias("trusted"))))
+    score = ngram_score(ngram_weights(with_trust(texts, known.where("trusted").where(counted))))
     judged = stored(text_counts(with_ngrams(texts)).select(
         "id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         score.alias("score"), F.xxhash64("text").alias("text_hash")), "quality")

@@ -14,7 +14,7 @@ from loanlens.llm.mixing import cycled_weights, mix_sources
 from loanlens.llm.near_duplicates import near_duplicates
 from loanlens.llm.packing import pack_texts
 from loanlens.llm.passages import cut_passages, repeated_passages, shared_passages
-from loanlens.llm.quality import quality_rules
+from loanlens.llm.quality import quality_rules, with_trust
 from loanlens.llm.token_files import decode_ids, encode_ranks, read_token_files, write_token_files
 from loanlens.llm.tokens import vocabulary_path
 from loanlens.llm.words import hash_words
@@ -200,6 +200,29 @@ def test_every_quality_label_counts(spark):
     assert score(labels) > score(labels.where(F.col("doc_id") != last))
 
 
+def test_long_lists_of_trusted_ids_leave_texts_in_place(spark):
+    ids = [None, -2 ** 63, -65, -64, -1, 0, 63, 64, 2 ** 63 - 1]
+    texts = spark.createDataFrame([(i, "text") for i in [*ids, 63]], "id long, text string").unionAll(
+        spark.range(100_000, 200_000).select("id", F.lit("text")))
+    trusted = spark.createDataFrame([(i,) for i in ids[1::2]], "id long").unionAll(spark.range(100_000, 200_000, 2))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        marked = with_trust(texts, trusted)
+        found = marked.where("id is null or not id between 100000 and 199999").collect()
+        plan = marked._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sorted((r["id"], r["trusted"]) for r in found if r["id"] is not None) == sorted(
+        [(i, i in ids[1::2]) for i in [*ids[1:], 63]])
+    assert [r["trusted"] for r in found if r["id"] is None] == [False]
+    assert marked.where("id between 100000 and 199999 and trusted = (id % 2 = 0)").count() == 100_000
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    names = [r["trusted"] for r in with_trust(texts.withColumn("id", F.concat(F.lit("n"), "id")).where("id < 'n1'"),
+                                              spark.createDataFrame([("n0",)], "id string")).orderBy("id").collect()]
+    assert names.count(True) == 1
+
+
 def test_languages_of_texts_held_out(spark):
     sentences = {"en": "the cat and the dog went to the river with their friends this morning",
                  "de": "der hund und die katze gingen heute morgen mit ihren freunden zum fluss",
