@@ -11,11 +11,15 @@ the path and c_u is the product of the cover ratios of those splits. Shapley
 values are linear in the game, so each leaf contributes on its own, and its
 contribution to the features of its path depends only on the row's match
 pattern over those features. With depth at most D a leaf has at most D path
-features, so all 2^D patterns are tabulated once per leaf on the driver. A
-``mapInArrow`` task then evaluates whole Arrow batches in NumPy: a row's
-pattern per leaf is a few comparisons, and its attributions are table lookups
-summed per feature. The table is sized by the model (trees x 2^D x 2^D x D),
-never by the data, and is broadcast once.
+features, so all 2^D patterns are tabulated once per leaf on the driver.
+
+Leaves of a branch, the lowest BRANCH_DEPTH splits of a tree, share most of their
+path. So a branch has one table, the sum of its leaves', by the outcomes of its
+tests: whether the row lies in the interval of each feature on the way to the
+branch, and at or below the threshold of each split within it. A ``mapInArrow``
+task then evaluates whole Arrow batches in NumPy: a row's outcomes per branch are
+a few comparisons, and its attributions are table lookups summed per feature. The
+tables are sized by the model, never by the data, and are broadcast once.
 
 Values are in log-odds, as the leaf values are.
 """
@@ -31,18 +35,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 # Rows explained at a time; what they need stays in the processor's cache.
-CHUNK = 16
+CHUNK = 32
+# Levels of splits in a branch, whose leaves share a table.
+BRANCH_DEPTH = 2
 
 
 @dataclass
 class LeafTables:
-    """Per leaf: path features, their intervals (lo, hi] and the attribution
-    of every match pattern; plus the model's expected log-odds."""
+    """Per branch: the features it tests, their intervals (lo, hi] and the attribution
+    of every outcome; plus the model's expected log-odds."""
 
-    feat: np.ndarray  # [L, D] int
-    lo: np.ndarray  # [L, D]
-    hi: np.ndarray  # [L, D]
-    phi: np.ndarray  # [L, 2^D, D]
+    feat: np.ndarray  # [branches, tests] int
+    lo: np.ndarray  # [branches, tests]
+    hi: np.ndarray  # [branches, tests]
+    phi: np.ndarray  # [branches, 2^tests, tests]
     base: float
     n_features: int
 
@@ -72,63 +78,76 @@ def _leaf_pattern_table(values: np.ndarray, covers: np.ndarray, d: int) -> np.nd
 
 
 def leaf_tables(nodes: list, n_features: int, depth: int) -> LeafTables:
-    """Tabulate every leaf of the ensemble from its nodes: rows (tree, id, value,
-    cover, left, right, feature, threshold)."""
+    """Tabulate the ensemble from its nodes: rows (tree, id, value, cover, left, right, feature, threshold)."""
     by_tree: dict[int, dict[int, tuple]] = {}
     for r in nodes:
         by_tree.setdefault(r[0], {})[r[1]] = r
-    leaves = []  # (value, [(feature, lo, hi, cover_ratio)])
+    branches = []  # tests (feature, lo, hi) of each branch
+    leaves = []  # (value, branch, {feature: (lo, hi, cover ratio, tests that hold, tests that fail)})
     base = 0.0
     for tree in by_tree.values():
         children = {c for r in tree.values() for c in (r[4], r[5]) if c >= 0}
         root = next(i for i in tree if i not in children)
         root_cover = tree[root][3]
-        stack = [(root, {})]
+        stack = [(root, {}, 0, None)]
         while stack:
-            node_id, path = stack.pop()
+            node_id, path, level, branch = stack.pop()
             r = tree[node_id]
+            if branch is None and (r[4] < 0 or level >= depth - BRANCH_DEPTH):
+                branch = len(branches)
+                branches.append([(f, lo, hi) for f, (lo, hi, *_) in path.items()])
+                path = {f: (*p[:3], 1 << j, 0) for j, (f, p) in enumerate(path.items())}
             if r[4] < 0:
                 value = r[2]
                 base += value * (r[3] / root_cover if root_cover > 0 else 0.0)
-                leaves.append((value, path))
+                leaves.append((value, branch, path))
                 continue
             feature, thr, cover = r[6], r[7], r[3]
+            test = 0
+            if branch is not None:
+                test = 1 << len(branches[branch])
+                branches[branch].append((feature, -np.inf, thr))
             for child, left in ((r[4], True), (r[5], False)):
                 ratio = tree[child][3] / cover if cover > 0 else 0.0
-                lo, hi, c = path.get(feature, (-np.inf, np.inf, 1.0))
+                lo, hi, c, hold, fail = path.get(feature, (-np.inf, np.inf, 1.0, 0, 0))
                 lo, hi = (lo, min(hi, thr)) if left else (max(lo, thr), hi)
-                new = dict(path)
-                new[feature] = (lo, hi, c * ratio)
-                stack.append((child, new))
-    n_leaves = len(leaves)
-    feat = np.zeros((n_leaves, depth), dtype=np.int64)
-    lo = np.full((n_leaves, depth), -np.inf)
-    hi = np.full((n_leaves, depth), np.inf)
-    phi = np.zeros((n_leaves, 1 << depth, depth))
-    by_size: dict[int, list[int]] = {}
-    for i, (_, path) in enumerate(leaves):
-        by_size.setdefault(len(path), []).append(i)
-        for j, (f, (a, b, _c)) in enumerate(path.items()):
-            feat[i, j], lo[i, j], hi[i, j] = f, a, b
-    for d, idx in by_size.items():
+                hold, fail = (hold | test, fail) if left else (hold, fail | test)
+                stack.append((child, path | {feature: (lo, hi, c * ratio, hold, fail)}, level + 1, branch))
+    width = max((len(tests) for tests in branches), default=0)
+    feat = np.zeros((len(branches), width), dtype=np.int64)
+    lo = np.full((len(branches), width), -np.inf)
+    hi = np.full((len(branches), width), np.inf)
+    for i, tests in enumerate(branches):
+        for j, test in enumerate(tests):
+            feat[i, j], lo[i, j], hi[i, j] = test
+    phi = np.zeros((len(branches), width, 1 << width))
+    by_size: dict[int, list[tuple]] = {}
+    for leaf in leaves:
+        by_size.setdefault(len(leaf[2]), []).append(leaf)
+    outcomes = np.arange(1 << width)
+    for d, some in by_size.items():
         if d == 0:
             continue
-        idx_arr = np.array(idx)
-        values = np.array([leaves[i][0] for i in idx])
-        covers = np.array([[c for (_a, _b, c) in leaves[i][1].values()] for i in idx])
-        table = _leaf_pattern_table(values, covers, d)
-        pad = ((1 << depth) - 1) ^ ((1 << d) - 1)
-        for p in range(1 << d):
-            phi[idx_arr, p | pad, :d] = table[:, p, :]
-    return LeafTables(feat, lo, hi, phi, base, n_features)
+        paths = np.array([[(f, *p[2:]) for f, p in path.items()] for _, _, path in some])
+        branch, used = np.array([b for _, b, _ in some]), paths[:, :, 0].astype(np.int64)
+        hold, fail = (paths[:, :, k, None].astype(np.int64) for k in (2, 3))
+        # The leaf's match pattern for every outcome of its branch's tests.
+        matches = ((outcomes & hold) == hold) & ((outcomes & fail) == 0)
+        pattern = (matches << np.arange(d)[:, None]).sum(axis=1)
+        table = _leaf_pattern_table(np.array([v for v, *_ in some]), paths[:, :, 1], d)
+        for k in range(d):
+            # A feature's attributions stand with the first of its tests.
+            place = (feat[branch] == used[:, k, None]).argmax(axis=1)
+            np.add.at(phi, (branch, place), np.take_along_axis(table[:, :, k], pattern, axis=1))
+    return LeafTables(feat, lo, hi, np.ascontiguousarray(phi.transpose(0, 2, 1)), base, n_features)
 
 
 def attribute(x: np.ndarray, t: LeafTables, chunk: int = CHUNK) -> np.ndarray:
     """[rows, features] attributions of a batch of feature rows.
 
     Rows are the last axis of a chunk, so each step runs over neighbours in memory: test the
-    rows against every leaf's intervals, pack the bits into the leaf's pattern number, look up
-    what the pattern gives each path feature, and sum that over the leaves, sorted by feature.
+    rows against every branch's intervals, pack the bits into the branch's outcome number, look up
+    what the outcome gives each feature, and sum that over the branches, sorted by feature.
     """
     out = np.zeros((x.shape[0], t.n_features))
     depth = t.feat.shape[1]

@@ -75,3 +75,15 @@ def test_matches_brute_force_on_random_ensembles():
             assert np.allclose(row, want, atol=1e-10), (trial, row, want)
             margin = sum(expectation(t, x, set(range(n_features))) for t in trees)
             assert math.isclose(tables.base + row.sum(), margin, abs_tol=1e-10)
+
+
+def test_leaves_of_a_branch_share_a_table():
+    """Fewer look-ups a row than leaves, and still the values of the game."""
+    rng = np.random.default_rng(4)
+    trees = [random_tree(rng, t, 3, 5) for t in range(3)]
+    tables = A.leaf_tables([n for tree in trees for n in tree], 3, 5)
+    leaves = sum(n[4] < 0 for tree in trees for n in tree)
+    assert 2 * len(tables.feat) < leaves
+    x = rng.normal(size=(40, 3))
+    assert np.allclose(A.attribute(x, tables)[:4], [brute_force(trees, row, 3) for row in x[:4]], atol=1e-10)
+    assert A.attribute(x, A.leaf_tables([(0, 0, 1.5, 9.0, -1, -1, -1, 0.0)], 3, 5)).tolist() == [[0.0] * 3] * 40
